@@ -30,10 +30,17 @@ def parse_metric_text(c: Column | str) -> Column:
     """The double a metric text stands for, or null when it is not a number.
 
     ``nan`` and ``inf``/``infinity`` (any case, optional sign) give NaN and
-    infinities, as Spark's own string-to-double cast does.
+    the infinities.
     """
     t = trimmed(c)
-    return F.when(t.rlike(METRIC_NUMBER), t.try_cast("double"))
+    word = F.lower(F.regexp_replace(t, r"^\+", ""))
+    return (
+        F.when(~t.rlike(METRIC_NUMBER), F.lit(None).cast("double"))
+        .when(word.isin("nan", "-nan"), F.lit(float("nan")))
+        .when(word.isin("inf", "infinity"), F.lit(float("inf")))
+        .when(word.isin("-inf", "-infinity"), F.lit(float("-inf")))
+        .otherwise(t.try_cast("double"))
+    )
 
 
 def parse_decimal_text(c: Column | str) -> Column:

@@ -42,3 +42,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared folder."""
     return os.path.join(shared_dir(spark), "fleetwatch", job, uuid.uuid4().hex)
+
+
+def ship_code() -> None:
+    """Send this package's Python code to executors with each task.
+
+    Python UDFs defined here are pickled by value rather than by module
+    name, so executors need not have the package installed.
+    """
+    import pyspark.cloudpickle as cloudpickle
+
+    import fleetwatch
+
+    cloudpickle.register_pickle_by_value(fleetwatch)
