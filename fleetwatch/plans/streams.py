@@ -105,7 +105,7 @@ def streaming_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(root, "out")
     stream = message_stream(spark, table_path(data_dir, "metric_messages"))
     run_to_end(C.message_dedup(stream, out, os.path.join(root, "checkpoint")))
-    return read_batches(spark, out, C.DEDUP_SCHEMA)
+    return C.read_deduplicated(spark, out)
 
 
 def streaming_cpu_mem_join(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
