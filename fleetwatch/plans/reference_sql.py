@@ -43,9 +43,17 @@ REPORTS = {
 }
 
 
-def report_sql(name: str) -> str:
-    """A report with extra columns ``ws`` (window start, epoch seconds) and ``rn``."""
-    r = REPORTS[name]
+def report_sql(name: str, left: str | None = None, right: str | None = None) -> str:
+    """A report with extra columns ``ws`` (window start, epoch seconds) and ``rn``.
+
+    ``left`` and ``right`` replace the landed tables with other sources of
+    ``ts, server_id`` and the metric.
+    """
+    r = dict(REPORTS[name])
+    if left is not None:
+        r["lt"] = f"({left}) lsrc"
+    if right is not None:
+        r["rt"] = f"({right}) rsrc"
     cast = "CAST({} AS FLOAT)::DOUBLE" if r["narrow"] else "CAST({} AS DOUBLE)"
     return f"""
 SELECT server_id,
@@ -445,6 +453,16 @@ SELECT * FROM (
   FROM wide_samples) WHERE reason IS NOT NULL
 """
 
+_WIDE_OK = f"SELECT ts, server_id, {', '.join(_val(m) + ' AS ' + m for m in _METRICS)} FROM wide_samples WHERE {_ALL_NUM}"
+QUERIES["wide_cpu_mem_alert_report"] = (
+    "SELECT server_id, window_start, window_end, avg_cpu, avg_mem, alert FROM ("
+    + report_sql("cpu_mem", _WIDE_OK, _WIDE_OK) + ") w"
+)
+QUERIES["wide_net_disk_alert_report"] = (
+    "SELECT server_id, window_start, window_end, max_net_in, max_disk_io, alert FROM ("
+    + report_sql("net_disk", _WIDE_OK, _WIDE_OK) + ") w"
+)
+
 QUERIES["redelivered_messages"] = """
 SELECT topic, key, value, count(*) AS copies, min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time
 FROM metric_messages WHERE value IS NOT NULL GROUP BY topic, key, value HAVING count(*) >= 2

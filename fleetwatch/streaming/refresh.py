@@ -60,14 +60,19 @@ def refresh_report(spark: SparkSession, left: DataFrame, right: DataFrame, repor
               | ~F.col("n.alert").eqNullSafe(F.col("o.alert")), F.lit("updated"))
         .alias("change"),
     ).where(F.col("change").isNotNull())
-    counts = {r["change"]: r["n"] for r in changed.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
-    dirty = changed.select("bucket").distinct()
-    rewrite = fresh.join(dirty, ["bucket"], "left_semi")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rewrite.write.mode("overwrite").partitionBy("bucket").parquet(report_dir)
-    emptied = dirty.join(fresh.select("bucket").distinct(), ["bucket"], "left_anti").collect()
-    if emptied:
-        empty = spark.createDataFrame([], fresh.schema)
-        for row in emptied:
-            empty.drop("bucket").write.mode("overwrite").parquet(f"{report_dir}/bucket={row['bucket']}")
+    summary = changed.groupBy("change", "bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts: dict[str, int] = {}
+    for r in summary:
+        counts[r["change"]] = counts.get(r["change"], 0) + r["n"]
+    dirty = sorted({r["bucket"] for r in summary})
+    if dirty:
+        # The bucket ids (at most BUCKETS) are known before any file is replaced,
+        # so the write never reads the partitions it overwrites.
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rewrite = fresh.where(F.col("bucket").isin(dirty))
+        rewrite.write.mode("overwrite").partitionBy("bucket").parquet(report_dir)
+        live = {r["bucket"] for r in rewrite.select("bucket").distinct().collect()}
+        for b in dirty:
+            if b not in live:
+                fresh.limit(0).drop("bucket").write.mode("overwrite").parquet(f"{report_dir}/bucket={b}")
     return {c: int(counts.get(c, 0)) for c in ("inserted", "updated", "deleted")}

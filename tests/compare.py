@@ -57,6 +57,8 @@ def assert_same(spark_rows, sql_rows, tol=1e-6):
             bad.append((a, b))
             continue
         for x, y in zip(a, b):
+            if x == "NaN" and y == "NaN":
+                continue
             if isinstance(x, float) and isinstance(y, float):
                 if abs(x - y) > tol * max(1.0, abs(y)):
                     bad.append((a, b))
