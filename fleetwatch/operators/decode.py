@@ -18,6 +18,21 @@ from fleetwatch.functions.timeparse import event_time
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "msg_time", "key", "value"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy work when the scan gave fewer tasks.
+
+    Large inputs already arrive in many more partitions than there are
+    cores and pass through unchanged; a small table stored as one row group
+    is dealt round-robin so parsing is not left to a single task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_messages(msgs: DataFrame, base_date: str = DEFAULT_BASE_DATE, default_absent: float | None = None) -> DataFrame:
     """Messages plus ``status, ts, server_id, event_time`` and the five metrics.
 
@@ -26,8 +41,10 @@ def decode_messages(msgs: DataFrame, base_date: str = DEFAULT_BASE_DATE, default
     families are null.  With ``default_absent`` an absent metric key of the
     message's family gives that value (an explicit JSON null stays null).
     """
-    p = parse_payload(F.col("value"))
-    parsed = msgs.withColumn("_p", p)
+    msgs = spread(msgs)
+    # The parse result is produced by a generator, which the optimizer never
+    # inlines into later projections or pushed-down filters: one parse per message.
+    parsed = msgs.select("*", F.inline(F.array(F.struct(parse_payload(F.col("value")).alias("_p")))))
     topic = F.col("topic")
     payload = F.col("_p")
     cols = [F.col(c) for c in msgs.columns]
