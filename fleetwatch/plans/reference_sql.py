@@ -463,6 +463,13 @@ QUERIES["wide_net_disk_alert_report"] = (
     + report_sql("net_disk", _WIDE_OK, _WIDE_OK) + ") w"
 )
 
+QUERIES["report_grid_offsets"] = "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS report, min(l.t) AS first_pair_time, (((floor(epoch_us(min(l.t)) / 1000000))::BIGINT % 10 + 10) % 10)::INTEGER AS offset_s
+FROM (SELECT server_id, {event_time_sql('ts')} AS t FROM {r['lt']}) l
+JOIN (SELECT server_id, {event_time_sql('ts')} AS t FROM {r['rt']}) r ON l.server_id = r.server_id AND l.t = r.t"""
+    for n, r in REPORTS.items()
+)
+
 QUERIES["redelivered_messages"] = """
 SELECT topic, key, value, count(*) AS copies, min(msg_time) AS first_msg_time, max(msg_time) AS last_msg_time
 FROM metric_messages WHERE value IS NOT NULL GROUP BY topic, key, value HAVING count(*) >= 2

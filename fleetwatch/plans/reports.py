@@ -77,3 +77,28 @@ def run_report_to_csv(spark: SparkSession, data_dir: str, report: str, out_path:
     """Build a report, write it as CSV (header, overwrite) and return its row count."""
     rep = landed_report(spark, data_dir, report, base_date)
     return write_report_csv(rep, out_path, single_file=single_file)
+
+
+def report_grid_offsets(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """Per report: the earliest paired sample time and the grid offset (its whole second mod 10).
+
+    Shows where each report's window grid is anchored; a shift here moves
+    every window of the report.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetwatch.operators.windows import keyed_metric, paired_keys
+
+    use_utc(spark)
+    parts = []
+    for name, (lt, rt) in REPORT_TABLES.items():
+        spec = REPORTS[name]
+        pairs = paired_keys(
+            keyed_metric(read_table(spark, data_dir, lt), spec.left_metric, base_date, spec.narrow_to_float, "l"),
+            keyed_metric(read_table(spark, data_dir, rt), spec.right_metric, base_date, spec.narrow_to_float, "r"),
+        )
+        parts.append(pairs.agg(F.min("event_time").alias("first_pair_time")).select(
+            F.lit(name).alias("report"), "first_pair_time",
+            F.pmod(F.floor(F.unix_micros("first_pair_time") / F.lit(1_000_000)), F.lit(spec.slide_s)).cast("int").alias("offset_s"),
+        ))
+    return parts[0].unionByName(parts[1])

@@ -136,3 +136,41 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str, base_date: st
     return spark.read.parquet(report_dir).select(
         "server_id", "window_start", "window_end", "avg_cpu", "avg_mem", F.coalesce("alert", F.lit("")).alias("alert")
     )
+
+
+LATEST_KEYS = ["topic", "server_id"]
+LATEST_ORDER = ["event_time", "msg_time", "partition", "offset"]
+UPSERT_KEYS = ["topic", "server_id", "event_time"]
+UPSERT_ORDER = ["msg_time", "partition", "offset"]
+
+
+def streaming_latest_sample_per_server(spark: SparkSession, data_dir: str,
+                                       base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """Current-state table (latest sample per topic and server) kept up to date by a stream."""
+    root = _prepare(spark, "latest_sample_per_server")
+    out = os.path.join(root, "table")
+    stream = message_stream(spark, table_path(data_dir, "metric_messages"))
+    run_to_end(C.keyed_upsert(stream, out, os.path.join(root, "checkpoint"), LATEST_KEYS, LATEST_ORDER, base_date))
+    return C.read_keyed(spark, out, LATEST_KEYS, LATEST_ORDER).select(
+        "topic", "server_id", "event_time", "msg_time", "cpu_pct", "mem_pct", "net_in", "net_out", "disk_io",
+        "partition", "offset")
+
+
+def streaming_sample_upsert(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """Keyed sample table (last delivery wins per topic, server and event time) kept by a stream."""
+    root = _prepare(spark, "sample_upsert")
+    out = os.path.join(root, "table")
+    stream = message_stream(spark, table_path(data_dir, "metric_messages"))
+    run_to_end(C.keyed_upsert(stream, out, os.path.join(root, "checkpoint"), UPSERT_KEYS, UPSERT_ORDER, base_date))
+    return C.read_keyed(spark, out, UPSERT_KEYS, UPSERT_ORDER).select(
+        "topic", "server_id", "event_time", "cpu_pct", "mem_pct", "net_in", "net_out", "disk_io", "msg_time")
+
+
+def landing_dead_letters(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """Messages the required-field landing sets aside, with the reason (its dead-letter table)."""
+    from fleetwatch.streaming.landing import read_dead_letters
+
+    root = _prepare(spark, "landing_dead_letters")
+    land_required(spark, table_path(data_dir, "metric_messages"), os.path.join(root, "tables"),
+                  os.path.join(root, "checkpoints"), TOPICS, base_date)
+    return read_dead_letters(spark, os.path.join(root, "tables"), [TOPICS])

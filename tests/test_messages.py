@@ -72,6 +72,7 @@ def test_latest_sample_and_upsert(spark, sf001, dec):
     cols = ["topic", "server_id", "event_time", "msg_time", *brute.METRICS, "partition", "offset"]
     want = sorted((tuple(_norm(r[c]) for c in cols) for _, r in best.values()), key=repr)
     assert _rows(broker.latest_sample_per_server(spark, sf001), cols) == want
+    assert _rows(streams.streaming_latest_sample_per_server(spark, sf001), cols) == want
     ups = {}
     for r in ok:
         k = (r["topic"], r["server_id"], r["event_time"])
@@ -81,6 +82,7 @@ def test_latest_sample_and_upsert(spark, sf001, dec):
     cols = ["topic", "server_id", "event_time", *brute.METRICS, "msg_time"]
     want = sorted((tuple(_norm(r[c]) for c in cols) for _, r in ups.values()), key=repr)
     assert _rows(broker.sample_upsert(spark, sf001), cols) == want
+    assert _rows(streams.streaming_sample_upsert(spark, sf001), cols) == want
 
 
 def test_lateness_by_topic(spark, sf001, dec):
@@ -198,3 +200,9 @@ def test_streaming_cpu_mem_join(spark, sf001, dec):
                 want.append((c["partition"], c["offset"], r["partition"], r["offset"]))
     got = _rows(streams.streaming_cpu_mem_join(spark, sf001), ["cpu_partition", "cpu_offset", "mem_partition", "mem_offset"])
     assert got == sorted(want, key=repr)
+
+
+def test_landing_dead_letters(spark, sf001, dec):
+    want = sorted(((r["topic"], r["partition"], r["offset"], r["status"]) for r in dec if r["status"] != "ok"), key=repr)
+    got = _rows(streams.landing_dead_letters(spark, sf001), ["topic", "partition", "offset", "reason"])
+    assert got == want
