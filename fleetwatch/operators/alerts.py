@@ -5,8 +5,9 @@ reports are presets of it (see :mod:`fleetwatch.config`).  The plan is:
 
 1. reduce each side to one row per (server_id, event time)  [partial agg]
 2. join the reduced sides on that key                      [shuffle on key]
-3. anchor the grid to the earliest pair                    [scalar subquery]
-4. give every key its windows and aggregate per window     [partial + final agg]
+3. reduce pairs to one row per (server, second), checkpoint [shuffle, shared folder]
+   it, and read the grid anchor (earliest second) from it
+4. give every second its windows and aggregate per window  [partial + final agg]
 5. label from the unrounded aggregates, rank, trim, round, format.
 
 Only step 5's ranking shuffles by server alone, after aggregation, when each
@@ -20,14 +21,8 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_BASE_DATE, AlertRule, ReportSpec
 from fleetwatch.functions.numbers import round_half_up_binary, round_half_up_decimal
-from fleetwatch.operators.windows import (
-    US,
-    grid_offset_us,
-    keyed_metric,
-    paired_keys,
-    rank_trim,
-    window_starts,
-)
+from fleetwatch.operators.windows import US, keyed_metric, paired_keys, rank_trim, window_starts
+from fleetwatch.session import shared_dir
 
 REPORT_TIME_FORMAT = "HH:mm:ss"
 
@@ -58,39 +53,52 @@ def windowed_pairs(left: DataFrame, right: DataFrame, spec: ReportSpec, base_dat
 
     ``left`` and ``right`` carry ``ts, server_id`` and the spec's metric.
     Columns: ``server_id, start_us, first, second`` (named by the rule).
+
+    The joined pairs are first reduced to one row per server and whole
+    second.  When the grid is anchored to the data (no ``offset_us``), that
+    reduction is checkpointed to the shared folder and the anchor is read from
+    it, so the inputs are scanned, parsed and joined once.
     """
     l = keyed_metric(left, spec.left_metric, base_date, spec.narrow_to_float, "l")
     r = keyed_metric(right, spec.right_metric, base_date, spec.narrow_to_float, "r")
     pairs = paired_keys(l, r)
-    if offset_us is None:
-        offset_us = grid_offset_us(pairs, spec.slide_s)
-    t_us = F.unix_micros("event_time")
+    second_us = F.unix_micros("event_time") - F.pmod(F.unix_micros("event_time"), F.lit(US))
     if spec.aggregate == "mean":
-        stats = [
-            (F.col("l_sum") * F.col("r_rows")).alias("l_wsum"),
-            (F.col("l_n") * F.col("r_rows")).alias("l_wn"),
-            (F.col("r_sum") * F.col("l_rows")).alias("r_wsum"),
-            (F.col("r_n") * F.col("l_rows")).alias("r_wn"),
-        ]
+        per_second = pairs.groupBy("server_id", second_us.alias("sec_us")).agg(
+            F.sum(F.col("l_sum") * F.col("r_rows")).alias("l_wsum"),
+            F.sum(F.col("l_n") * F.col("r_rows")).alias("l_wn"),
+            F.sum(F.col("r_sum") * F.col("l_rows")).alias("r_wsum"),
+            F.sum(F.col("r_n") * F.col("l_rows")).alias("r_wn"),
+        )
     else:
-        stats = [F.col("l_max"), F.col("r_max")]
-    exploded = pairs.select(
+        per_second = pairs.groupBy("server_id", second_us.alias("sec_us")).agg(
+            F.max("l_max").alias("l_max"), F.max("r_max").alias("r_max")
+        )
+    if offset_us is None:
+        shared_dir(per_second.sparkSession)
+        per_second = per_second.checkpoint(eager=True)
+        first = per_second.agg(F.min("sec_us")).collect()[0][0]
+        if first is None:
+            return per_second.select("server_id", F.col("sec_us").alias("start_us"),
+                                     F.lit(None).cast("double").alias(spec.rule.first),
+                                     F.lit(None).cast("double").alias(spec.rule.second)).limit(0)
+        offset_us = F.lit(first % (spec.slide_s * US))
+    stats = ["l_wsum", "l_wn", "r_wsum", "r_wn"] if spec.aggregate == "mean" else ["l_max", "r_max"]
+    exploded = per_second.select(
         "server_id",
-        F.explode(window_starts(t_us, offset_us, spec.size_s, spec.slide_s)).alias("start_us"),
+        F.explode(window_starts(F.col("sec_us"), offset_us, spec.size_s, spec.slide_s)).alias("start_us"),
         *stats,
     )
     rule = spec.rule
     if spec.aggregate == "mean":
-        agg = exploded.groupBy("server_id", "start_us").agg(
+        return exploded.groupBy("server_id", "start_us").agg(
             F.try_divide(F.sum("l_wsum"), F.sum("l_wn")).alias(rule.first),
             F.try_divide(F.sum("r_wsum"), F.sum("r_wn")).alias(rule.second),
         )
-    else:
-        agg = exploded.groupBy("server_id", "start_us").agg(
-            F.max("l_max").alias(rule.first),
-            F.max("r_max").alias(rule.second),
-        )
-    return agg
+    return exploded.groupBy("server_id", "start_us").agg(
+        F.max("l_max").alias(rule.first),
+        F.max("r_max").alias(rule.second),
+    )
 
 
 def alert_report(left: DataFrame, right: DataFrame, spec: ReportSpec, base_date: str = DEFAULT_BASE_DATE,

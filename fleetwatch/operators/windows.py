@@ -10,7 +10,7 @@ therefore costs one row, not the square of its copies.
 
 The window grid is anchored to the earliest paired sample: windows start at
 times whose whole epoch second is congruent to that sample's second modulo
-the slide.  The anchor is a scalar subquery, so the plan stays lazy.
+the slide.
 """
 
 from __future__ import annotations
@@ -56,17 +56,6 @@ def paired_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, ["server_id", "event_time"], "inner")
 
 
-def grid_offset_us(pairs: DataFrame, slide_s: int) -> Column:
-    """Scalar column: the anchor of the window grid, in microseconds.
-
-    (earliest whole epoch second among the pairs) mod slide, as a scalar
-    subquery over ``pairs``; null when there are no pairs.
-    """
-    first_us = pairs.agg(F.min(F.unix_micros("event_time")).alias("first_us"))
-    whole_second_us = F.col("first_us") - F.pmod(F.col("first_us"), F.lit(US))
-    return first_us.select(F.pmod(whole_second_us, F.lit(slide_s * US)).alias("offset_us")).scalar()
-
-
 def window_starts(t_us: Column, offset_us: Column, size_s: int, slide_s: int) -> Column:
     """Array of start times (microseconds) of the grid windows holding ``t_us``."""
     slide = F.lit(slide_s * US)
