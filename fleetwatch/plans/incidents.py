@@ -135,8 +135,11 @@ def labelled_report_metrics(spark: SparkSession, data_dir: str, base_date: str =
     """
     parts = []
     inc = current_incidents(read_table(spark, data_dir, "incidents"))
+    built = {}
     for metric, (report, column, kinds) in METRIC_KINDS.items():
-        rep = landed_report(spark, data_dir, report, base_date, with_times=True)
+        if report not in built:
+            built[report] = landed_report(spark, data_dir, report, base_date, with_times=True)
+        rep = built[report]
         rows = rep.select("server_id", "start_time", "end_time", F.col(column).alias("value")).where(
             F.col("value").isNotNull()
         )
