@@ -21,6 +21,22 @@ def _partitions(df: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def range_slices(df: DataFrame, cols: Sequence, partitions: int | None = None) -> DataFrame:
+    """Range-partition on ``cols`` and tag rows with their slice id, materialised once.
+
+    Range bounds come from sampling, so two evaluations of the same plan
+    may cut different slices; the slices are therefore checkpointed to the
+    shared folder, and every later branch (per-slice summaries, local scans)
+    reads the same slice ids.  The checkpoint also survives executor loss.
+    """
+    from fleetwatch.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    n = partitions or _partitions(df)
+    cut = df.repartitionByRange(n, *[F.col(c) if isinstance(c, str) else c for c in cols])
+    return cut.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def ranked_within(df: DataFrame, groups: Sequence[str], value: str, rank_col: str = "rank",
                   partitions: int | None = None) -> DataFrame:
     """Add the 1-based ascending rank of ``value`` within ``groups``.
@@ -29,10 +45,7 @@ def ranked_within(df: DataFrame, groups: Sequence[str], value: str, rank_col: st
     NaN sorts above every number, nulls first.
     """
     groups = list(groups)
-    n = partitions or _partitions(df)
-    sliced = df.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value)).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    sliced = range_slices(df, [*groups, value], partitions)
     counts = sliced.groupBy("_slice", *groups).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

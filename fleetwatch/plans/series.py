@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetwatch.config import CPU_MEM_RULE, DEFAULT_BASE_DATE
 from fleetwatch.functions.timeparse import event_time
 from fleetwatch.operators.ranking import nearest_rank_percentiles
-from fleetwatch.operators.sequence import carry_forward_max, ewma, with_previous
+from fleetwatch.operators.sequence import carry_forward_max, ewma, running_totals, with_previous
 from fleetwatch.session import use_utc
 from fleetwatch.sources.tables import read_table
 
@@ -161,26 +161,46 @@ def rolling_baseline_anomalies(spark: SparkSession, data_dir: str, base_date: st
                                span_s: int = 300, min_rows: int = 10, limit: float = 3.0) -> DataFrame:
     """CPU samples far above their server's trailing ``span_s`` baseline (strictly earlier rows).
 
-    Rows are bucketed by ``span_s`` of event time; each bucket also receives
-    the previous bucket's rows as context, so every baseline frame lies in
-    one (server, bucket) window partition and a hot server is split by time.
+    The baseline of a sample at t covers [t - span, t).  Its count, sum and
+    sum of squares are differences of running totals taken just before t and
+    just before t - span.  Running totals come from range slices, so a hot
+    server is split over many tasks, and are kept as decimals so the
+    differences are exact.
     """
     cpu = _cpu_values(spark, data_dir, base_date).withColumn("t_us", F.unix_micros("event_time"))
-    width = span_s * US
-    bucket = F.floor(F.col("t_us") / F.lit(width)).cast("long")
-    own = cpu.withColumn("bucket", bucket).withColumn("target", F.lit(True))
-    ctx = cpu.withColumn("bucket", bucket + 1).withColumn("target", F.lit(False))
-    both = own.unionByName(ctx)
-    frame = Window.partitionBy("server_id", "bucket").orderBy("t_us").rangeBetween(-width, -1)
-    stats = both.select(
-        "*",
-        F.count("cpu_pct").over(frame).alias("baseline_n"),
-        F.avg("cpu_pct").over(frame).alias("baseline_mean"),
-        F.avg(F.col("cpu_pct") * F.col("cpu_pct")).over(frame).alias("_m2"),
-    ).where(F.col("target"))
-    var = F.greatest(F.col("_m2") - F.col("baseline_mean") * F.col("baseline_mean"), F.lit(0.0))
+    dec = "decimal(38,8)"
+    data = cpu.select(
+        "server_id", (F.col("t_us") * 2 + 1).alias("_o"),
+        F.lit(1).cast(dec).alias("n"), F.col("cpu_pct").cast(dec).alias("s"),
+        (F.col("cpu_pct") * F.col("cpu_pct")).cast(dec).alias("q"),
+    )
+    probes = cpu.select("server_id", "t_us").distinct()
+    points = probes.select("server_id", (F.col("t_us") * 2).alias("_o")).unionByName(
+        probes.select("server_id", ((F.col("t_us") - F.lit(span_s * US)) * 2).alias("_o"))
+    ).distinct()
+    zero = F.lit(0).cast(dec)
+    events = data.unionByName(points.select("server_id", "_o", zero.alias("n"), zero.alias("s"), zero.alias("q")))
+    totals = running_totals(events, ["server_id"], "_o", ["n", "s", "q"]).where(F.col("_o") % 2 == 0).select(
+        "server_id", "_o", "_cum_n", "_cum_s", "_cum_q"
+    ).dropDuplicates(["server_id", "_o"])
+    now = totals.select("server_id", F.col("_o").alias("_now"), F.col("_cum_n").alias("n1"),
+                        F.col("_cum_s").alias("s1"), F.col("_cum_q").alias("q1"))
+    then = totals.select("server_id", F.col("_o").alias("_then"), F.col("_cum_n").alias("n0"),
+                         F.col("_cum_s").alias("s0"), F.col("_cum_q").alias("q0"))
+    rows = (
+        cpu.withColumn("_now", F.col("t_us") * 2)
+        .withColumn("_then", (F.col("t_us") - F.lit(span_s * US)) * 2)
+        .join(now, ["server_id", "_now"])
+        .join(then, ["server_id", "_then"])
+    )
+    n = (F.col("n1") - F.col("n0")).cast("long")
+    total = (F.col("s1") - F.col("s0")).cast("double")
+    squares = (F.col("q1") - F.col("q0")).cast("double")
+    mean = total / n
+    var = F.greatest(squares / n - mean * mean, F.lit(0.0))
     return (
-        stats.withColumn("baseline_std", F.sqrt(var))
+        rows.select("server_id", "event_time", "cpu_pct", n.alias("baseline_n"), mean.alias("baseline_mean"),
+                    F.sqrt(var).alias("baseline_std"))
         .where((F.col("baseline_n") >= min_rows)
                & (F.col("cpu_pct") > F.col("baseline_mean") + F.lit(limit) * F.col("baseline_std")))
         .select("server_id", "event_time", "cpu_pct", "baseline_mean", "baseline_std", "baseline_n")
@@ -249,37 +269,34 @@ def asof_join_cpu_disk(spark: SparkSession, data_dir: str, base_date: str = DEFA
                        tolerance_s: int = 5) -> DataFrame:
     """Each CPU sample with the latest disk sample of its server at most ``tolerance_s`` earlier.
 
-    The answer only depends on (server, time), so it is computed once per
-    distinct CPU key and joined back.  Disk keys are bucketed by the
-    tolerance and copied into the next bucket, so candidates meet in an
-    equi-join on (server, bucket) plus a range condition.
+    A sorted merge, not a pairing: distinct CPU and disk sample times of a
+    server are put in one time order (disk before CPU at equal times) and
+    each CPU time carries forward the latest disk time seen so far, using
+    range slices so a hot server is split over many tasks.  The answer only
+    depends on (server, time), so it is joined back to every CPU row.
     """
-    width = tolerance_s * US
     cpu = _timed(spark, data_dir, "cpu_landed", base_date).select(
         "server_id", "event_time", F.col("cpu_pct").cast("double").alias("cpu_pct")
     )
     disk = _timed(spark, data_dir, "disk_landed", base_date).groupBy("server_id", "event_time").agg(
         F.max("disk_io").alias("disk_io")
     )
-    keys = cpu.select("server_id", "event_time").distinct().withColumn(
-        "bucket", F.floor(F.unix_micros("event_time") / F.lit(width)).cast("long")
-    )
-    d_bucket = F.floor(F.unix_micros("event_time") / F.lit(width)).cast("long")
-    cand = disk.select("server_id", F.col("event_time").alias("disk_time"), "disk_io",
-                       F.explode(F.array(d_bucket, d_bucket + 1)).alias("bucket"))
-    cond = (
-        (F.col("k.server_id") == F.col("c.server_id"))
-        & (F.col("k.bucket") == F.col("c.bucket"))
-        & (F.col("c.disk_time") <= F.col("k.event_time"))
-        & (F.col("c.disk_time") >= F.col("k.event_time") - F.expr(f"INTERVAL {tolerance_s} SECONDS"))
+    order = F.unix_micros("event_time") * 2
+    events = disk.select("server_id", "event_time", order.alias("_o"), F.col("event_time").alias("_disk")).unionByName(
+        cpu.select("server_id", "event_time").distinct().select(
+            "server_id", "event_time", (order + 1).alias("_o"), F.lit(None).cast("timestamp").alias("_disk")
+        )
     )
-    best = (
-        keys.alias("k").join(cand.alias("c"), cond)
-        .groupBy(F.col("k.server_id").alias("server_id"), F.col("k.event_time").alias("event_time"))
-        .agg(F.max_by(F.struct("c.disk_time", "c.disk_io"), F.col("c.disk_time")).alias("m"))
+    carried = carry_forward_max(events, ["server_id"], "_o", "_disk", "disk_time")
+    found = carried.where(F.col("_o") % 2 == 1).select(
+        "server_id", "event_time",
+        F.when(F.col("disk_time") >= F.col("event_time") - F.expr(f"INTERVAL {tolerance_s} SECONDS"),
+               F.col("disk_time")).alias("disk_time"),
     )
+    best = found.join(disk.select("server_id", F.col("event_time").alias("disk_time"), "disk_io"),
+                      ["server_id", "disk_time"], "left")
     return cpu.join(best, ["server_id", "event_time"], "left").select(
-        "server_id", "event_time", "cpu_pct", F.col("m.disk_time").alias("disk_time"), F.col("m.disk_io").alias("disk_io")
+        "server_id", "event_time", "cpu_pct", "disk_time", "disk_io"
     )
 
 

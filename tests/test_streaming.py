@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fleetwatch.config import CPU_MEM_REPORT
 from fleetwatch.plans import streams
 from fleetwatch.sources.streams import message_stream
-from fleetwatch.streaming import continuous as C
 from fleetwatch.streaming.common import run_to_end
 from fleetwatch.streaming.landing import land_families, read_landed
 from tests import brute

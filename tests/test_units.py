@@ -6,7 +6,6 @@ import dataclasses
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetwatch.config import CPU_MEM_REPORT, NET_DISK_REPORT
 from fleetwatch.functions.ids import canonical_server_id
