@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def write_report_csv(report: DataFrame, path: str, single_file: bool = False) -> int:
     """Write a report as CSV with a header, replacing what ``path`` held.
 
-    A normal window's empty alert is written as a bare empty field.  The
+    A normal window's empty alert is written as a bare empty field, and text
+    such as padded server ids is written exactly (no trimming).  The
     write is distributed (one file per partition); ``single_file`` coalesces
     to one file for small reports that people open by hand.  Returns the
     number of rows written, counted during the write itself.
@@ -18,7 +19,14 @@ def write_report_csv(report: DataFrame, path: str, single_file: bool = False) ->
     out = report.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return int(obs.get["rows"])
 
 

@@ -25,19 +25,21 @@ def _file_glob(path: str) -> str:
 
 
 def message_stream(spark: SparkSession, path: str | None = None, kafka: dict | None = None,
-                   topics: tuple[str, ...] = TOPICS, max_messages: int = 1000, max_files: int = 1) -> DataFrame:
+                   topics: tuple[str, ...] = TOPICS, max_messages: int = 1000, max_files: int = 1,
+                   starting: str = "earliest") -> DataFrame:
     """Streaming DataFrame of messages with the message-table columns.
 
     ``kafka`` holds connector options (at least ``kafka.bootstrap.servers``);
-    the topics are subscribed from the earliest offset and a micro-batch
-    reads at most ``max_messages``.  Otherwise ``path`` names Parquet message
+    without stored progress the topics are read from ``starting``
+    (``"earliest"`` to replay everything retained, ``"latest"`` for new
+    messages only) and a micro-batch reads at most ``max_messages``.  Otherwise ``path`` names Parquet message
     files read ``max_files`` per micro-batch.
     """
     if kafka is not None:
         raw = (
             spark.readStream.format("kafka")
             .option("subscribe", ",".join(topics))
-            .option("startingOffsets", "earliest")
+            .option("startingOffsets", starting)
             .option("maxOffsetsPerTrigger", str(max_messages))
             .options(**kafka)
             .load()

@@ -63,16 +63,21 @@ def land_batch(batch: DataFrame, out_dir: str, batch_id: int, topics: tuple[str,
 
 def land_families(stream: DataFrame, out_dir: str, checkpoint_dir: str, topics: tuple[str, ...] = TOPICS,
                   defaulted: bool = False, base_date: str = DEFAULT_BASE_DATE, available_now: bool = True,
-                  interval: str = "5 seconds"):
+                  interval: str | None = "5 seconds"):
     """Start landing ``topics`` of ``stream``; returns the streaming query.
 
-    With ``available_now`` the query lands everything available and stops;
-    otherwise it runs a micro-batch every ``interval``.
+    With ``available_now`` the query lands everything available and stops.
+    Otherwise it runs continuously: a micro-batch every ``interval`` (batched
+    landing), or with ``interval=None`` a new micro-batch as soon as the last
+    one finishes (low-latency landing).
     """
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: land_batch(df, out_dir, bid, topics, defaulted, base_date)
     ).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval is not None:
+        writer = writer.trigger(processingTime=interval)
     return writer.start()
 
 
