@@ -242,11 +242,16 @@ def incident_risk_model(spark: SparkSession, data_dir: str, base_date: str = DEF
 
 
 def train_and_score(df: DataFrame, train: DataFrame | None = None, seed: int = 3):
-    """Fit the risk pipeline on ``train`` (default: all of ``df``) and score ``df``."""
+    """Fit the risk pipeline on ``train`` (default: all of ``df``) and score ``df``.
+
+    Training is Spark ML (standard scaling, then logistic regression).
+    Scoring is a native column expression built from the fitted means,
+    deviations and coefficients, so it runs inside whole-stage code
+    generation and ships no model object to executors.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     feats = ["avg_cpu", "avg_mem", "max_net_in", "max_disk_io"]
     pipe = Pipeline(stages=[
@@ -255,9 +260,15 @@ def train_and_score(df: DataFrame, train: DataFrame | None = None, seed: int = 3
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipe.fit(train if train is not None else df)
-    scored = model.transform(df).select(
-        "server_id", "start_time", "label",
-        vector_to_array("probability")[1].alias("risk"),
-        F.col("prediction").alias("predicted"),
+    scaler, lr = model.stages[1], model.stages[2]
+    margin = F.lit(float(lr.intercept))
+    for i, c in enumerate(feats):
+        sd = float(scaler.std[i])
+        if sd > 0:
+            margin = margin + F.lit(float(lr.coefficients[i])) * (F.col(c) - F.lit(float(scaler.mean[i]))) / F.lit(sd)
+    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    scored = df.select(
+        "server_id", "start_time", "label", risk.alias("risk"),
+        (risk > F.lit(float(lr.getThreshold()))).cast("double").alias("predicted"),
     )
     return model, scored
