@@ -95,3 +95,27 @@ def test_incremental_refresh_tracks_growth(spark, sf001):
     stored = spark.read.parquet(work).select("server_id", "window_start", "window_end", "avg_cpu", "avg_mem", "alert")
     assert first["inserted"] > 0 and sum(second.values()) > 0 and sum(again.values()) == 0
     assert_same(rows_of_spark(stored), rows_of_spark(alert_report(cpu, mem, CPU_MEM_REPORT)))
+
+
+def test_alert_windows_emitted_early_are_final(spark, sf001):
+    """Two micro-batches in broker-time order: windows emitted after the first never change."""
+    from fleetwatch.streaming import continuous as C
+
+    work = tempfile.mkdtemp(prefix="alerts-")
+    src = os.path.join(work, "messages")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(sf001, "metric_messages.parquet")).sort_by("msg_time")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(src, "part-0.parquet"))
+    pq.write_table(table.slice(half), os.path.join(src, "part-1.parquet"))
+    topics = ("topic-cpu", "topic-mem")
+    out = os.path.join(work, "out")
+    stream = message_stream(spark, src, topics=topics, max_files=1)
+    run_to_end(C.windowed_alerts(stream, CPU_MEM_REPORT, topics, out, os.path.join(work, "ck")))
+    early = C.read_alert_windows(spark, out, CPU_MEM_REPORT, topics, flush=False)
+    final = C.read_alert_windows(spark, out, CPU_MEM_REPORT, topics, flush=True)
+    assert early.count() > 0
+    key = ["server_id", "window_start"]
+    assert early.groupBy(*key).count().where(F.col("count") > 1).count() == 0
+    assert_same(rows_of_spark(early), rows_of_spark(final.join(early.select(*key), key, "left_semi")))
+    assert_same(rows_of_spark(final), rows_of_spark(streams.streaming_cpu_mem_alerts(spark, sf001)))
