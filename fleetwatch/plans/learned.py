@@ -77,39 +77,39 @@ def kmeans_server_profiles(spark: SparkSession, data_dir: str, k: int = 5, seed:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    points = _standardized(server_features(spark, data_dir)).persist()
-    try:
-        n = points.count()
-        if n == 0:
-            return spark.createDataFrame([], "server_id string, cluster int, distance double")
-        k = min(k, n)
-        vec = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features").transform(points)
-        model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
-        centroids = [list(map(float, c)) for c in model.clusterCenters()]
-        while len(centroids) < k:
-            centroids.append(list(centroids[-1]))
-        assigned = None
-        for _ in range(max_rounds):
-            idx, dist = _nearest(centroids)
-            assigned = points.select("server_id", *PROFILE_FEATURES, idx.alias("cluster"), dist.alias("distance"))
-            means = assigned.groupBy("cluster").agg(*[F.avg(m).alias(m) for m in PROFILE_FEATURES]).collect()
-            new = [list(c) for c in centroids]
-            present = set()
-            for row in means:
-                present.add(row["cluster"])
-                new[row["cluster"]] = [float(row[m]) for m in PROFILE_FEATURES]
-            missing = [j for j in range(k) if j not in present]
-            if missing:
-                far = assigned.orderBy(F.col("distance").desc(), F.col("server_id")).limit(len(missing)).collect()
-                for j, row in zip(missing, far):
-                    new[j] = [float(row[m]) for m in PROFILE_FEATURES]
-            if new == centroids:
-                break
-            centroids = new
+    from fleetwatch.session import shared_dir
+
+    shared_dir(spark)
+    points = _standardized(server_features(spark, data_dir)).checkpoint(eager=True)
+    n = points.count()
+    if n == 0:
+        return spark.createDataFrame([], "server_id string, cluster int, distance double")
+    k = min(k, n)
+    vec = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features").transform(points)
+    model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
+    centroids = [list(map(float, c)) for c in model.clusterCenters()]
+    while len(centroids) < k:
+        centroids.append(list(centroids[-1]))
+    assigned = None
+    for _ in range(max_rounds):
         idx, dist = _nearest(centroids)
-        return points.select("server_id", idx.cast("int").alias("cluster"), dist.alias("distance"))
-    finally:
-        points.unpersist()
+        assigned = points.select("server_id", *PROFILE_FEATURES, idx.alias("cluster"), dist.alias("distance"))
+        means = assigned.groupBy("cluster").agg(*[F.avg(m).alias(m) for m in PROFILE_FEATURES]).collect()
+        new = [list(c) for c in centroids]
+        present = set()
+        for row in means:
+            present.add(row["cluster"])
+            new[row["cluster"]] = [float(row[m]) for m in PROFILE_FEATURES]
+        missing = [j for j in range(k) if j not in present]
+        if missing:
+            far = assigned.orderBy(F.col("distance").desc(), F.col("server_id")).limit(len(missing)).collect()
+            for j, row in zip(missing, far):
+                new[j] = [float(row[m]) for m in PROFILE_FEATURES]
+        if new == centroids:
+            break
+        centroids = new
+    idx, dist = _nearest(centroids)
+    return points.select("server_id", idx.cast("int").alias("cluster"), dist.alias("distance"))
 
 
 # --- isolation forest -------------------------------------------------------

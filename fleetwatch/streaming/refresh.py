@@ -68,9 +68,9 @@ def refresh_report(spark: SparkSession, left: DataFrame, right: DataFrame, repor
     if dirty:
         # The bucket ids (at most BUCKETS) are known before any file is replaced,
         # so the write never reads the partitions it overwrites.
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         rewrite = fresh.where(F.col("bucket").isin(dirty))
-        rewrite.write.mode("overwrite").partitionBy("bucket").parquet(report_dir)
+        (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(report_dir))
         live = {r["bucket"] for r in rewrite.select("bucket").distinct().collect()}
         for b in dirty:
             if b not in live:

@@ -206,3 +206,27 @@ def test_landing_dead_letters(spark, sf001, dec):
     want = sorted(((r["topic"], r["partition"], r["offset"], r["status"]) for r in dec if r["status"] != "ok"), key=repr)
     got = _rows(streams.landing_dead_letters(spark, sf001), ["topic", "partition", "offset", "reason"])
     assert got == want
+
+
+def test_incident_note_terms_brute_force(spark, sf001):
+    import re
+    import unicodedata
+
+    import duckdb
+
+    from fleetwatch.plans import incidents
+
+    rows = duckdb.sql(f"SELECT incident_id, updated_at, kind, note FROM read_parquet('{sf001}/incidents.parquet')").fetchall()
+    latest = {}
+    for iid, upd, kind, note in rows:
+        if iid not in latest or upd > latest[iid][0]:
+            latest[iid] = (upd, kind, note)
+    per = defaultdict(set)
+    for iid, (_, kind, note) in latest.items():
+        if note is None:
+            continue
+        for term in set(re.findall(r"[^\W_]+", unicodedata.normalize("NFKC", note).lower())):
+            per[(kind, term)].add(iid)
+    want = sorted(((k, t, len(ids)) for (k, t), ids in per.items() if len(ids) >= 2), key=repr)
+    got = _rows(incidents.incident_note_terms(spark, sf001), ["kind", "term", "incidents"])
+    assert got == want
