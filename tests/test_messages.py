@@ -23,45 +23,54 @@ def _rows(df, cols):
     return sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def msg_dir(request):
+    import os
+
+    from tests.conftest import data_root
+
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def dec(sf001):
-    return brute.decoded(sf001)
+def dec(msg_dir):
+    return brute.decoded(msg_dir)
 
 
-def test_decode_status_matches_python_json(spark, sf001, dec):
-    got = _rows(broker.message_decode_status(spark, sf001), ["topic", "partition", "offset", "status"])
+def test_decode_status_matches_python_json(spark, msg_dir, dec):
+    got = _rows(broker.message_decode_status(spark, msg_dir), ["topic", "partition", "offset", "status"])
     want = sorted(((r["topic"], r["partition"], r["offset"], r["status"]) for r in dec), key=repr)
     assert got == want
 
 
-def test_dead_letter_summary(spark, sf001, dec):
-    got = _rows(broker.dead_letter_summary(spark, sf001), ["topic", "status", "messages"])
+def test_dead_letter_summary(spark, msg_dir, dec):
+    got = _rows(broker.dead_letter_summary(spark, msg_dir), ["topic", "status", "messages"])
     c = Counter((r["topic"], r["status"]) for r in dec if r["status"] != "ok")
     assert got == sorted(((t, s, n) for (t, s), n in c.items()), key=repr)
 
 
-def test_server_share_and_heavy_hitters(spark, sf001, dec):
+def test_server_share_and_heavy_hitters(spark, msg_dir, dec):
     ok = [r for r in dec if r["status"] == "ok" and r["server_id"] is not None]
     c = Counter(r["server_id"] for r in ok)
     n = len(ok)
-    got = _rows(broker.server_message_share(spark, sf001), ["server_id", "messages", "share"])
+    got = _rows(broker.server_message_share(spark, msg_dir), ["server_id", "messages", "share"])
     assert got == sorted(((s, k, round(k / n, 9)) for s, k in c.items()), key=repr)
-    heavy = {r["server_id"] for r in broker.approx_heavy_hitter_servers(spark, sf001).collect()}
+    heavy = {r["server_id"] for r in broker.approx_heavy_hitter_servers(spark, msg_dir).collect()}
     assert {s for s, k in c.items() if k >= 0.01 * n} <= heavy
     assert all(c[s] >= 0.009 * n for s in heavy)
 
 
-def test_fanout_completeness(spark, sf001, dec):
+def test_fanout_completeness(spark, msg_dir, dec):
     fams = defaultdict(set)
     for r in dec:
         if r["status"] == "ok" and r["event_time"] is not None and r["server_id"] is not None:
             fams[(r["server_id"], r["event_time"])].add(r["topic"])
     want = Counter(len(v) for v in fams.values())
-    got = _rows(broker.fanout_completeness(spark, sf001), ["families", "samples"])
+    got = _rows(broker.fanout_completeness(spark, msg_dir), ["families", "samples"])
     assert got == sorted(want.items())
 
 
-def test_latest_sample_and_upsert(spark, sf001, dec):
+def test_latest_sample_and_upsert(spark, msg_dir, dec):
     ok = [r for r in dec if r["status"] == "ok" and r["event_time"] is not None and r["server_id"] is not None]
     best = {}
     for r in ok:
@@ -71,8 +80,8 @@ def test_latest_sample_and_upsert(spark, sf001, dec):
             best[k] = (o, r)
     cols = ["topic", "server_id", "event_time", "msg_time", *brute.METRICS, "partition", "offset"]
     want = sorted((tuple(_norm(r[c]) for c in cols) for _, r in best.values()), key=repr)
-    assert _rows(broker.latest_sample_per_server(spark, sf001), cols) == want
-    assert _rows(streams.streaming_latest_sample_per_server(spark, sf001), cols) == want
+    assert _rows(broker.latest_sample_per_server(spark, msg_dir), cols) == want
+    assert _rows(streams.streaming_latest_sample_per_server(spark, msg_dir), cols) == want
     ups = {}
     for r in ok:
         k = (r["topic"], r["server_id"], r["event_time"])
@@ -81,11 +90,11 @@ def test_latest_sample_and_upsert(spark, sf001, dec):
             ups[k] = (o, r)
     cols = ["topic", "server_id", "event_time", *brute.METRICS, "msg_time"]
     want = sorted((tuple(_norm(r[c]) for c in cols) for _, r in ups.values()), key=repr)
-    assert _rows(broker.sample_upsert(spark, sf001), cols) == want
-    assert _rows(streams.streaming_sample_upsert(spark, sf001), cols) == want
+    assert _rows(broker.sample_upsert(spark, msg_dir), cols) == want
+    assert _rows(streams.streaming_sample_upsert(spark, msg_dir), cols) == want
 
 
-def test_lateness_by_topic(spark, sf001, dec):
+def test_lateness_by_topic(spark, msg_dir, dec):
     per = defaultdict(list)
     for r in dec:
         if r["status"] == "ok" and r["event_time"] is not None:
@@ -95,30 +104,30 @@ def test_lateness_by_topic(spark, sf001, dec):
         vals.sort()
         n = len(vals)
         want.append((t, n, sum(v > 60 for v in vals), round(vals[-1], 9), round(vals[max(1, -(-99 * n // 100)) - 1], 9)))
-    got = _rows(broker.message_lateness_by_topic(spark, sf001),
+    got = _rows(broker.message_lateness_by_topic(spark, msg_dir),
                 ["topic", "messages", "late_60s", "max_lateness_s", "p99_lateness_s"])
     assert got == sorted(want, key=repr)
 
 
-def test_approx_distinct_servers(spark, sf001, dec):
+def test_approx_distinct_servers(spark, msg_dir, dec):
     per = defaultdict(set)
     for r in dec:
         if r["status"] == "ok" and r["event_time"] is not None and r["server_id"] is not None:
             per[r["event_time"].replace(second=0, microsecond=0)].add(r["server_id"])
-    got = {_norm(r["minute"]): r["servers"] for r in broker.approx_distinct_servers_per_minute(spark, sf001).collect()}
+    got = {_norm(r["minute"]): r["servers"] for r in broker.approx_distinct_servers_per_minute(spark, msg_dir).collect()}
     assert set(got) == set(per)
     for m, s in per.items():
         assert abs(got[m] - len(s)) <= 0.05 * len(s)
 
 
-def test_land_all_families(spark, sf001, dec):
+def test_land_all_families(spark, msg_dir, dec):
     cols = ["topic", "partition", "offset", "ts", "server_id", *brute.METRICS]
     want = sorted((tuple(_norm(r.get(c)) for c in cols) for r in dec if r["status"] == "ok"), key=repr)
-    assert _rows(streams.land_all_families(spark, sf001), cols) == want
+    assert _rows(streams.land_all_families(spark, msg_dir), cols) == want
 
 
-def test_land_net_disk_defaulted(spark, sf001):
-    rows = brute.decoded(sf001, default_absent=0.0)
+def test_land_net_disk_defaulted(spark, msg_dir):
+    rows = brute.decoded(msg_dir, default_absent=0.0)
     cols = ["topic", "partition", "offset", "ts", "server_id", "net_in", "net_out", "disk_io"]
     want = sorted(
         (tuple(_norm(r.get(c)) for c in cols) for r in rows
@@ -126,13 +135,13 @@ def test_land_net_disk_defaulted(spark, sf001):
          and r.get("has_keys")),
         key=repr,
     )
-    assert _rows(streams.land_net_disk_defaulted(spark, sf001), cols) == want
+    assert _rows(streams.land_net_disk_defaulted(spark, msg_dir), cols) == want
 
 
-def test_publish_round_trip(spark, sf001):
+def test_publish_round_trip(spark, msg_dir):
     """Decoding the published messages gives back the parsed wide samples, family by family."""
-    pub = wide.publish_telemetry(spark, sf001).collect()
-    parsed = wide.parse_wide_samples(spark, sf001).collect()
+    pub = wide.publish_telemetry(spark, msg_dir).collect()
+    parsed = wide.parse_wide_samples(spark, msg_dir).collect()
     assert len(pub) == 4 * len(parsed)
     got = Counter()
     for m in pub:
@@ -147,15 +156,15 @@ def test_publish_round_trip(spark, sf001):
     assert got == want
 
 
-def test_streaming_topic_minute_counts(spark, sf001, dec):
+def test_streaming_topic_minute_counts(spark, msg_dir, dec):
     kept = brute.timely(dec, set(brute.FAMILY))
     want = Counter((r["topic"], r["event_time"].replace(second=0, microsecond=0)) for r in kept)
-    got = _rows(streams.streaming_topic_minute_counts(spark, sf001), ["topic", "minute", "messages"])
+    got = _rows(streams.streaming_topic_minute_counts(spark, msg_dir), ["topic", "minute", "messages"])
     assert got == sorted(((t, m, n) for (t, m), n in want.items()), key=repr)
 
 
-def test_streaming_message_dedup(spark, sf001):
-    msgs = [m for m in brute.messages(sf001) if m["value"] is not None]
+def test_streaming_message_dedup(spark, msg_dir):
+    msgs = [m for m in brute.messages(msg_dir) if m["value"] is not None]
     msgs.sort(key=lambda m: (m["msg_time"], m["partition"], m["offset"]))
     last, keep = {}, []
     from datetime import timedelta
@@ -165,11 +174,11 @@ def test_streaming_message_dedup(spark, sf001):
         if g not in last or m["msg_time"] > last[g] + timedelta(hours=1):
             last[g] = m["msg_time"]
             keep.append((m["topic"], m["partition"], m["offset"]))
-    got = _rows(streams.streaming_message_dedup(spark, sf001), ["topic", "partition", "offset"])
+    got = _rows(streams.streaming_message_dedup(spark, msg_dir), ["topic", "partition", "offset"])
     assert got == sorted(keep, key=repr)
 
 
-def test_streaming_server_last_seen(spark, sf001, dec):
+def test_streaming_server_last_seen(spark, msg_dir, dec):
     per = {}
     for r in dec:
         if r["status"] == "ok" and r["server_id"] is not None:
@@ -178,12 +187,12 @@ def test_streaming_server_last_seen(spark, sf001, dec):
             e = et if e is None or (et is not None and et > e) else e
             m = r["msg_time"] if m is None or r["msg_time"] > m else m
             per[r["server_id"]] = (e, m, n + 1)
-    got = _rows(streams.streaming_server_last_seen(spark, sf001),
+    got = _rows(streams.streaming_server_last_seen(spark, msg_dir),
                 ["server_id", "last_event_time", "last_msg_time", "messages"])
     assert got == sorted(((s, *v) for s, v in per.items()), key=repr)
 
 
-def test_streaming_cpu_mem_join(spark, sf001, dec):
+def test_streaming_cpu_mem_join(spark, msg_dir, dec):
     from datetime import timedelta
 
     ok = [r for r in dec if r["status"] == "ok" and r["event_time"] is not None and r["server_id"] is not None]
@@ -198,17 +207,17 @@ def test_streaming_cpu_mem_join(spark, sf001, dec):
         for c in cpu.get((r["server_id"], r["event_time"]), []):
             if abs(c["msg_time"] - r["msg_time"]) <= timedelta(minutes=15):
                 want.append((c["partition"], c["offset"], r["partition"], r["offset"]))
-    got = _rows(streams.streaming_cpu_mem_join(spark, sf001), ["cpu_partition", "cpu_offset", "mem_partition", "mem_offset"])
+    got = _rows(streams.streaming_cpu_mem_join(spark, msg_dir), ["cpu_partition", "cpu_offset", "mem_partition", "mem_offset"])
     assert got == sorted(want, key=repr)
 
 
-def test_landing_dead_letters(spark, sf001, dec):
+def test_landing_dead_letters(spark, msg_dir, dec):
     want = sorted(((r["topic"], r["partition"], r["offset"], r["status"]) for r in dec if r["status"] != "ok"), key=repr)
-    got = _rows(streams.landing_dead_letters(spark, sf001), ["topic", "partition", "offset", "reason"])
+    got = _rows(streams.landing_dead_letters(spark, msg_dir), ["topic", "partition", "offset", "reason"])
     assert got == want
 
 
-def test_incident_note_terms_brute_force(spark, sf001):
+def test_incident_note_terms_brute_force(spark, msg_dir):
     import re
     import unicodedata
 
@@ -216,7 +225,7 @@ def test_incident_note_terms_brute_force(spark, sf001):
 
     from fleetwatch.plans import incidents
 
-    rows = duckdb.sql(f"SELECT incident_id, updated_at, kind, note FROM read_parquet('{sf001}/incidents.parquet')").fetchall()
+    rows = duckdb.sql(f"SELECT incident_id, updated_at, kind, note FROM read_parquet('{msg_dir}/incidents.parquet')").fetchall()
     latest = {}
     for iid, upd, kind, note in rows:
         if iid not in latest or upd > latest[iid][0]:
@@ -228,5 +237,5 @@ def test_incident_note_terms_brute_force(spark, sf001):
         for term in set(re.findall(r"[^\W_]+", unicodedata.normalize("NFKC", note).lower())):
             per[(kind, term)].add(iid)
     want = sorted(((k, t, len(ids)) for (k, t), ids in per.items() if len(ids) >= 2), key=repr)
-    got = _rows(incidents.incident_note_terms(spark, sf001), ["kind", "term", "incidents"])
+    got = _rows(incidents.incident_note_terms(spark, msg_dir), ["kind", "term", "incidents"])
     assert got == want
