@@ -49,3 +49,22 @@ def test_report_csv_round_trip_and_row_count(spark, sf001):
                                                   "avg_cpu double, avg_mem double, alert string")
     back = back.withColumn("alert", F.coalesce("alert", F.lit("")))
     assert_same(rows_of_spark(back), rows_of_spark(rep))
+
+
+def test_command_line_jobs(spark, sf001):
+    from fleetwatch import cli
+
+    work = tempfile.mkdtemp(prefix="cli-")
+    ck = os.path.join(work, "ck")
+    rep = cli.main(["report", "cpu_mem", "--data", sf001, "--out", os.path.join(work, "r"), "--checkpoints", ck])
+    assert rep["rows"] == reports.cpu_mem_alert_report(spark, sf001).count()
+    wr = cli.main(["wide-report", "net_disk", "--data", sf001, "--out", os.path.join(work, "w"),
+                   "--quarantine", os.path.join(work, "q"), "--checkpoints", ck])
+    assert wr["quarantined"] == wide.quarantined_wide(spark, sf001).count() and wr["rows"] > 0
+    pub = cli.main(["publish", "--data", sf001, "--out", os.path.join(work, "p"), "--quarantine",
+                    os.path.join(work, "q2"), "--checkpoints", ck])
+    assert pub["published"] == 4 * wide.parse_wide_samples(spark, sf001).count()
+    land = cli.main(["land", "--data", sf001, "--out", os.path.join(work, "l"), "--checkpoints", ck, "--defaulted"])
+    assert land["streams"] == 2
+    ref = cli.main(["refresh", "--data", sf001, "--out", os.path.join(work, "f"), "--checkpoints", ck])
+    assert ref["inserted"] == rep["rows"]
