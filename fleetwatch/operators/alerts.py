@@ -47,21 +47,25 @@ def _round(spec: ReportSpec, c: Column) -> Column:
     return round_half_up_decimal(c, spec.digits)
 
 
-def windowed_pairs(left: DataFrame, right: DataFrame, spec: ReportSpec, base_date: str = DEFAULT_BASE_DATE,
-                   offset_us: Column | None = None) -> DataFrame:
+def windowed_pairs(left: DataFrame | None, right: DataFrame | None, spec: ReportSpec,
+                   base_date: str = DEFAULT_BASE_DATE, offset_us: Column | None = None,
+                   pairs: DataFrame | None = None) -> DataFrame:
     """Per server and grid window: the two pair aggregates, unrounded.
 
     ``left`` and ``right`` carry ``ts, server_id`` and the spec's metric.
     Columns: ``server_id, start_us, first, second`` (named by the rule).
+    ``pairs`` may be given instead (keyed pairs, e.g. a table paired with
+    itself, see :func:`fleetwatch.operators.windows.self_paired_keys`).
 
     The joined pairs are first reduced to one row per server and whole
     second.  When the grid is anchored to the data (no ``offset_us``), that
     reduction is checkpointed to the shared folder and the anchor is read from
     it, so the inputs are scanned, parsed and joined once.
     """
-    l = keyed_metric(left, spec.left_metric, base_date, spec.narrow_to_float, "l")
-    r = keyed_metric(right, spec.right_metric, base_date, spec.narrow_to_float, "r")
-    pairs = paired_keys(l, r)
+    if pairs is None:
+        l = keyed_metric(left, spec.left_metric, base_date, spec.narrow_to_float, "l")
+        r = keyed_metric(right, spec.right_metric, base_date, spec.narrow_to_float, "r")
+        pairs = paired_keys(l, r)
     second_us = F.unix_micros("event_time") - F.pmod(F.unix_micros("event_time"), F.lit(US))
     if spec.aggregate == "mean":
         per_second = pairs.groupBy("server_id", second_us.alias("sec_us")).agg(
@@ -101,8 +105,9 @@ def windowed_pairs(left: DataFrame, right: DataFrame, spec: ReportSpec, base_dat
     )
 
 
-def alert_report(left: DataFrame, right: DataFrame, spec: ReportSpec, base_date: str = DEFAULT_BASE_DATE,
-                 with_times: bool = False, offset_us: Column | None = None) -> DataFrame:
+def alert_report(left: DataFrame | None, right: DataFrame | None, spec: ReportSpec,
+                 base_date: str = DEFAULT_BASE_DATE, with_times: bool = False, offset_us: Column | None = None,
+                 pairs: DataFrame | None = None) -> DataFrame:
     """The alert report of two metric tables.
 
     Columns: ``server_id, window_start, window_end`` (``HH:mm:ss`` text), the
@@ -111,7 +116,7 @@ def alert_report(left: DataFrame, right: DataFrame, spec: ReportSpec, base_date:
     joins against other timed data.
     """
     rule = spec.rule
-    agg = windowed_pairs(left, right, spec, base_date, offset_us)
+    agg = windowed_pairs(left, right, spec, base_date, offset_us, pairs)
     labelled = agg.withColumn("alert", classify(rule, F.col(rule.first), F.col(rule.second)))
     trimmed = rank_trim(labelled, spec.skip, spec.keep)
     start = F.timestamp_micros(F.col("start_us"))

@@ -81,3 +81,26 @@ def rank_trim(df: DataFrame, skip: int, keep: int | None, part: str = "server_id
     if keep is not None:
         cond = cond & (F.col("_rank") <= F.lit(skip + keep))
     return ranked.where(cond).drop("_rank")
+
+
+def self_paired_keys(df: DataFrame, left_metric: str, right_metric: str, base_date: str = DEFAULT_BASE_DATE,
+                     narrow_to_float: bool = False) -> DataFrame:
+    """Keyed pairs of a table with itself, in the shape of :func:`paired_keys`.
+
+    When both metrics come from the same rows, every row of a key pairs with
+    every row of that key; one aggregation gives both sides' statistics (the
+    row count is shared) and no join is needed.
+    """
+    def value(m: str) -> Column:
+        return F.col(m).cast("float").cast("double") if narrow_to_float else F.col(m).cast("double")
+
+    keyed = df.select(
+        F.col("server_id"), event_time("ts", base_date).alias("event_time"),
+        value(left_metric).alias("lv"), value(right_metric).alias("rv"),
+    ).where(F.col("server_id").isNotNull() & F.col("event_time").isNotNull())
+    agg = keyed.groupBy("server_id", "event_time").agg(
+        F.count(F.lit(1)).alias("l_rows"),
+        F.count("lv").alias("l_n"), F.sum("lv").alias("l_sum"), F.max("lv").alias("l_max"),
+        F.count("rv").alias("r_n"), F.sum("rv").alias("r_sum"), F.max("rv").alias("r_max"),
+    )
+    return agg.withColumn("r_rows", F.col("l_rows"))

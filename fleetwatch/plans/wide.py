@@ -75,18 +75,20 @@ def run_publish(spark: SparkSession, data_dir: str, quarantine_path: str, sink:
     return {"quarantined": bad, "published": sent}
 
 
-def _wide_pairs_input(spark: SparkSession, data_dir: str, metrics: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
-    parsed = parsed_wide(_wide(spark, data_dir)).select("ts", "server_id", *metrics)
-    return parsed, parsed
+def _wide_report(spark: SparkSession, data_dir: str, spec, base_date: str) -> DataFrame:
+    """A report of the wide export paired with itself (each line with every line of its key)."""
+    from fleetwatch.operators.windows import self_paired_keys
+
+    parsed = parsed_wide(_wide(spark, data_dir))
+    pairs = self_paired_keys(parsed, spec.left_metric, spec.right_metric, base_date, spec.narrow_to_float)
+    return alert_report(None, None, spec, base_date, pairs=pairs)
 
 
 def wide_cpu_mem_alert_report(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """CPU/memory report straight from the wide export (each line pairs with its own time and server)."""
-    left, right = _wide_pairs_input(spark, data_dir, ("cpu_pct", "mem_pct"))
-    return alert_report(left, right, CPU_MEM_REPORT, base_date)
+    return _wide_report(spark, data_dir, CPU_MEM_REPORT, base_date)
 
 
 def wide_net_disk_alert_report(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Network/disk report straight from the wide export."""
-    left, right = _wide_pairs_input(spark, data_dir, ("net_in", "disk_io"))
-    return alert_report(left, right, NET_DISK_REPORT, base_date)
+    return _wide_report(spark, data_dir, NET_DISK_REPORT, base_date)
