@@ -152,3 +152,22 @@ def test_report_plan_has_no_python(spark, sf0001):
     for job in (reports.cpu_mem_alert_report, reports.net_disk_alert_report):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_merge_incident_exports_keeps_latest_state(spark):
+    from datetime import datetime
+
+    from fleetwatch.plans.incidents import merge_incident_exports
+
+    schema = ("incident_id bigint, server_id string, opened_at timestamp, closed_at timestamp, updated_at timestamp, "
+              "kind string, severity int, note string")
+    t = datetime(2026, 3, 9, 14, 0)
+    # Made-up tickets for the test.
+    current = spark.createDataFrame([(1, "s1", t, None, t, "cpu", 2, "open"), (2, "s2", t, None, t, "disk", 1, None)], schema)
+    new = spark.createDataFrame([(1, "s1", t, t.replace(hour=15), t.replace(hour=16), "cpu", 3, "closed"),
+                                 (1, "s1", t, None, t, "cpu", 2, "open"), (3, "s3", t, None, t, "network", 4, "x")], schema)
+    merged = {r["incident_id"]: r for r in merge_incident_exports(current, new).collect()}
+    assert sorted(merged) == [1, 2, 3]
+    assert merged[1]["note"] == "closed" and merged[1]["severity"] == 3 and merged[2]["kind"] == "disk"
+    again = {r["incident_id"]: r for r in merge_incident_exports(merge_incident_exports(current, new), new).collect()}
+    assert again == merged
