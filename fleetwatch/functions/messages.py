@@ -10,7 +10,6 @@ record column.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,15 +79,6 @@ def decode_status(topic: Column | str, value: Column | str, payload: Column) ->
     return status.otherwise(F.lit("ok"))
 
 
-def family_metrics_present(topic: Column, payload: Column, defaulted: bool = False) -> Column:
-    """True when every metric key of the topic's family is present."""
-    if defaulted:
-        return F.lit(True)
-    checks = [
-        (topic == tp) & reduce(lambda a, b: a & b, [has_key(payload, k) for k in keys])
-        for tp, keys in FAMILY_METRICS.items()
-    ]
-    return reduce(lambda a, b: a | b, checks)
 
 
 def family_metric(topic: Column, payload: Column, key: str, default_absent: float | None = None) -> Column:

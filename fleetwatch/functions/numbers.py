@@ -43,10 +43,6 @@ def parse_metric_text(c: Column | str) -> Column:
     )
 
 
-def parse_decimal_text(c: Column | str) -> Column:
-    """The double of a decimal-number text; null for any other text."""
-    t = _col(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def round_half_up_binary(c: Column | str, digits: int = 2) -> Column:

@@ -33,11 +33,4 @@ def event_time(ts: Column | str, base_date: str = DEFAULT_BASE_DATE) -> Column:
     return F.try_to_timestamp(full, F.lit(PATTERN))
 
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of a timestamp column."""
-    return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
-
-def from_micros(us: Column | str) -> Column:
-    """Timestamp from microseconds since the epoch."""
-    return F.timestamp_micros(F.col(us) if isinstance(us, str) else us)

@@ -15,7 +15,6 @@ from fleetwatch.config import DEFAULT_BASE_DATE, METRICS
 from fleetwatch.functions.messages import decode_status, family_metric, has_key, is_object, json_string, parse_payload
 from fleetwatch.functions.timeparse import event_time
 
-MESSAGE_COLUMNS = ["topic", "partition", "offset", "msg_time", "key", "value"]
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -22,11 +22,6 @@ LANDED_SCHEMAS: dict[str, str] = {
 
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, msg_time timestamp, key string, value string"
 
-INCIDENT_SCHEMA = (
-    "incident_id bigint, server_id string, opened_at timestamp, closed_at timestamp, "
-    "updated_at timestamp, kind string, severity int, note string"
-)
-
 LANDED_TABLES: tuple[str, ...] = tuple(LANDED_SCHEMAS)
 
 

@@ -19,7 +19,6 @@ from fleetwatch.operators.alerts import alert_report
 from fleetwatch.session import shared_dir
 
 BUCKETS = 64
-REPORT_COLUMNS = ["server_id", "window_start", "window_end", "avg_cpu", "avg_mem", "alert"]
 
 
 def _bucket() -> F.Column:
