@@ -119,3 +119,36 @@ def test_alert_windows_emitted_early_are_final(spark, sf001):
     assert early.groupBy(*key).count().where(F.col("count") > 1).count() == 0
     assert_same(rows_of_spark(early), rows_of_spark(final.join(early.select(*key), key, "left_semi")))
     assert_same(rows_of_spark(final), rows_of_spark(streams.streaming_cpu_mem_alerts(spark, sf001)))
+
+
+def test_streaming_net_disk_alerts_final_result(spark, sf001):
+    import math
+
+    dec = brute.decoded(sf001)
+    kept = [r for r in brute.timely(dec, {"topic-net", "topic-disk"}) if r["server_id"] is not None]
+    net, disk = defaultdict(list), defaultdict(list)
+    for r in kept:
+        (net if r["topic"] == "topic-net" else disk)[(r["server_id"], r["event_time"])].append(r)
+
+    def peak(vals):
+        vals = [v for v in vals if v is not None]
+        if not vals:
+            return None
+        return math.nan if any(v != v for v in vals) else max(vals)
+
+    win = defaultdict(lambda: [[], []])
+    for key, ns in net.items():
+        ds = disk.get(key, [])
+        if not ds:
+            continue
+        sec = int(key[1].timestamp())
+        for k in range(3):
+            w = win[(key[0], sec - sec % 10 - 10 * k)]
+            w[0] += [n["net_in"] for n in ns]
+            w[1] += [d["disk_io"] for d in ds]
+    got = {(r["server_id"], int(r["window_start"].timestamp())): r
+           for r in streams.streaming_net_disk_alerts(spark, sf001).collect()}
+    assert set(got) == set(win)
+    for key, (ns, ds) in win.items():
+        for x, y in ((got[key]["max_net_in"], peak(ns)), (got[key]["max_disk_io"], peak(ds))):
+            assert (x is None and y is None) or (x != x and y != y) or x == y
