@@ -55,3 +55,18 @@ def ship_code() -> None:
     import fleetwatch
 
     cloudpickle.register_pickle_by_value(fleetwatch)
+
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless the session chose a store.
+
+    Applies to queries started afterwards; a query keeps the store recorded
+    in its checkpoint.
+    """
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
