@@ -152,3 +152,20 @@ def test_streaming_net_disk_alerts_final_result(spark, sf001):
     for key, (ns, ds) in win.items():
         for x, y in ((got[key]["max_net_in"], peak(ns)), (got[key]["max_disk_io"], peak(ds))):
             assert (x is None and y is None) or (x != x and y != y) or x == y
+
+
+def test_dedup_across_batches_equals_single_batch(spark, sf001):
+    from fleetwatch.streaming import continuous as C
+
+    work = tempfile.mkdtemp(prefix="dedup-")
+    src = os.path.join(work, "messages")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(sf001, "metric_messages.parquet")).sort_by("msg_time")
+    third = table.num_rows // 3
+    for i, part in enumerate((table.slice(0, third), table.slice(third, third), table.slice(2 * third))):
+        pq.write_table(part, os.path.join(src, f"part-{i}.parquet"))
+    out = os.path.join(work, "out")
+    run_to_end(C.message_dedup(message_stream(spark, src, max_files=1), out, os.path.join(work, "ck")))
+    got = C.read_deduplicated(spark, out).select("topic", "partition", "offset")
+    want = streams.streaming_message_dedup(spark, sf001).select("topic", "partition", "offset")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
