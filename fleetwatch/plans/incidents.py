@@ -168,22 +168,25 @@ def learned_alert_thresholds(spark: SparkSession, data_dir: str, base_date: str
     Candidates are the metric's distinct reported values and a window is
     predicted positive when its value is greater than the threshold.  The
     rows are first reduced to positive and negative counts per distinct
-    value; suffix sums over the values in descending order then give, for
-    every candidate, how many positives and negatives lie above it.
+    value; running totals over the values then give, for every candidate,
+    how many positives and negatives lie above it.
     """
-    from pyspark.sql import Window
+    from fleetwatch.operators.sequence import running_totals
 
     lab = labelled_report_metrics(spark, data_dir, base_date)
     per_value = lab.groupBy("metric", "value").agg(
         F.count(F.when(F.col("positive"), F.lit(1))).alias("pos"),
         F.count(F.when(~F.col("positive"), F.lit(1))).alias("neg"),
     )
-    above = Window.partitionBy("metric").orderBy(F.col("value").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    total = Window.partitionBy("metric")
-    scored = (
-        per_value.withColumn("tp", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-        .withColumn("fp", F.coalesce(F.sum("neg").over(above), F.lit(0)))
-        .withColumn("p", F.sum("pos").over(total))
+    totals = per_value.groupBy("metric").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    # Ascending running totals over the metric's distinct values (range slices, so a
+    # metric's values are never sorted in one task); what lies above a value is the
+    # total minus the running total up to and including it.
+    cum = running_totals(per_value, ["metric"], "value", ["pos", "neg"])
+    scored = cum.join(totals, ["metric"]).select(
+        "metric", "value", "p",
+        (F.col("p") - F.col("_cum_pos")).alias("tp"),
+        (F.col("n") - F.col("_cum_neg")).alias("fp"),
     )
     f1 = F.when(F.col("tp") > 0, 2.0 * F.col("tp") / (2.0 * F.col("tp") + F.col("fp") + (F.col("p") - F.col("tp")))).otherwise(0.0)
     precision = F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).otherwise(0.0)
