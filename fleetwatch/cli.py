@@ -26,7 +26,12 @@ from fleetwatch.session import shared_dir, use_utc
 
 
 def _session(name: str) -> SparkSession:
-    spark = SparkSession.builder.appName(f"fleetwatch-{name}").config("spark.sql.adaptive.enabled", "true").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"fleetwatch-{name}")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     return use_utc(spark)
 
 
