@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_BASE_DATE, FAMILY_NAMES, METRICS, TOPICS
 from fleetwatch.operators.decode import decode_messages
-from fleetwatch.streaming.common import read_batches, run_to_end, write_batch
+from fleetwatch.streaming.common import BATCH_COLUMN, read_batches, run_to_end, write_batch
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "ts", "server_id", *METRICS]
 LANDED_SCHEMA = (
@@ -50,9 +50,15 @@ def land_batch(batch: DataFrame, out_dir: str, batch_id: int, topics: tuple[str,
     decoded = decode_messages(batch, base_date, 0.0 if defaulted else None).withColumn("reason", _reason(defaulted))
     decoded = decoded.persist()
     try:
-        for topic in topics:
-            rows = decoded.where((F.col("topic") == topic) & F.col("reason").isNull()).select(*LANDED_COLUMNS)
-            write_batch(rows, os.path.join(out_dir, FAMILY_NAMES[topic]), batch_id)
+        family = F.element_at(F.create_map(*[x for t in topics for x in (F.lit(t), F.lit(FAMILY_NAMES[t]))]),
+                              F.col("topic"))
+        rows = decoded.where(F.col("topic").isin(*topics) & F.col("reason").isNull()).select(
+            *LANDED_COLUMNS, family.alias("family"), F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
+        )
+        # One write for every family: each (family, batch) folder is replaced, so a
+        # replayed batch rewrites exactly its own rows.
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("family", BATCH_COLUMN).parquet(os.path.join(out_dir, "families")))
         dead = decoded.where(F.col("topic").isin(*topics) & F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "value", "reason"
         )
@@ -83,11 +89,16 @@ def land_families(stream: DataFrame, out_dir: str, checkpoint_dir: str, topics:
 
 def read_landed(spark: SparkSession, out_dir: str, topics: tuple[str, ...] = TOPICS) -> DataFrame:
     """Rows landed so far for ``topics``, in the landed-message shape."""
-    parts = [read_batches(spark, os.path.join(out_dir, FAMILY_NAMES[t]), LANDED_SCHEMA) for t in topics]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    from pyspark.sql.utils import AnalysisException
+
+    names = ",".join(FAMILY_NAMES[t] for t in topics)
+    pattern = os.path.join(out_dir, "families", "family={" + names + "}")
+    try:
+        df = spark.read.schema(f"{LANDED_SCHEMA}, family string, {BATCH_COLUMN} long").option(
+            "basePath", os.path.join(out_dir, "families")).parquet(pattern)
+    except AnalysisException:
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return df.select(*LANDED_COLUMNS)
 
 
 def dead_letter_folder(topics: tuple[str, ...]) -> str:
