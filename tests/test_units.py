@@ -171,3 +171,25 @@ def test_merge_incident_exports_keeps_latest_state(spark):
     assert merged[1]["note"] == "closed" and merged[1]["severity"] == 3 and merged[2]["kind"] == "disk"
     again = {r["incident_id"]: r for r in merge_incident_exports(merge_incident_exports(current, new), new).collect()}
     assert again == merged
+
+
+def test_approx_percentiles_within_rank_error(spark, sf001):
+    import duckdb
+
+    from fleetwatch.plans.series import approx_cpu_percentiles
+
+    rows = duckdb.sql(f"SELECT server_id, cpu_pct::DOUBLE FROM read_parquet('{sf001}/cpu_landed.parquet') "
+                      "WHERE server_id IS NOT NULL AND cpu_pct IS NOT NULL AND NOT isnan(cpu_pct)").fetchall()
+    per = {}
+    for s, v in rows:
+        per.setdefault(s, []).append(v)
+    got = {r["server_id"]: r for r in approx_cpu_percentiles(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for s, vals in per.items():
+        vals.sort()
+        n = len(vals)
+        assert got[s]["n"] == n
+        for name, p in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+            target = -(-int(p * 100) * n // 100)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got[s][name]]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
