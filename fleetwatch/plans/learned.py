@@ -80,7 +80,8 @@ def kmeans_server_profiles(spark: SparkSession, data_dir: str, k: int = 5, seed:
     from fleetwatch.session import shared_dir
 
     shared_dir(spark)
-    points = _standardized(server_features(spark, data_dir)).checkpoint(eager=True)
+    feats = server_features(spark, data_dir).checkpoint(eager=True)
+    points = _standardized(feats).checkpoint(eager=True)
     n = points.count()
     if n == 0:
         return spark.createDataFrame([], "server_id string, cluster int, distance double")
