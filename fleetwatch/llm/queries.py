@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.near_duplicates import near_duplicate_groups
+from fleetwatch.llm.repeated_text import remove_repeats
 from fleetwatch.llm.tables import read_table
 
 
@@ -13,3 +14,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether the document is the one kept of its group."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once 100-byte strings seen earlier in the corpus are cut, as sizes and a digest."""
+    cut = remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
