@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatch.llm.chat_format import format_conversations, read_back, text_part
 from fleetwatch.llm.near_duplicates import near_duplicate_groups
+from fleetwatch.llm.quality_rules import judge_quality
 from fleetwatch.llm.repeated_text import remove_repeats
-from fleetwatch.llm.tables import read_table
+from fleetwatch.llm.tables import read_table, ship_code
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,3 +28,33 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it passes the quality rules."""
+    return judge_quality(read_table(spark, folder, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain text, read them back, and digest what was read.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Both digests
+    are SHA-256: of each turn's role and text with a line feed after either,
+    and of all text under the loss mask.
+    """
+    ship_code()
+    formatted = format_conversations(turns.select("conv_id", "turn", "role", text_part(F.col("text")).alias("parts")))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for conv_id, text, loss in zip(frame["conv_id"], frame["formatted"], frame["loss"], strict=True):
+                found, under_loss = read_back(text, loss)
+                whole, learned = "".join(f"{role}\n{body}\n" for role, body in found), "".join(under_loss)
+                rows.append((conv_id, len(found), sha256(whole.encode()).hexdigest(), len(learned),
+                             sha256(learned.encode()).hexdigest(), len(text)))
+            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256",
+                                              "formatted_chars"])
+
+    return formatted.select("conv_id", "formatted", "loss").mapInPandas(
+        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
