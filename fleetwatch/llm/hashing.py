@@ -71,23 +71,25 @@ def text_rows(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         lo = hi
 
 
+def runs(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end places of the runs of true values, which never cross the row ``offsets``."""
+    cut = np.zeros(len(solid) + 1, dtype=bool)
+    cut[offsets] = True
+    edge = np.zeros(len(solid) + 1, dtype=bool)
+    edge[1:-1] = solid[:-1]
+    starts = np.flatnonzero(solid & (~edge[:-1] | cut[:-1]))
+    edge[:-2], edge[-2:] = solid[1:], False
+    return starts, np.flatnonzero(solid & (~edge[:-1] | cut[1:])) + 1
+
+
 def words(data: np.ndarray, offsets: np.ndarray, value: np.ndarray = LOWER_VALUE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the word offsets of each row.
 
     Words are runs of bytes other than ASCII white space and never cross rows.
     """
-    rows = len(offsets) - 1
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64)
-    solid = ~IS_GAP[data]
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[offsets] = True
-    before = np.empty(len(data), dtype=bool)
-    before[0], before[1:] = False, solid[:-1]
-    starts = np.flatnonzero(solid & (~before | cut[:-1]))
-    after = np.empty(len(data), dtype=bool)
-    after[-1], after[:-1] = False, solid[1:]
-    ends = np.flatnonzero(solid & (~after | cut[1:])) + 1
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = runs(~IS_GAP[data], offsets)
     hashes = np.empty(len(starts), dtype=np.uint64)
     lo = 0
     while lo < len(starts):
@@ -105,13 +107,13 @@ def shingle_sets(hashes: np.ndarray, offsets: np.ndarray, size: int = 5) -> Iter
     words gives none.
     """
     factor = powers(size + 1)[0]
-    runs = np.zeros(max(0, len(hashes) - size + 1), dtype=np.uint64)
+    joined = np.zeros(max(0, len(hashes) - size + 1), dtype=np.uint64)
     for j in range(size):
-        runs += hashes[j:j + len(runs)] * factor[j]
-    runs = mix(runs)
+        joined += hashes[j:j + len(joined)] * factor[j]
+    joined = mix(joined)
     for lo, hi in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
         if hi - lo >= size:
-            yield np.unique(runs[lo:hi - size + 1])
+            yield np.unique(joined[lo:hi - size + 1])
         elif hi > lo:
             short = (hashes[lo:hi] * factor[:hi - lo]).sum(dtype=np.uint64) + np.uint64(hi - lo)
             yield mix(np.array([short], dtype=np.uint64))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.chat_format import format_conversations, read_back, text_part
+from fleetwatch.llm.language import identify_language, learn_languages
 from fleetwatch.llm.near_duplicates import near_duplicate_groups
 from fleetwatch.llm.quality_rules import judge_quality
 from fleetwatch.llm.repeated_text import remove_repeats
@@ -58,3 +59,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     return formatted.select("conv_id", "formatted", "loss").mapInPandas(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones and held out from the rest."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_languages(docs.where(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -12,6 +12,7 @@ is spread over several slices.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,14 @@ from fleetwatch.llm.tables import ship_code
 from fleetwatch.operators.ranking import range_slices
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all else as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def url_host(url: Column) -> Column:
     """From after the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://([^/?#]*)", 1)
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://([^/?#]*)", 1))
 
 
 def url_path(url: Column) -> Column:
@@ -77,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     text = lambda c: F.coalesce(F.col(c), F.lit(""))
     urls = pages.select(F.col(id_col).cast("long").alias("id"), url_host(F.col(url_col)).alias("host"),
                         url_path(F.col(url_col)).alias("path"), F.lit(None).cast("string").alias("verdict"))
-    given = rules.where("host <> ''").select(F.lit(None).cast("long").alias("id"), F.lower("host").alias("host"),
+    given = rules.where("host <> ''").select(F.lit(None).cast("long").alias("id"), ascii_lower(F.col("host")).alias("host"),
                                              text("path").alias("path"), "verdict").withColumn("key", host_key(F.col("host")))
     both = given.withColumn("is_url", F.lit(False)).unionByName(
         urls.withColumn("key", host_key(F.col("host"))).withColumn("is_url", F.lit(True)))
