@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.chat_format import format_conversations, read_back, text_part
+from fleetwatch.llm.decontaminate import contaminated
 from fleetwatch.llm.language import identify_language, learn_languages
+from fleetwatch.llm.mixing import mix_sources
 from fleetwatch.llm.near_duplicates import near_duplicate_groups
 from fleetwatch.llm.quality_rules import judge_quality
 from fleetwatch.llm.repeated_text import remove_repeats
 from fleetwatch.llm.tables import read_table, ship_code
 
+#: The source that holds the general web crawl; all others are curated collections.
+CRAWL = "src0"
+#: Target weights of the mix: more curated text than crawl, and English at twice the weight of another language.
+MIX = {("curated",): 0.7, ("crawl",): 0.3, ("curated", "en"): 2.0, ("crawl", "en"): 2.0}
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether the document is the one kept of its group."""
@@ -67,3 +74,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = learn_languages(docs.where(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
     return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it was found."""
+    return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Add the ``domain`` of each document's source."""
+    return docs.withColumn("domain", F.when(F.col("source") == CRAWL, "crawl").otherwise("curated"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, and in which epochs, that make a mix of the corpus's size with the target weights."""
+    return mix_sources(with_domain(read_table(spark, folder, "documents")), ["domain", "lang", "source"], MIX)
