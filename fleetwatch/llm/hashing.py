@@ -82,14 +82,16 @@ def runs(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(solid & (~edge[:-1] | cut[1:])) + 1
 
 
-def words(data: np.ndarray, offsets: np.ndarray, value: np.ndarray = LOWER_VALUE) -> tuple[np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, value: np.ndarray = LOWER_VALUE, gap: np.ndarray = IS_GAP
+          ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the word offsets of each row.
 
-    Words are runs of bytes other than ASCII white space and never cross rows.
+    Words are runs of bytes not in ``gap``, by default ASCII white space, and
+    never cross rows.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    starts, ends = runs(~IS_GAP[data], offsets)
+    starts, ends = runs(~gap[data], offsets)
     hashes = np.empty(len(starts), dtype=np.uint64)
     lo = 0
     while lo < len(starts):

@@ -29,7 +29,7 @@ MIN_GROUP = 200
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 
-def _repeated_words(hashes: np.ndarray) -> int:
+def repeated_words(hashes: np.ndarray) -> int:
     """Words covered by runs of three words that occur more than once."""
     if len(hashes) < 4:
         return 0
@@ -66,7 +66,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
                 for k in range(len(offsets) - 1):
                     lines = [x for x in raw[offsets[k]:offsets[k + 1]].split(b"\n") if x.strip(b" \t\n\v\f\r")]
                     counts.append((at[k + 1] - at[k], chars[k + 1] - chars[k], symbols[k + 1] - symbols[k],
-                                   len(lines) - len(set(lines)), _repeated_words(hashes[at[k]:at[k + 1]]), len(lines)))
+                                   len(lines) - len(set(lines)), repeated_words(hashes[at[k]:at[k + 1]]), len(lines)))
             found = np.array(counts, dtype=np.int64).reshape(-1, len(_COUNTS))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *(pa.array(x) for x in found.T.copy())],
                                              names=[*others, *_COUNTS])

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm.chat_format import format_conversations, read_back, text_part
 from fleetwatch.llm.decontaminate import contaminated
+from fleetwatch.llm.grading import grade_documents, learn_grades
 from fleetwatch.llm.language import identify_language, learn_languages
+from fleetwatch.llm.main_text import extract_main_text
 from fleetwatch.llm.mixing import mix_sources
 from fleetwatch.llm.near_duplicates import near_duplicate_groups
 from fleetwatch.llm.quality_rules import judge_quality
@@ -89,3 +91,21 @@ def with_domain(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, and in which epochs, that make a mix of the corpus's size with the target weights."""
     return mix_sources(with_domain(read_table(spark, folder, "documents")), ["domain", "lang", "source"], MIX)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected grade of every document, and whether it is more likely than not of the best grade.
+
+    Rated documents are graded 0 if toxic, 1 if otherwise poor, and 2 if good.
+    """
+    docs = read_table(spark, folder, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    ratings = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), grade.alias("grade"))
+    model = learn_grades(docs.select(F.col("doc_id").alias("id"), "text"), ratings)
+    return grade_documents(docs, model).withColumn("kept", F.coalesce(F.col("top_probability") >= 0.5, F.lit(True)))
