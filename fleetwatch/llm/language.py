@@ -147,8 +147,8 @@ def score_texts(texts: list[str | None], model: LanguageModel, letters: np.ndarr
     return total, count
 
 
-def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``lang_pred`` and ``score`` of every row.
+def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to every row of ``docs``, in place of columns of these names.
 
     ``score`` is the probability of the predicted language for a word of
     average evidence in the text.  A text that is null or has no letter gets
@@ -156,10 +156,9 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str
     languages are decided by their names' order.
     """
     ship_code()
-    texts = docs.select(F.col(id_col).alias("id"), text_column(text_col).alias("text"))
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     if model is None:
-        return texts.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    texts = texts.withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,9 +169,12 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str
             likely = np.exp(mean - mean.max(axis=1, keepdims=True))
             best, sure = mean.argmax(axis=1), 1 / likely.sum(axis=1)
             has_letter = batch.column("has_letter").to_pylist()
+            names = [shared.value.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letter, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([shared.value.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letter, strict=True)], pa.string()),
-                 pa.array(np.where(has_letter, sure, 0.0), pa.float64())], names=["id", "lang_pred", "score"])
+                [batch.column("row"), pa.array(names, pa.string()), pa.array(np.where(has_letter, sure, 0.0), pa.float64())],
+                names=["row", "lang_pred", "score"])
 
-    kind = docs.select(F.col(id_col).alias("id")).schema.add("lang_pred", "string").add("score", "double")
-    return texts.mapInArrow(run, kind).withColumnRenamed("id", id_col)
+    texts = docs.select(F.struct(*kept).alias("row"), text_column(text_col).alias("text"))
+    kind = texts.select("row").schema.add("lang_pred", "string").add("score", "double")
+    return (texts.withColumn("has_letter", F.col("text").rlike(r"\p{L}")).mapInArrow(run, kind)
+            .select("row.*", "lang_pred", "score"))

@@ -34,7 +34,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once 100-byte strings seen earlier in the corpus are cut, as sizes and a digest."""
-    cut = remove_repeats(read_table(spark, folder, "documents"))
+    cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = learn_languages(docs.where(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
-    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identify_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

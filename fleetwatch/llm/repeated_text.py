@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fleetwatch.llm.hashing import BYTE_VALUE, mix, powers, range_hashes, text_rows
 from fleetwatch.llm.suffix_merge import later_repeats
@@ -32,6 +33,7 @@ GRAM = 40
 PIECE = 20  # strings in a piece
 PACK = 1 << 18  # bytes merged at a time
 SEGMENT = 1 << 22
+SPANS = ArrayType(StructType().add("start", "long").add("end", "long"))
 _PLACE = np.uint64(0xFFFFFF)
 _OTHER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -163,8 +165,8 @@ def merged_repeats(pieces: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "id long, start long, end long")
 
 
-def cut_spans(texts: DataFrame) -> DataFrame:
-    """``id``, number of bytes, merged removed ``spans`` and the ``kept`` bytes of each ``id``, ``text``, ``runs``."""
+def cut_runs(texts: DataFrame, as_text: bool) -> DataFrame:
+    """``row``, number of bytes, merged removed ``spans`` and what is ``kept`` of each ``row``, ``text``, ``runs``."""
     ship_code()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,26 +185,34 @@ def cut_spans(texts: DataFrame) -> DataFrame:
                 for lo, hi in merged:
                     rest.append(data[at:lo])
                     at = hi
+                rest.append(data[at:])
                 sizes.append(len(data))
                 spans.append([{"start": lo, "end": hi} for lo, hi in merged])
-                kept.append(b"".join([*rest, data[at:]]))
+                kept.append("".join(r.decode(errors="ignore") for r in rest) if as_text else b"".join(rest))
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(spans, kind),
-                                              pa.array(kept, pa.binary())], names=["id", "n_bytes", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(sizes, pa.int64()), pa.array(spans, kind),
+                 pa.array(kept, pa.string() if as_text else pa.binary())], names=["row", "n_bytes", "spans", "kept"])
 
-    return texts.mapInArrow(run, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    kind = texts.select("row").schema.add("n_bytes", "long").add("spans", SPANS)
+    return texts.mapInArrow(run, kind.add("kept", "string" if as_text else "binary"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a ``SPAN``-byte string that begins earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before it in the same
     one; strings overlap, never cross documents, and are judged on the texts
-    as they came.  Returns ``id_col``, ``n_bytes``, the removed ``spans`` in
-    bytes and the ``kept`` bytes.  A null text is empty.  Ids are expected to
-    be unique; rows that repeat an id are each cut by what was found for it.
+    as they came.  Returns the rows of ``docs`` without their text, with
+    ``n_bytes``, the removed ``spans`` in bytes and the ``kept`` bytes, in
+    place of columns of these names.  With ``as_text``, ``kept`` is text, and
+    characters that a cut went through are left out.  A null text is empty.
+    Ids are expected to be unique; rows that repeat an id are each cut by what
+    was found for it.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_column(text_col).alias("text"))
+    others = [c for c in docs.columns if c not in (text_col, "n_bytes", "spans", "kept")]
+    ids, text = F.col(id_col).cast("long").alias("id"), text_column(text_col).alias("text")
+    texts = docs.select(ids, text)
     same = Window.partitionBy("anchor")
     order = same.orderBy("context", "id", "place")
     new = F.coalesce(F.lag("context").over(order) != F.col("context"), F.lit(True))
@@ -216,4 +226,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_places = contexts.where("new").groupBy("id").agg(F.collect_list("place").alias("places"))
     merged = merged_repeats(piece_table(texts.join(open_places, "id")))
     runs = copied.unionByName(merged).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    return cut_spans(texts.join(runs, "id", "left")).withColumnRenamed("id", id_col)
+    rows = docs.select(ids, text, F.struct(*others).alias("row")).join(runs, "id", "left").select("row", "text", "runs")
+    return cut_runs(rows, as_text).select("row.*", "n_bytes", "spans", "kept")
