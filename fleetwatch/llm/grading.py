@@ -22,7 +22,7 @@ from fleetwatch.llm.tables import ship_code, small_side, stored, text_column
 FEATURES = 1 << 18
 #: About so many rated documents are learned from, in one task.
 TRAINING_DOCUMENTS = 20_000
-EPOCHS, BATCH, RATE, DECAY, RARE = 12, 256, 0.15, 2e-5, 5
+STEPS, BATCH, RATE, DECAY, RARE = 900, 256, 0.15, 2e-5, 5
 
 _LETTER = np.array([chr(b).isalpha() or b >= 0x80 for b in range(256)])
 _NOT_LETTER, _NOT_MARK = ~_LETTER, _LETTER | IS_GAP
@@ -55,7 +55,7 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, seed: int = 0) ->
     below = np.array([np.mean(grades < k) for k in range(1, top + 1)]).clip(0.01, 0.99)
     thresholds = np.maximum.accumulate(np.log(below / (1 - below)) + np.arange(top) * 1e-3)
     rng = np.random.default_rng(seed)
-    for epoch in range(EPOCHS):
+    for epoch in range(-(-STEPS * BATCH // max(len(features), BATCH))):
         order = rng.permutation(len(features))
         for lo in range(0, len(order), BATCH):
             rows = order[lo:lo + BATCH]
@@ -98,8 +98,8 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, documents: int = TRAINING_
                 names=["id", "grade", "features"])
 
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(frames).sort_values("id")
-        if len(rows):
+        if held := list(frames):
+            rows = pd.concat(held).sort_values("id")
             found = fit_grades([np.frombuffer(f, np.int32) for f in rows["features"]], rows["grade"].to_numpy())
             yield pd.DataFrame([[x.tobytes() for x in found]], columns=["weights", "thresholds"])
 

@@ -28,6 +28,7 @@ BLOCKS = ("address article aside blockquote body caption center dd details dialo
           "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot "
           "th thead tr ul").split()
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "search"}
+PROSE_TAGS = {"p", "h1", "h2", "h3", "blockquote", "pre"}
 CONTENT_TAGS = {"article", "main"}
 #: Words in a class, id or role that name something other than the article.
 BOILERPLATE_WORDS = set(
@@ -118,7 +119,7 @@ def evidence(block: Block) -> tuple[float, float]:
     content = min(words / 10, 2.0) + (0.5 if block.text[-1] in ".!?…。:;\"”»" else 0.0)
     boilerplate = 1.0 + 2.0 * (2 * block.linked > len(block.text))
     if element is not None:
-        content += INSIDE * element.content + 1.0 * (element.tag == "h1")
+        content += INSIDE * element.content + 1.0 * (element.tag in PROSE_TAGS)
         boilerplate += STRONG * element.boilerplate
     return content, boilerplate
 
