@@ -60,6 +60,7 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     bounded by ``WORDS`` and ``GRAMS`` for each language.  None if there is
     nothing to learn from.
     """
+    ship_code()
     labelled = labelled.where("lang is not null and text is not null")
     share = documents / max(1, labelled.count())
     sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
@@ -80,18 +81,34 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionByName(more)
-    terms = rows.select("size", "lang", "term", "n", "total").toPandas()
-    if terms.empty:
+    return _model(rows.select("size", "lang", "term", "n", "total").mapInArrow(_hashed, "size int, lang string, hash long, n long, total long"))
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each ``term`` by its hash."""
+    for batch in batches:
+        hashes = pa.array(_hash_texts(batch.column("term").to_pylist()).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("size"), batch.column("lang"), hashes, batch.column("n"), batch.column("total")],
+                                         names=["size", "lang", "hash", "n", "total"])
+
+
+def _model(terms: DataFrame) -> LanguageModel | None:
+    """Smoothed log frequencies of ``terms``, which hold hashes instead of texts to be small on the driver."""
+    table = terms.toArrow()
+    if not len(table):
         return None
-    languages = sorted(terms["lang"].unique())
+    names = table["lang"].combine_chunks().dictionary_encode()
+    languages = sorted(names.dictionary.to_pylist())
+    lang = np.array([languages.index(x) for x in names.dictionary.to_pylist()])[names.indices.to_numpy()]
+    size, hashes, n, total = (table[c].to_numpy() for c in ("size", "hash", "n", "total"))
     model = LanguageModel(languages, {})
-    for size, part in terms.groupby("size"):
-        counts = part.pivot(index="term", columns="lang", values="n").reindex(columns=languages).fillna(0.0)
-        totals = part.groupby("lang")["total"].first().reindex(languages).fillna(0.0)
-        scores = np.log((counts.to_numpy() + 0.5) / (totals.to_numpy(dtype=float) + 0.5 * len(counts)))
-        hashes = _hash_texts(counts.index.tolist())
-        order = np.argsort(hashes)
-        model.tables[int(size)] = hashes[order], scores[order].astype(np.float32)
+    for length in np.unique(size):
+        own = size == length
+        keys, at = np.unique(hashes[own].view(np.uint64), return_inverse=True)
+        counts, totals = np.zeros((len(keys), len(languages)), np.float32), np.zeros(len(languages))
+        counts[at, lang[own]] = n[own]
+        totals[lang[own]] = total[own]
+        model.tables[int(length)] = keys, np.log((counts + 0.5) / (totals + 0.5 * len(keys))).astype(np.float32)
     return model
 
 
