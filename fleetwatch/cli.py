@@ -50,7 +50,9 @@ def main(argv: list[str] | None = None) -> dict:
     p.add_argument("--base-date", default=DEFAULT_BASE_DATE)
     a = p.parse_args(argv)
     spark = _session(a.command)
-    ck = a.checkpoints or os.path.join(shared_dir(spark), "fleetwatch-cli", a.command)
+    # Landing keeps its progress beside what it landed, so that every output is filled and a rerun adds nothing.
+    own = os.path.join(a.out, "_progress") if a.command == "land" else os.path.join(shared_dir(spark), "fleetwatch-cli", a.command)
+    ck = a.checkpoints or own
     kafka = {"kafka.bootstrap.servers": a.kafka} if a.kafka else None
     result: dict = {"command": a.command}
     if a.command == "report":
@@ -91,13 +93,13 @@ def main(argv: list[str] | None = None) -> dict:
         from fleetwatch.sources.streams import message_stream
         from fleetwatch.sources.tables import table_path
         from fleetwatch.streaming.common import run_to_end
-        from fleetwatch.streaming.landing import land_families
+        from fleetwatch.streaming.landing import MESSAGES_PER_BATCH, land_families
 
         src = None if kafka else table_path(a.data, "metric_messages")
         topics = ("topic-net", "topic-disk") if a.defaulted else TOPICS
         groups = [(t,) for t in topics] if a.defaulted else [topics]
         queries = [
-            land_families(message_stream(spark, src, kafka, g), a.out, os.path.join(ck, "_".join(g)), g, a.defaulted,
+            land_families(message_stream(spark, src, kafka, g, MESSAGES_PER_BATCH), a.out, os.path.join(ck, "_".join(g)), g, a.defaulted,
                           a.base_date, available_now=not a.continuous)
             for g in groups
         ]

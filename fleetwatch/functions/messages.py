@@ -4,8 +4,7 @@ A message value is UTF-8 JSON text.  One ``from_json`` parses it into
 variant-typed fields, which keeps three things apart that plain string or
 double parsing merges: an absent key (SQL null), an explicit JSON null (a
 variant holding null), and the JSON type of the value (number, bare NaN,
-quoted text).  Text that is not a single JSON object lands in the corrupt
-record column.
+quoted text).  Text that is not exactly one JSON object gives null.
 """
 
 from __future__ import annotations
@@ -17,20 +16,24 @@ from pyspark.sql import functions as F
 from fleetwatch.config import FAMILY_METRICS, METRICS, TOPICS
 from fleetwatch.functions.numbers import DECIMAL_TEXT
 
-CORRUPT = "_corrupt_record"
-PAYLOAD_SCHEMA = ", ".join(f"{k} variant" for k in ("ts", "server_id") + METRICS) + f", {CORRUPT} string"
+PAYLOAD_SCHEMA = "array<struct<" + ", ".join(f"{k}: variant" for k in ("ts", "server_id") + METRICS) + ">>"
 NUMERIC_KINDS = ("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_payload(value: Column | str) -> Column:
-    """Struct of variant fields ``ts, server_id, <metrics>`` plus ``_corrupt_record``."""
+    """Struct of variant fields ``ts, server_id, <metrics>``; null unless the text is one JSON object.
+
+    The text is read as the only element of a list, which fails for text
+    after the object and shows a second object.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    listed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def is_object(payload: Column) -> Column:
     """True when the parsed text was one JSON object."""
-    return payload.isNotNull() & payload[CORRUPT].isNull()
+    return payload.isNotNull()
 
 
 def has_key(payload: Column, key: str) -> Column:

@@ -72,7 +72,7 @@ def _json_number(c: Column) -> Column:
 
 def _json_text(c: Column) -> Column:
     """A string as a JSON string token (escaped), or ``null``."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(c)), r"(?s)^\[(.*)\]$", 1)
 
 
 def family_message(topic: str) -> Column:

@@ -68,9 +68,15 @@ def nearest_rank_percentiles(df: DataFrame, groups: Sequence[str], value: str,
     (computed in exact integer arithmetic).  Rows with a null value are
     ignored.  One row per group with at least one value.
     """
+    from fleetwatch.operators.sequence import running_totals
+    from fleetwatch.session import shared_dir
+
     groups = list(groups)
     vals = df.select(*groups, value).where(F.col(value).isNotNull())
-    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
+    # Equal values are counted first, so a value that fills a group is one row.
+    shared_dir(df.sparkSession)
+    counted = vals.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    sizes = counted.groupBy(*groups).agg(F.sum("_n").alias("_size"))
     wanted = sizes.select(
         *groups,
         F.explode(
@@ -85,7 +91,7 @@ def nearest_rank_percentiles(df: DataFrame, groups: Sequence[str], value: str,
             )
         ).alias("_t"),
     ).select(*groups, "_t._name", "_t._rank")
-    ranked = ranked_within(vals, groups, value, "_rank")
-    hits = ranked.join(wanted, [*groups, "_rank"], "inner")
+    totals = running_totals(counted, groups, value, ["_n"])
+    hits = totals.join(wanted, groups).where((F.col("_rank") <= F.col("_cum__n")) & (F.col("_rank") > F.col("_cum__n") - F.col("_n")))
     pivoted = hits.groupBy(*groups).pivot("_name", list(targets)).agg(F.first(value))
     return pivoted

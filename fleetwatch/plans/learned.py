@@ -109,6 +109,8 @@ def kmeans_server_profiles(spark: SparkSession, data_dir: str, k: int = 5, seed:
         if new == centroids:
             break
         centroids = new
+    else:
+        raise RuntimeError(f"the profiles did not settle in {max_rounds} rounds")
     idx, dist = _nearest(centroids)
     return points.select("server_id", idx.cast("int").alias("cluster"), dist.alias("distance"))
 
@@ -207,8 +209,8 @@ def window_features(spark: SparkSession, data_dir: str, base_date: str = DEFAULT
     from fleetwatch.plans.incidents import _overlaps, current_incidents
     from fleetwatch.plans.reports import landed_report
 
-    cm = landed_report(spark, data_dir, "cpu_mem", base_date, with_times=True)
-    nd = landed_report(spark, data_dir, "net_disk", base_date, with_times=True)
+    cm = landed_report(spark, data_dir, "cpu_mem", base_date, with_times=True, every_window=True)
+    nd = landed_report(spark, data_dir, "net_disk", base_date, with_times=True, every_window=True)
     rows = cm.select("server_id", "window_start", "start_time", "end_time", "avg_cpu", "avg_mem").join(
         nd.select("server_id", "start_time", "max_net_in", "max_disk_io"), ["server_id", "start_time"], "full_outer"
     )

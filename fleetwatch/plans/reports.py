@@ -11,6 +11,8 @@ Both pair the two families on exact (server_id, event time); see
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.config import CPU_MEM_REPORT, DEFAULT_BASE_DATE, NET_DISK_REPORT, REPORTS
@@ -23,13 +25,17 @@ REPORT_TABLES = {"cpu_mem": ("cpu_landed", "mem_landed"), "net_disk": ("net_land
 
 
 def landed_report(spark: SparkSession, data_dir: str, report: str, base_date: str = DEFAULT_BASE_DATE,
-                  with_times: bool = False) -> DataFrame:
-    """Report ``'cpu_mem'`` or ``'net_disk'`` built from the landed tables."""
+                  with_times: bool = False, every_window: bool = False) -> DataFrame:
+    """Report ``'cpu_mem'`` or ``'net_disk'`` built from the landed tables.
+
+    With ``every_window`` no server's first or late windows are left out.
+    """
     use_utc(spark)
     left_name, right_name = REPORT_TABLES[report]
     left = read_table(spark, data_dir, left_name)
     right = read_table(spark, data_dir, right_name)
-    return alert_report(left, right, REPORTS[report], base_date, with_times=with_times)
+    spec = replace(REPORTS[report], skip=0, keep=None) if every_window else REPORTS[report]
+    return alert_report(left, right, spec, base_date, with_times=with_times)
 
 
 def cpu_mem_alert_report(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:

@@ -168,18 +168,18 @@ def rolling_baseline_anomalies(spark: SparkSession, data_dir: str, base_date: st
     differences are exact.
     """
     cpu = _cpu_values(spark, data_dir, base_date).withColumn("t_us", F.unix_micros("event_time"))
-    dec = "decimal(38,8)"
+    dec = "decimal(18,9)"
     data = cpu.select(
         "server_id", (F.col("t_us") * 2 + 1).alias("_o"),
         F.lit(1).cast(dec).alias("n"), F.col("cpu_pct").cast(dec).alias("s"),
-        (F.col("cpu_pct") * F.col("cpu_pct")).cast(dec).alias("q"),
+        (F.col("cpu_pct").cast(dec) * F.col("cpu_pct").cast(dec)).alias("q"),
     )
     probes = cpu.select("server_id", "t_us").distinct()
     points = probes.select("server_id", (F.col("t_us") * 2).alias("_o")).unionByName(
         probes.select("server_id", ((F.col("t_us") - F.lit(span_s * US)) * 2).alias("_o"))
     ).distinct()
     zero = F.lit(0).cast(dec)
-    events = data.unionByName(points.select("server_id", "_o", zero.alias("n"), zero.alias("s"), zero.alias("q")))
+    events = data.unionByName(points.select("server_id", "_o", zero.alias("n"), zero.alias("s"), (zero * zero).alias("q")))
     totals = running_totals(events, ["server_id"], "_o", ["n", "s", "q"]).where(F.col("_o") % 2 == 0).select(
         "server_id", "_o", "_cum_n", "_cum_s", "_cum_q"
     ).dropDuplicates(["server_id", "_o"])
@@ -194,15 +194,14 @@ def rolling_baseline_anomalies(spark: SparkSession, data_dir: str, base_date: st
         .join(then, ["server_id", "_then"])
     )
     n = (F.col("n1") - F.col("n0")).cast("long")
-    total = (F.col("s1") - F.col("s0")).cast("double")
-    squares = (F.col("q1") - F.col("q0")).cast("double")
-    mean = total / n
-    var = F.greatest(squares / n - mean * mean, F.lit(0.0))
+    total = (F.col("s1") - F.col("s0")).cast(dec)
+    # Subtracted as decimals: an unchanging baseline has a spread of exactly 0, and equal samples lie exactly on it.
+    spread = n.cast("decimal(9,0)") * (F.col("q1") - F.col("q0")).cast("decimal(28,18)") - total * total
+    above = (n.cast("decimal(9,0)") * F.col("cpu_pct").cast(dec) - total).cast("double")
     return (
-        rows.select("server_id", "event_time", "cpu_pct", n.alias("baseline_n"), mean.alias("baseline_mean"),
-                    F.sqrt(var).alias("baseline_std"))
-        .where((F.col("baseline_n") >= min_rows)
-               & (F.col("cpu_pct") > F.col("baseline_mean") + F.lit(limit) * F.col("baseline_std")))
+        rows.select("server_id", "event_time", "cpu_pct", n.alias("baseline_n"), (total.cast("double") / n).alias("baseline_mean"),
+                    (F.sqrt(F.greatest(spread.cast("double"), F.lit(0.0))) / n).alias("baseline_std"), (above / n).alias("above"))
+        .where((F.col("baseline_n") >= min_rows) & (F.col("above") > F.lit(limit) * F.col("baseline_std")))
         .select("server_id", "event_time", "cpu_pct", "baseline_mean", "baseline_std", "baseline_n")
     )
 

@@ -22,7 +22,7 @@ from fleetwatch.sources.tables import read_table, table_path
 from fleetwatch.streaming import continuous as C
 from fleetwatch.streaming.common import read_batches, run_to_end
 from fleetwatch.streaming.landing import LANDED_COLUMNS, land_defaulted, land_required, read_landed
-from fleetwatch.streaming.refresh import refresh_report
+from fleetwatch.streaming.refresh import read_stored_report, refresh_report
 
 CPU_MEM_TOPICS = ("topic-cpu", "topic-mem")
 NET_DISK_TOPICS = ("topic-net", "topic-disk")
@@ -133,7 +133,7 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str, base_date: st
     cpu = read_table(spark, data_dir, "cpu_landed")
     mem = read_table(spark, data_dir, "mem_landed")
     refresh_report(spark, cpu, mem, report_dir, CPU_MEM_REPORT, base_date)
-    return spark.read.parquet(report_dir).select(
+    return read_stored_report(spark, report_dir).select(
         "server_id", "window_start", "window_end", "avg_cpu", "avg_mem", F.coalesce("alert", F.lit("")).alias("alert")
     )
 

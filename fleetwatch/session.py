@@ -31,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not path and sc.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not path:
         path = tempfile.mkdtemp(prefix="fleetwatch-")
         spark.conf.set(CHECKPOINT_CONF, path)

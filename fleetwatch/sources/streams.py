@@ -25,28 +25,29 @@ def _file_glob(path: str) -> str:
 
 
 def message_stream(spark: SparkSession, path: str | None = None, kafka: dict | None = None,
-                   topics: tuple[str, ...] = TOPICS, max_messages: int = 1000, max_files: int = 1,
+                   topics: tuple[str, ...] = TOPICS, max_messages: int | None = None, max_files: int | None = None,
                    starting: str = "earliest") -> DataFrame:
     """Streaming DataFrame of messages with the message-table columns.
 
     ``kafka`` holds connector options (at least ``kafka.bootstrap.servers``);
     without stored progress the topics are read from ``starting``
     (``"earliest"`` to replay everything retained, ``"latest"`` for new
-    messages only) and a micro-batch reads at most ``max_messages``.  Otherwise ``path`` names Parquet message
-    files read ``max_files`` per micro-batch.
+    messages only).  Otherwise ``path`` names Parquet message files.  A
+    micro-batch holds everything new, or at most ``max_messages`` broker
+    messages or ``max_files`` files where these are given.
     """
     if kafka is not None:
         raw = (
             spark.readStream.format("kafka")
             .option("subscribe", ",".join(topics))
             .option("startingOffsets", starting)
-            .option("maxOffsetsPerTrigger", str(max_messages))
-            .options(**kafka)
+            .options(**({} if max_messages is None else {"maxOffsetsPerTrigger": str(max_messages)}), **kafka)
             .load()
         )
         return raw.select(
             "topic", "partition", "offset", F.col("timestamp").alias("msg_time"),
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
         )
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(_file_glob(path))
+    bound = {} if max_files is None else {"maxFilesPerTrigger": str(max_files)}
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).options(**bound).parquet(_file_glob(path))
     return stream.where(F.col("topic").isin(*topics)) if topics != TOPICS else stream

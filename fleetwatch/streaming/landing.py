@@ -31,6 +31,8 @@ LANDED_SCHEMA = (
     "topic string, partition int, offset bigint, ts string, server_id string, "
     + ", ".join(f"{m} double" for m in METRICS)
 )
+#: Landing takes broker messages in batches of at most so many.
+MESSAGES_PER_BATCH = 1000
 DEAD_LETTER_SCHEMA = "topic string, partition int, offset bigint, value string, reason string"
 
 
@@ -59,7 +61,10 @@ def land_batch(batch: DataFrame, out_dir: str, batch_id: int, topics: tuple[str,
         # replayed batch rewrites exactly its own rows.
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("family", BATCH_COLUMN).parquet(os.path.join(out_dir, "families")))
-        dead = decoded.where(F.col("topic").isin(*topics) & F.col("reason").isNotNull()).select(
+        # A stream of all topics also answers for messages whose topic is unknown.
+        mine = F.coalesce(F.col("topic").isin(*topics), F.lit(False)) | (
+            (F.col("status") == "unknown_topic") if set(topics) == set(TOPICS) else F.lit(False))
+        dead = decoded.where(mine & F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "value", "reason"
         )
         write_batch(dead, os.path.join(out_dir, dead_letter_folder(topics)), batch_id)
@@ -121,7 +126,7 @@ def land_required(spark: SparkSession, messages_path: str, out_dir: str, checkpo
     """Land ``topics`` with every field required, in one stream, until caught up."""
     from fleetwatch.sources.streams import message_stream
 
-    stream = message_stream(spark, messages_path, kafka, topics)
+    stream = message_stream(spark, messages_path, kafka, topics, MESSAGES_PER_BATCH)
     run_to_end(land_families(stream, out_dir, os.path.join(checkpoint_root, "all"), topics, False, base_date))
 
 
@@ -133,7 +138,7 @@ def land_defaulted(spark: SparkSession, messages_path: str, out_dir: str, checkp
 
     queries = []
     for topic in topics:
-        stream = message_stream(spark, messages_path, kafka, (topic,))
+        stream = message_stream(spark, messages_path, kafka, (topic,), MESSAGES_PER_BATCH)
         queries.append(land_families(stream, out_dir, os.path.join(checkpoint_root, FAMILY_NAMES[topic]),
                                      (topic,), True, base_date))
     for q in queries:

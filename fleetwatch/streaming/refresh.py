@@ -25,9 +25,12 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64(F.col("server_id")), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
-def read_stored_report(spark: SparkSession, report_dir: str, columns: list[str]) -> DataFrame | None:
+def read_stored_report(spark: SparkSession, report_dir: str, spec: ReportSpec = CPU_MEM_REPORT) -> DataFrame | None:
+    """The stored report, which may have no rows; None if none was stored yet."""
+    schema = (f"server_id string, window_start string, window_end string, {spec.rule.first} double, "
+              f"{spec.rule.second} double, alert string")
     try:
-        return spark.read.parquet(report_dir).select(*columns)
+        return spark.read.schema(schema).parquet(report_dir)
     except AnalysisException:
         return None
 
@@ -40,7 +43,7 @@ def refresh_report(spark: SparkSession, left: DataFrame, right: DataFrame, repor
     fresh = alert_report(left, right, spec, base_date).select(*columns).withColumn("bucket", _bucket())
     shared_dir(spark)
     fresh = fresh.checkpoint(eager=True)
-    stored = read_stored_report(spark, report_dir, columns)
+    stored = read_stored_report(spark, report_dir, spec)
     if stored is None:
         fresh.write.mode("overwrite").partitionBy("bucket").parquet(report_dir)
         n = fresh.count()
