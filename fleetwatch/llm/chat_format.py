@@ -26,9 +26,9 @@ FOREIGN = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_star
 CONTROL = (TURN, BODY, END, *PLACEHOLDERS.values(), *FOREIGN)
 
 # A control string is escaped by a backslash after its first character; one more is added where there are some already.
-_RAW = re.compile("|".join(rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for c in CONTROL))
-_ESCAPED = re.compile("|".join(rf"({re.escape(c[0])})\\(?=\\*{re.escape(c[1:])})" for c in CONTROL))
-_TURNS = re.compile(f"{re.escape(TURN)}(.*?){re.escape(BODY)}(.*?){re.escape(END)}", re.S)
+_FOLLOWS = {first: "|".join(re.escape(c[1:]) for c in CONTROL if c[0] == first) for first in sorted({c[0] for c in CONTROL})}
+_RAW = re.compile("|".join(rf"{re.escape(first)}(?=\\*(?:{rest}))" for first, rest in _FOLLOWS.items()))
+_ESCAPED = re.compile("|".join(rf"(?<={re.escape(first)})\\(?=\\*(?:{rest}))" for first, rest in _FOLLOWS.items()))
 
 PART = "struct<type:string,text:string,ref:string,units:int>"
 FORMATTED = ("formatted string, loss array<struct<start:int,end:int>>, "
@@ -42,7 +42,7 @@ def escape(text: str) -> str:
 
 def unescape(text: str) -> str:
     """The text that ``escape`` was given."""
-    return _ESCAPED.sub(lambda m: next(filter(None, m.groups())), text)
+    return _ESCAPED.sub("", text) if "\\" in text else text
 
 
 def text_part(text: Column) -> Column:
@@ -115,5 +115,6 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 def read_back(formatted: str, loss: list) -> tuple[list[tuple[str, str]], list[str]]:
     """The (role, text) turns of a formatted conversation, and the texts under its loss mask."""
-    turns = [(unescape(role), unescape(body)) for role, body in _TURNS.findall(formatted)]
+    parts = [turn.removeprefix(TURN).partition(BODY) for turn in formatted.split(END)[:-1]]
+    turns = [(unescape(role), unescape(body)) for role, _, body in parts]
     return turns, [unescape(formatted[span["start"]:span["end"]]) for span in loss]

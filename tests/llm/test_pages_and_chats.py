@@ -67,8 +67,7 @@ def test_url_rules_equal_brute_force(spark):
 def test_escaping_reads_back():
     rng = random.Random(7)
     bits = [*CONTROL, "\\", "<", "|", "[", "s>", "/", " a"]
-    for _ in range(3000):
-        text = "".join(rng.choices(bits, k=rng.randrange(8)))
+    for text in ["[\\s>", "<\\INST]", "<\\\\s>", *("".join(rng.choices(bits, k=rng.randrange(8))) for _ in range(20_000))]:
         assert unescape(escape(text)) == text
         assert not any(c in escape(text) for c in CONTROL)
 
