@@ -6,8 +6,13 @@
     python -m fleetwatch.cli land --data DIR --out DIR [--defaulted] [--kafka HOST:PORT] [--continuous]
     python -m fleetwatch.cli dedup-landed --data DIR --out DIR
     python -m fleetwatch.cli refresh --data DIR --out DIR
+    python -m fleetwatch.cli archive --data DIR --out DIR
+    python -m fleetwatch.cli backfill --data DIR
+    python -m fleetwatch.cli merge-incidents --data DIR --out DIR
 
-``--data`` is the folder holding the tables (``<name>.parquet``).  Progress
+``--data`` is the folder holding the tables (``<name>.parquet``, or
+``<name>.csv`` for ``report --csv``); ``wide-report`` and ``publish`` also take
+the path of a CSV export that ends in ``.csv``.  Progress
 and state go under ``--checkpoints`` (default: the session's
 ``spark.checkpoint.dir``).  Each command prints a JSON summary with the rows
 it wrote.
@@ -37,7 +42,8 @@ def _session(name: str) -> SparkSession:
 
 def main(argv: list[str] | None = None) -> dict:
     p = argparse.ArgumentParser(prog="fleetwatch")
-    p.add_argument("command", choices=["report", "wide-report", "stream-report", "publish", "land", "dedup-landed", "refresh"])
+    p.add_argument("command", choices=["report", "wide-report", "stream-report", "publish", "land", "dedup-landed", "refresh", "archive",
+                                       "backfill", "merge-incidents"])
     p.add_argument("report", nargs="?", choices=["cpu_mem", "net_disk"])
     p.add_argument("--data", required=True)
     p.add_argument("--out")
@@ -47,6 +53,7 @@ def main(argv: list[str] | None = None) -> dict:
     p.add_argument("--defaulted", action="store_true")
     p.add_argument("--continuous", action="store_true")
     p.add_argument("--single-file", action="store_true")
+    p.add_argument("--csv", action="store_true")
     p.add_argument("--base-date", default=DEFAULT_BASE_DATE)
     a = p.parse_args(argv)
     spark = _session(a.command)
@@ -58,7 +65,7 @@ def main(argv: list[str] | None = None) -> dict:
     if a.command == "report":
         from fleetwatch.plans.reports import run_report_to_csv
 
-        result["rows"] = run_report_to_csv(spark, a.data, a.report, a.out, a.base_date, a.single_file)
+        result["rows"] = run_report_to_csv(spark, a.data, a.report, a.out, a.base_date, a.single_file, a.csv)
     elif a.command == "wide-report":
         from fleetwatch.plans import wide
         from fleetwatch.sources.sinks import write_report_csv, write_table
@@ -116,6 +123,21 @@ def main(argv: list[str] | None = None) -> dict:
 
         result.update(refresh_report(spark, read_table(spark, a.data, "cpu_landed"),
                                      read_table(spark, a.data, "mem_landed"), a.out, base_date=a.base_date))
+    elif a.command == "archive":
+        from fleetwatch.plans.landed_upkeep import archive_landed
+
+        archive_landed(spark, a.data, a.out, a.base_date)
+    elif a.command == "backfill":
+        from fleetwatch.plans.landed_upkeep import append_missed_samples
+
+        result["appended"] = append_missed_samples(spark, a.data, a.base_date)
+    elif a.command == "merge-incidents":
+        from fleetwatch.plans.incidents import update_incident_history, update_incidents
+        from fleetwatch.sources.tables import read_table
+
+        export = read_table(spark, a.data, "incidents")
+        update_incidents(export, os.path.join(a.out, "current"))
+        update_incident_history(export, os.path.join(a.out, "history"))
     print(json.dumps(result))
     return result
 

@@ -9,6 +9,7 @@ quoted text).  Text that is not exactly one JSON object gives null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,18 +17,19 @@ from pyspark.sql import functions as F
 from fleetwatch.config import FAMILY_METRICS, METRICS, TOPICS
 from fleetwatch.functions.numbers import DECIMAL_TEXT
 
-PAYLOAD_SCHEMA = "array<struct<" + ", ".join(f"{k}: variant" for k in ("ts", "server_id") + METRICS) + ">>"
+PAYLOAD_KEYS = ("ts", "server_id", *METRICS)
 NUMERIC_KINDS = ("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_payload(value: Column | str) -> Column:
-    """Struct of variant fields ``ts, server_id, <metrics>``; null unless the text is one JSON object.
+def parse_payload(value: Column | str, keys: Sequence[str] = PAYLOAD_KEYS) -> Column:
+    """Struct of variant fields named by ``keys``; null unless the text is one JSON object.
 
     The text is read as the only element of a list, which fails for text
     after the object and shows a second object.
     """
     v = F.col(value) if isinstance(value, str) else value
-    listed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+    schema = "array<struct<" + ", ".join(f"{k}: variant" for k in keys) + ">>"
+    listed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), schema, {"allowSingleQuotes": "false"})
     return F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
@@ -41,9 +43,9 @@ def has_key(payload: Column, key: str) -> Column:
     return payload[key].isNotNull()
 
 
-def json_string(payload: Column, key: str) -> Column:
-    """The key's value when it is a JSON string, else null."""
-    v = payload[key]
+def json_string(payload: Column, key: str, path: str = "$") -> Column:
+    """The key's value, or what ``path`` leads to inside it, when it is a JSON string, else null."""
+    v = payload[key] if path == "$" else F.variant_get(payload[key], path, "variant")
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 

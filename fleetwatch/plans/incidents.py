@@ -13,17 +13,21 @@ broadcasts the ticket side only when its measured size is small.
 
 from __future__ import annotations
 
+import os
 import unicodedata
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.config import DEFAULT_BASE_DATE, METRIC_KINDS, REPORT_KINDS
+from fleetwatch.config import DEFAULT_BASE_DATE, METRIC_KINDS, METRICS, REPORT_KINDS
+from fleetwatch.functions.timeparse import event_time
+from fleetwatch.operators.keyed_table import merge_rows, read_keyed
 from fleetwatch.operators.latest import latest_by
 from fleetwatch.plans.reports import both_reports, landed_report
-from fleetwatch.session import ship_code, use_utc
-from fleetwatch.sources.tables import read_table
+from fleetwatch.session import ship_code, use_utc, work_dir
+from fleetwatch.sources.tables import LANDED_METRICS, read_table
 
 INCIDENT_COLUMNS = ["incident_id", "server_id", "opened_at", "closed_at", "updated_at", "kind", "severity", "note"]
 
@@ -44,6 +48,64 @@ def merge_incident_exports(current: DataFrame, new_export: DataFrame) -> DataFra
     return current_incidents(current.select(*INCIDENT_COLUMNS).unionByName(new_export.select(*INCIDENT_COLUMNS)))
 
 
+def update_incidents(export: DataFrame, table_dir: str) -> None:
+    """Merge a new ticket export into the stored table of current incidents."""
+    merge_rows(export.select(*INCIDENT_COLUMNS), table_dir, ["incident_id"], current_incidents)
+
+
+HISTORY_SCHEMA = ("incident_id long, valid_from timestamp, valid_to timestamp, is_current boolean, server_id string, "
+                  "opened_at timestamp, closed_at timestamp, kind string, severity int, note string")
+
+
+def _dated_states(states: DataFrame) -> DataFrame:
+    """One row per state of an incident, valid until the next one begins."""
+    following = F.lead("valid_from").over(Window.partitionBy("incident_id").orderBy("valid_from"))
+    return states.dropDuplicates(["incident_id", "valid_from"]).select(
+        "incident_id", "valid_from", following.alias("valid_to"), following.isNull().alias("is_current"),
+        "server_id", "opened_at", "closed_at", "kind", "severity", "note")
+
+
+def update_incident_history(export: DataFrame, history_dir: str) -> None:
+    """Merge a new ticket export into the stored history; late states take their place in time."""
+    merge_rows(export.withColumnRenamed("updated_at", "valid_from"), history_dir, ["incident_id"], _dated_states)
+
+
+def incident_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each incident went through, with the time it was valid and the current one marked."""
+    use_utc(spark)
+    history = os.path.join(work_dir(spark, "incident_state_history"), "table")
+    update_incident_history(read_table(spark, data_dir, "incidents"), history)
+    return read_keyed(spark, history, HISTORY_SCHEMA)
+
+
+def incident_postmortem(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE,
+                        lead_s: int = 600) -> DataFrame:
+    """Samples, mean and peak of every metric of an incident's server in the ``lead_s`` seconds before it, and during it.
+
+    One row per incident and metric, also without samples.  Samples meet the
+    incidents of their server in an equi-join with a time range.
+    """
+    use_utc(spark)
+    tickets = current_incidents(read_table(spark, data_dir, "incidents"))
+    opened, closed, time = F.col("opened_at"), F.col("closed_at"), F.col("time")
+    before = (time >= opened - F.make_dt_interval(secs=F.lit(lead_s))) & (time < opened)
+    during = (time >= opened) & (closed.isNull() | (time < closed))
+    parts = []
+    for table, metrics in LANDED_METRICS.items():
+        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+        parts.append(read_table(spark, data_dir, table).select("server_id", event_time("ts", base_date).alias("time"), F.inline(values)))
+    samples = reduce(DataFrame.unionByName, parts).where("value is not null")
+    phases = [f(F.when(phase, F.col("value"))).alias(f"{name}_{label}") for label, phase in (("before", before), ("during", during))
+              for name, f in (("samples", F.count), ("mean", F.avg), ("max", F.max))]
+    measured = (samples.join(tickets.select("incident_id", "server_id", "opened_at", "closed_at"), "server_id")
+                .where(before | during).groupBy("incident_id", "metric").agg(*phases))
+    every = tickets.select("*", F.explode(F.array(*[F.lit(m) for m in METRICS])).alias("metric"))
+    return every.join(measured, ["incident_id", "metric"], "left").select(
+        "incident_id", "metric", "server_id", "kind", "opened_at", "closed_at",
+        F.coalesce("samples_before", F.lit(0)).alias("samples_before"), "mean_before", "max_before",
+        F.coalesce("samples_during", F.lit(0)).alias("samples_during"), "mean_during", "max_during")
+
+
 def _report_of_kind() -> Column:
     expr = None
     for report, kinds in REPORT_KINDS.items():

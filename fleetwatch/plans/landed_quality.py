@@ -18,14 +18,8 @@ from fleetwatch.functions.ids import canonical_server_id
 from fleetwatch.functions.timeparse import event_time
 from fleetwatch.session import use_utc
 from fleetwatch.sources.sinks import write_table
-from fleetwatch.sources.tables import LANDED_TABLES, read_table
-
-LANDED_METRICS = {
-    "cpu_landed": ("cpu_pct",),
-    "mem_landed": ("mem_pct",),
-    "net_landed": ("net_in", "net_out"),
-    "disk_landed": ("disk_io",),
-}
+from fleetwatch.sources.tables import LANDED_METRICS, LANDED_TABLES, read_table
+
 ALL_LANDED_COLUMNS = [("cpu_pct", "float"), ("mem_pct", "float"), ("net_in", "double"), ("net_out", "double"),
                       ("disk_io", "double")]
 

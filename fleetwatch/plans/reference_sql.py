@@ -487,6 +487,31 @@ FROM metric_messages GROUP BY topic, partition
 """
 
 
+QUERIES["incident_state_history"] = """
+SELECT incident_id, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current,
+       server_id, opened_at, closed_at, kind, severity, note
+FROM (SELECT DISTINCT * FROM incidents) WINDOW w AS (PARTITION BY incident_id ORDER BY updated_at)
+"""
+
+_EVERY_SAMPLE = " UNION ALL ".join(
+    f"SELECT server_id, {event_time_sql('ts')} AS t, '{m}' AS metric, {m}::DOUBLE AS v FROM {t}" for t, ms in _LANDED.items() for m in ms)
+QUERIES["incident_postmortem"] = f"""
+WITH s AS ({_EVERY_SAMPLE}), i AS (
+  SELECT incident_id, server_id, kind, opened_at, closed_at, opened_at::TIMESTAMP AS o,
+         coalesce(closed_at::TIMESTAMP, TIMESTAMP '9999-12-31') AS c FROM {_current_incidents()}),
+m AS (SELECT unnest({_METRICS}) AS metric)
+SELECT i.incident_id, m.metric, any_value(i.server_id), any_value(i.kind), any_value(i.opened_at), any_value(i.closed_at),
+       count(v) FILTER (t < o), avg(v) FILTER (t < o), max(v) FILTER (t < o),
+       count(v) FILTER (t >= o AND t < c), avg(v) FILTER (t >= o AND t < c), max(v) FILTER (t >= o AND t < c)
+FROM i CROSS JOIN m LEFT JOIN s ON s.server_id = i.server_id AND s.metric = m.metric AND t >= o - INTERVAL 600 SECOND
+GROUP BY i.incident_id, m.metric
+"""
+
+QUERIES["archive_landed_by_hour"] = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, date_trunc('hour', t) AS hour, count(*) AS rows, count(DISTINCT server_id) AS servers, "
+    f"min(t) AS first_time, max(t) AS last_time FROM (SELECT server_id, {event_time_sql('ts')} AS t FROM {t}) GROUP BY 2" for t in _LANDED)
+
+
 def load_sql(name: str) -> str:
     """Text of ``sql/<name>.sql``."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:

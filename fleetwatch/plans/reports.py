@@ -11,29 +11,31 @@ Both pair the two families on exact (server_id, event time); see
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwatch.config import CPU_MEM_REPORT, DEFAULT_BASE_DATE, NET_DISK_REPORT, REPORTS
 from fleetwatch.operators.alerts import alert_report
-from fleetwatch.session import use_utc
-from fleetwatch.sources.sinks import write_report_csv
-from fleetwatch.sources.tables import read_table
+from fleetwatch.session import use_utc, work_dir
+from fleetwatch.sources.sinks import write_landed_csv, write_report_csv
+from fleetwatch.sources.tables import LANDED_TABLES, read_landed_csv, read_report_csv, read_table
 
 REPORT_TABLES = {"cpu_mem": ("cpu_landed", "mem_landed"), "net_disk": ("net_landed", "disk_landed")}
 
 
 def landed_report(spark: SparkSession, data_dir: str, report: str, base_date: str = DEFAULT_BASE_DATE,
-                  with_times: bool = False, every_window: bool = False) -> DataFrame:
+                  with_times: bool = False, every_window: bool = False, from_csv: bool = False) -> DataFrame:
     """Report ``'cpu_mem'`` or ``'net_disk'`` built from the landed tables.
 
     With ``every_window`` no server's first or late windows are left out.
+    With ``from_csv`` the tables are CSV files in ``<name>.csv``.
     """
     use_utc(spark)
-    left_name, right_name = REPORT_TABLES[report]
-    left = read_table(spark, data_dir, left_name)
-    right = read_table(spark, data_dir, right_name)
+    left, right = [read_landed_csv(spark, os.path.join(data_dir, f"{name}.csv"), name) if from_csv
+                   else read_table(spark, data_dir, name) for name in REPORT_TABLES[report]]
     spec = replace(REPORTS[report], skip=0, keep=None) if every_window else REPORTS[report]
     return alert_report(left, right, spec, base_date, with_times=with_times)
 
@@ -61,8 +63,6 @@ def both_reports(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BA
     The aggregates are renamed ``first`` and ``second``; jobs that only look
     at alerts and windows use this to treat the reports alike.
     """
-    from pyspark.sql import functions as F
-
     parts = []
     for name in ("cpu_mem", "net_disk"):
         rep = landed_report(spark, data_dir, name, base_date, with_times)
@@ -79,20 +79,33 @@ def both_reports(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BA
 
 
 def run_report_to_csv(spark: SparkSession, data_dir: str, report: str, out_path: str,
-                      base_date: str = DEFAULT_BASE_DATE, single_file: bool = False) -> int:
+                      base_date: str = DEFAULT_BASE_DATE, single_file: bool = False, from_csv: bool = False) -> int:
     """Build a report, write it as CSV (header, overwrite) and return its row count."""
-    rep = landed_report(spark, data_dir, report, base_date)
+    rep = landed_report(spark, data_dir, report, base_date, from_csv=from_csv)
     return write_report_csv(rep, out_path, single_file=single_file)
 
 
+def report_csv_roundtrip(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """Both reports built from CSV copies of the landed tables, written as CSV and read back."""
+    use_utc(spark)
+    root = work_dir(spark, "report_csv_roundtrip")
+    for name in LANDED_TABLES:
+        write_landed_csv(read_table(spark, data_dir, name), os.path.join(root, f"{name}.csv"))
+    parts = []
+    for name, spec in REPORTS.items():
+        out = os.path.join(root, name)
+        run_report_to_csv(spark, root, name, out, base_date, from_csv=True)
+        parts.append(read_report_csv(spark, out, spec.rule).withColumn("report", F.lit(name)))
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select(
+        "report", "server_id", "window_start", "window_end", "avg_cpu", "avg_mem", "max_net_in", "max_disk_io", "alert")
+
+
 def report_grid_offsets(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Per report: the earliest paired sample time and the grid offset (its whole second mod 10).
 
     Shows where each report's window grid is anchored; a shift here moves
     every window of the report.
     """
-    from pyspark.sql import functions as F
-
     from fleetwatch.operators.windows import keyed_metric, paired_keys
 
     use_utc(spark)

@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.config import CPU_MEM_REPORT, DEFAULT_BASE_DATE, NET_DISK_REPORT, TOPICS
 from fleetwatch.operators.alerts import alert_report
-from fleetwatch.session import run_dir, use_utc
+from fleetwatch.operators.keyed_table import read_keyed
+from fleetwatch.session import use_utc, work_dir
 from fleetwatch.sources.streams import message_stream
 from fleetwatch.sources.tables import read_table, table_path
 from fleetwatch.streaming import continuous as C
 from fleetwatch.streaming.common import read_batches, run_to_end
-from fleetwatch.streaming.landing import LANDED_COLUMNS, land_defaulted, land_required, read_landed
+from fleetwatch.streaming.landing import LANDED_COLUMNS, land_defaulted, land_required, read_dead_letters, read_landed
 from fleetwatch.streaming.refresh import read_stored_report, refresh_report
 
 CPU_MEM_TOPICS = ("topic-cpu", "topic-mem")
@@ -30,7 +31,7 @@ NET_DISK_TOPICS = ("topic-net", "topic-disk")
 
 def _prepare(spark: SparkSession, job: str) -> str:
     use_utc(spark)
-    return run_dir(spark, job)
+    return work_dir(spark, job)
 
 
 def land_all_families(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
@@ -90,6 +91,26 @@ def streaming_net_disk_alerts(spark: SparkSession, data_dir: str, base_date: str
     return _alerts(spark, data_dir, "streaming_net_disk_alerts", NET_DISK_REPORT, NET_DISK_TOPICS, base_date)
 
 
+def alert_changes(windows: DataFrame) -> DataFrame:
+    """Windows whose ``alert`` differs from the one before of the same report and server, with ``previous_alert``.
+
+    A server counts as normal (an empty alert) before its first window.  A
+    server has one window every ten seconds at most, whatever it sends.
+    """
+    before = F.lag("alert", 1, "").over(Window.partitionBy("report", "server_id").orderBy("window_start"))
+    return windows.withColumn("previous_alert", before).where("alert <> previous_alert")
+
+
+def streaming_alert_notifications(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """One row each time a server's alert begins, changes or ends in the continuous alert windows of either report."""
+    cpu_mem = _alerts(spark, data_dir, "alert_notifications", CPU_MEM_REPORT, CPU_MEM_TOPICS, base_date)
+    net_disk = _alerts(spark, data_dir, "alert_notifications", NET_DISK_REPORT, NET_DISK_TOPICS, base_date)
+    columns = ["report", "server_id", "window_start", "alert"]
+    windows = cpu_mem.withColumn("report", F.lit("cpu_mem")).select(*columns).unionByName(
+        net_disk.withColumn("report", F.lit("net_disk")).select(*columns))
+    return alert_changes(windows).select("report", "server_id", "window_start", "previous_alert", "alert")
+
+
 def streaming_topic_minute_counts(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Decodable, timely messages per topic and event-time minute, counted as a stream."""
     root = _prepare(spark, "streaming_topic_minute_counts")
@@ -151,7 +172,7 @@ def streaming_latest_sample_per_server(spark: SparkSession, data_dir: str,
     out = os.path.join(root, "table")
     stream = message_stream(spark, table_path(data_dir, "metric_messages"))
     run_to_end(C.keyed_upsert(stream, out, os.path.join(root, "checkpoint"), LATEST_KEYS, LATEST_ORDER, base_date))
-    return C.read_keyed(spark, out, LATEST_KEYS, LATEST_ORDER).select(
+    return read_keyed(spark, out, C.SAMPLE_SCHEMA).select(
         "topic", "server_id", "event_time", "msg_time", "cpu_pct", "mem_pct", "net_in", "net_out", "disk_io",
         "partition", "offset")
 
@@ -162,15 +183,22 @@ def streaming_sample_upsert(spark: SparkSession, data_dir: str, base_date: str =
     out = os.path.join(root, "table")
     stream = message_stream(spark, table_path(data_dir, "metric_messages"))
     run_to_end(C.keyed_upsert(stream, out, os.path.join(root, "checkpoint"), UPSERT_KEYS, UPSERT_ORDER, base_date))
-    return C.read_keyed(spark, out, UPSERT_KEYS, UPSERT_ORDER).select(
+    return read_keyed(spark, out, C.SAMPLE_SCHEMA).select(
         "topic", "server_id", "event_time", "cpu_pct", "mem_pct", "net_in", "net_out", "disk_io", "msg_time")
 
 
 def landing_dead_letters(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Messages the required-field landing sets aside, with the reason (its dead-letter table)."""
-    from fleetwatch.streaming.landing import read_dead_letters
-
     root = _prepare(spark, "landing_dead_letters")
     land_required(spark, table_path(data_dir, "metric_messages"), os.path.join(root, "tables"),
                   os.path.join(root, "checkpoints"), TOPICS, base_date)
     return read_dead_letters(spark, os.path.join(root, "tables"), [TOPICS])
+
+
+def landing_dead_letters_defaulted(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """Network and disk messages that even the landing with default zeros sets aside, counted per topic and reason."""
+    root = _prepare(spark, "landing_dead_letters_defaulted")
+    land_defaulted(spark, table_path(data_dir, "metric_messages"), os.path.join(root, "tables"),
+                   os.path.join(root, "checkpoints"), NET_DISK_TOPICS, base_date)
+    dead = read_dead_letters(spark, os.path.join(root, "tables"), [(t,) for t in NET_DISK_TOPICS])
+    return dead.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))

@@ -17,14 +17,15 @@ from fleetwatch.operators.alerts import alert_report
 from fleetwatch.operators.fanout import fan_out, parsed_wide, publish_reason, wide_reject_reason
 from fleetwatch.session import use_utc
 from fleetwatch.sources.sinks import write_table
-from fleetwatch.sources.tables import read_table
+from fleetwatch.sources.tables import read_table, read_wide_csv
 
 WIDE_COLUMNS = ["ts", "server_id", *METRICS]
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export in a folder of tables, or in the CSV file or folder that ``data_dir`` names by its ending."""
     use_utc(spark)
-    return read_table(spark, data_dir, "wide_samples")
+    return read_wide_csv(spark, data_dir) if data_dir.endswith(".csv") else read_table(spark, data_dir, "wide_samples")
 
 
 def wide_sample_validation(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -46,6 +48,47 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "fleetwatch", job, uuid.uuid4().hex)
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A new folder in the shared folder for the tables of one run, deleted when the Spark application ends."""
+    path = run_dir(spark, job)
+    files, target = file_system(spark, path)
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+    return path
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts lineage so that a lost executor never repeats the work above, and
+    lets several branches read the same rows.  The files go when the Spark
+    application ends.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    files, target = file_system(spark, path)
+    files.deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def held(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but the files go when the context ends; after an error they stay."""
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    files, target = file_system(spark, path)
+    files.delete(target, True)
+
+
 def ship_code() -> None:
     """Send this package's Python code to executors with each task.
 

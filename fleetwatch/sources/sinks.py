@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fleetwatch.sources.tables import CSV_TEXT
+
 
 def write_report_csv(report: DataFrame, path: str, single_file: bool = False) -> int:
     """Write a report as CSV with a header, replacing what ``path`` held.
@@ -23,13 +25,17 @@ def write_report_csv(report: DataFrame, path: str, single_file: bool = False) ->
         out.write.mode("overwrite")
         .option("header", True)
         .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_TEXT)
         .csv(path)
     )
     return int(obs.get["rows"])
 
 
+def write_landed_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a landed table as CSV files of at most ``rows_per_file`` rows; empty text is quoted, null is a bare field."""
+    rows.write.options(**CSV_TEXT, header=True, maxRecordsPerFile=rows_per_file).csv(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write a DataFrame as Parquet and return the number of rows written."""
     obs = Observation("table_rows")

@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwatch.config import FAMILY_METRICS, FAMILY_NAMES, AlertRule
+
 WIDE_SCHEMA = "ts string, server_id string, cpu_pct string, mem_pct string, net_in string, net_out string, disk_io string"
 
 LANDED_SCHEMAS: dict[str, str] = {
@@ -23,6 +25,13 @@ LANDED_SCHEMAS: dict[str, str] = {
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, msg_time timestamp, key string, value string"
 
 LANDED_TABLES: tuple[str, ...] = tuple(LANDED_SCHEMAS)
+#: Landed table of each topic, and the metrics each table holds.
+TOPIC_TABLES: dict[str, str] = {topic: f"{name}_landed" for topic, name in FAMILY_NAMES.items()}
+LANDED_METRICS: dict[str, tuple[str, ...]] = {TOPIC_TABLES[topic]: metrics for topic, metrics in FAMILY_METRICS.items()}
+#: CSV text is quoted where needed and quotes inside it are doubled; white space at its ends belongs to it.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Text may hold line breaks.  A bare field stands for this null mark, which no text equals; a quoted empty one is empty.
+CSV_READ = {**CSV_TEXT, "lineSep": "\n", "multiLine": True, "nullValue": "\0"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,9 +48,18 @@ def read_landed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a landed family CSV with a header, typed by position.
 
     Bad or missing numbers become null (permissive mode), as the landing
-    consumers wrote them.
+    consumers wrote them.  Text may hold line breaks, so every file is read
+    by one task: keep files to a size that suits one.
     """
-    return spark.read.csv(path, header=True, schema=LANDED_SCHEMAS[table], mode="PERMISSIVE")
+    return spark.read.options(**CSV_READ).csv(path, header=True, schema=LANDED_SCHEMAS[table], mode="PERMISSIVE")
+
+
+def read_report_csv(spark: SparkSession, path: str, rule: AlertRule) -> DataFrame:
+    """Read back an alert report written as CSV; a normal window's alert is an empty text again."""
+    schema = (f"server_id string, window_start string, window_end string, {rule.first} double, {rule.second} double, "
+              "alert string")
+    rows = spark.read.options(**CSV_READ).csv(path, header=True, schema=schema)
+    return rows.fillna("", ["server_id", "alert"])
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:

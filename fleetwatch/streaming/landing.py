@@ -18,19 +18,17 @@ Two landing rules exist:
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.config import DEFAULT_BASE_DATE, FAMILY_NAMES, METRICS, TOPICS
+from fleetwatch.config import DEFAULT_BASE_DATE, FAMILY_METRICS, FAMILY_NAMES, METRICS, TOPICS
 from fleetwatch.operators.decode import decode_messages
-from fleetwatch.streaming.common import BATCH_COLUMN, read_batches, run_to_end, write_batch
+from fleetwatch.streaming.common import read_batches, run_to_end, write_batch
 
-LANDED_COLUMNS = ["topic", "partition", "offset", "ts", "server_id", *METRICS]
-LANDED_SCHEMA = (
-    "topic string, partition int, offset bigint, ts string, server_id string, "
-    + ", ".join(f"{m} double" for m in METRICS)
-)
+POSITION_COLUMNS = ["topic", "partition", "offset"]
+LANDED_COLUMNS = [*POSITION_COLUMNS, "ts", "server_id", *METRICS]
 #: Landing takes broker messages in batches of at most so many.
 MESSAGES_PER_BATCH = 1000
 DEAD_LETTER_SCHEMA = "topic string, partition int, offset bigint, value string, reason string"
@@ -52,15 +50,10 @@ def land_batch(batch: DataFrame, out_dir: str, batch_id: int, topics: tuple[str,
     decoded = decode_messages(batch, base_date, 0.0 if defaulted else None).withColumn("reason", _reason(defaulted))
     decoded = decoded.persist()
     try:
-        family = F.element_at(F.create_map(*[x for t in topics for x in (F.lit(t), F.lit(FAMILY_NAMES[t]))]),
-                              F.col("topic"))
-        rows = decoded.where(F.col("topic").isin(*topics) & F.col("reason").isNull()).select(
-            *LANDED_COLUMNS, family.alias("family"), F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
-        )
-        # One write for every family: each (family, batch) folder is replaced, so a
-        # replayed batch rewrites exactly its own rows.
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("family", BATCH_COLUMN).parquet(os.path.join(out_dir, "families")))
+        for topic in topics:
+            rows = decoded.where((F.col("topic") == topic) & F.col("reason").isNull())
+            write_batch(rows.select(*POSITION_COLUMNS, "ts", "server_id", *FAMILY_METRICS[topic]),
+                        os.path.join(out_dir, FAMILY_NAMES[topic]), batch_id)
         # A stream of all topics also answers for messages whose topic is unknown.
         mine = F.coalesce(F.col("topic").isin(*topics), F.lit(False)) | (
             (F.col("status") == "unknown_topic") if set(topics) == set(TOPICS) else F.lit(False))
@@ -93,17 +86,15 @@ def land_families(stream: DataFrame, out_dir: str, checkpoint_dir: str, topics:
 
 
 def read_landed(spark: SparkSession, out_dir: str, topics: tuple[str, ...] = TOPICS) -> DataFrame:
-    """Rows landed so far for ``topics``, in the landed-message shape."""
-    from pyspark.sql.utils import AnalysisException
-
-    names = ",".join(FAMILY_NAMES[t] for t in topics)
-    pattern = os.path.join(out_dir, "families", "family={" + names + "}")
-    try:
-        df = spark.read.schema(f"{LANDED_SCHEMA}, family string, {BATCH_COLUMN} long").option(
-            "basePath", os.path.join(out_dir, "families")).parquet(pattern)
-    except AnalysisException:
-        return spark.createDataFrame([], LANDED_SCHEMA)
-    return df.select(*LANDED_COLUMNS)
+    """Rows landed so far for ``topics``, with null for the metrics of other families."""
+    parts = []
+    for topic in topics:
+        own = FAMILY_METRICS[topic]
+        schema = "topic string, partition int, offset bigint, ts string, server_id string, " + ", ".join(f"{m} double" for m in own)
+        rows = read_batches(spark, os.path.join(out_dir, FAMILY_NAMES[topic]), schema)
+        parts.append(rows.select(*POSITION_COLUMNS, "ts", "server_id", *[
+            (F.col(m) if m in own else F.lit(None).cast("double")).alias(m) for m in METRICS]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dead_letter_folder(topics: tuple[str, ...]) -> str:
