@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.session import run_dir, ship_code
+from fleetwatch.session import run_dir, ship_code, stored
 
 #: ASCII white space separates words; any other character belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,21 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Cuts lineage so that a lost executor never repeats the work above, and
-    lets several branches read the same rows.  The files go when the Spark
-    application ends.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, job)
-    df.write.parquet(path)
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """``df`` marked for broadcast if it is counted to hold at most ``max_rows`` narrow rows.
 
