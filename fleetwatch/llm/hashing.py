@@ -1,7 +1,8 @@
 """Vectorised hashing of words, shingles and byte strings in Arrow text columns.
 
-All functions work on whole texts.  Temporary arrays cover about a megabyte
-of text at a time, so memory follows the longest text, not the batch.
+All functions work on whole texts.  Temporary arrays cover about 64 KB of text
+at a time, which suits the processor's cache, so memory follows the longest
+text, not the batch.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20
+PIECE = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _ROW = np.random.default_rng(20240117)
 #: One random value per byte, A-Z sharing those of a-z.
@@ -54,7 +55,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
 
 
 def text_rows(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of rows holding about a megabyte of text: first row, end row, their bytes, row offsets.
+    """Runs of rows holding about ``PIECE`` bytes of text: first row, end row, their bytes, row offsets.
 
     A null text is empty.  A longer text comes alone and whole.
     """

@@ -170,7 +170,7 @@ def cut_runs(texts: DataFrame, as_text: bool) -> DataFrame:
     ship_code()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(lo, hi - lo) for b in batches for lo, hi, _, _ in text_rows(b.column("text"))):
             sizes, spans, kept = [], [], []
             for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
                 data = text.as_buffer().to_pybytes()
