@@ -7,9 +7,14 @@ earlier in the corpus.  The work is split so that equal strings always meet:
    lowest hash.  Neighbouring strings with the same anchor form a context.
    A context whose anchor occurs nowhere else cannot repeat and ends here; a
    context equal to an earlier one is a repeat as a whole.
+   Text that repeats itself at once, as a ruled line does, is settled where it
+   is read, so that it does not send one context per byte to the same task.
 2. What remains has an anchor in common with different contexts.  It is cut
    into pieces of a few strings each that share a core of bytes, and pieces
-   with the same core go to the same task.
+   with the same core go to the same task.  Where very many contexts share an
+   anchor, as at the ends of a passage that many documents quote, each piece
+   is a single string known by its hashes: equal ones lie side by side after
+   sorting, and no task has to hold them.
 3. There the pieces' Burrows-Wheeler transforms are merged
    (``suffix_merge``), and the repeated intervals give the later copies.
 """
@@ -31,9 +36,11 @@ from fleetwatch.llm.tables import ship_code, stored, text_column
 SPAN = 100
 GRAM = 40
 PIECE = 20  # strings in a piece
+CROWD = 1000  # different contexts of an anchor that are merged together at most
 PACK = 1 << 18  # bytes merged at a time
 SEGMENT = 1 << 22
 SPANS = ArrayType(StructType().add("start", "long").add("end", "long"))
+_SETTLED = 1023  # stands for the distance to the anchor in a run that needs no search
 _PLACE = np.uint64(0xFFFFFF)
 _OTHER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -66,11 +73,30 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[place], range_hashes(values, first, first + count + SPAN - 1, _OTHER), first, count, place
 
 
+def settled_runs(context: np.ndarray, row: np.ndarray, first: np.ndarray, count: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which contexts equal an earlier one of their row, and the first context and number of strings of each run of them.
+
+    A run has fewer than 1,000 strings; longer ones are several runs.
+    """
+    order = np.lexsort((context, row))
+    again = np.zeros(len(order), dtype=bool)
+    again[order[1:]] = (np.diff(context[order]) == 0) & (np.diff(row[order]) == 0)
+    at = np.flatnonzero(again)
+    if not len(at):
+        return again, at, at
+    new = np.flatnonzero((np.diff(at) != 1) | (np.diff(row[at]) != 0) | (np.diff(first[at] // 900) != 0)) + 1
+    begin = np.append(0, new)
+    return again, at[begin], np.add.reduceat(count[at], begin)
+
+
 def context_table(docs: DataFrame) -> DataFrame:
     """The contexts of every ``id``, ``text``: ``anchor``, ``context``, ``id`` and the packed ``place``.
 
     ``place`` holds the first string's offset, then the distance to the
-    anchor and the number of strings in ten bits each.
+    anchor and the number of strings in ten bits each.  Runs that repeat
+    earlier text of the same document have the distance ``_SETTLED`` and a
+    random anchor.
     """
     ship_code()
 
@@ -86,9 +112,14 @@ def context_table(docs: DataFrame) -> DataFrame:
                     anchor, context, first, count, place = anchors(part, cuts)
                     row = np.searchsorted(offsets, first + start, "right") - 1
                     packed = ((first + start - offsets[row]) << 20) | ((place - first) << 10) | count
+                    again, run_at, strings = settled_runs(context, row, first, count)
+                    packed[run_at] = (packed[run_at] >> 20 << 20) | (_SETTLED << 10) | strings
+                    anchor[run_at] = mix(mix(ids[lo:hi][row[run_at]].astype(np.uint64)) + packed[run_at].astype(np.uint64))
+                    again[run_at] = False
+                    kept = ~again
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)), pa.array(ids[lo:hi][row]),
-                         pa.array(packed)], names=["anchor", "context", "id", "place"])
+                        [pa.array(anchor[kept].view(np.int64)), pa.array(context[kept].view(np.int64)),
+                         pa.array(ids[lo:hi][row[kept]]), pa.array(packed[kept])], names=["anchor", "context", "id", "place"])
 
     return docs.mapInArrow(run, "anchor long, context long, id long, place long")
 
@@ -97,30 +128,46 @@ def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return packed >> 20, (packed >> 10) & 1023, packed & 1023
 
 
+def pieces(data: np.ndarray, places: np.ndarray, strings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Core hash, whole hash, first byte and end byte of the pieces of up to ``strings`` strings of the contexts at ``places``.
+
+    Pieces are aligned to the anchor, so equal strings fall into pieces with the same core.
+    """
+    first, lead, count = _unpack(places)
+    anchor, end = first + lead, first + count
+    nearest, farthest = (anchor - end + 1) // strings, lead // strings
+    each = np.repeat(np.arange(len(first)), farthest - nearest + 1)
+    turn = np.arange(len(each)) - np.searchsorted(each, each) + nearest[each]
+    core = anchor[each] - turn * strings
+    begin = np.maximum(core - strings + 1, first[each])
+    stop = np.minimum(core + 1, end[each]) + SPAN - 1
+    values = BYTE_VALUE[data]
+    return range_hashes(values, core, core + SPAN - strings + 1), range_hashes(values, begin, stop, _OTHER), begin, stop
+
+
 def piece_table(open_texts: DataFrame) -> DataFrame:
-    """The pieces of the contexts in ``places`` of each ``id``, ``text``: ``core``, ``whole`` (hashes), ``id``, ``start``, ``bytes``."""
+    """The pieces of the contexts in ``places`` and ``crowded`` of each ``id``, ``text``.
+
+    Returns ``core``, ``whole`` (hashes), ``id``, ``start``, ``bytes``.  The
+    pieces of ``crowded`` contexts are single strings, without their bytes.
+    """
     ship_code()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 data = np.frombuffer(batch.column("text")[k].as_buffer(), np.uint8)
-                first, lead, count = _unpack(batch.column("places")[k].values.to_numpy())
-                anchor, end = first + lead, first + count
-                # Pieces are aligned to the anchor, so equal strings fall into pieces with the same core.
-                nearest, farthest = (anchor - end + 1) // PIECE, lead // PIECE
-                each = np.repeat(np.arange(len(first)), farthest - nearest + 1)
-                turn = np.arange(len(each)) - np.searchsorted(each, each) + nearest[each]
-                core = anchor[each] - turn * PIECE
-                begin = np.maximum(core - PIECE + 1, first[each])
-                stop = np.minimum(core + 1, end[each]) + SPAN - 1
-                values = BYTE_VALUE[data]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range_hashes(values, core, core + SPAN - PIECE + 1).view(np.int64)),
-                     pa.array(range_hashes(values, begin, stop, _OTHER).view(np.int64)),
-                     pa.array(np.full(len(each), batch.column("id")[k].as_py(), np.int64)), pa.array(begin),
-                     pa.array([data[b:e].tobytes() for b, e in zip(begin.tolist(), stop.tolist(), strict=True)], pa.binary())],
-                    names=["core", "whole", "id", "start", "bytes"])
+                for name, strings in (("places", PIECE), ("crowded", 1)):
+                    places = batch.column(name)[k].values.to_numpy()
+                    if not len(places):
+                        continue
+                    core, whole, begin, stop = pieces(data, places, strings)
+                    texts = [data[b:e].tobytes() for b, e in zip(begin.tolist(), stop.tolist(), strict=True)] if strings > 1 else (
+                        [b""] * len(begin))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)),
+                         pa.array(np.full(len(core), batch.column("id")[k].as_py(), np.int64)), pa.array(begin),
+                         pa.array(texts, pa.binary())], names=["core", "whole", "id", "start", "bytes"])
 
     return open_texts.mapInArrow(run, "core long, whole long, id long, start long, bytes binary")
 
@@ -142,7 +189,7 @@ def merged_repeats(pieces: DataFrame) -> DataFrame:
             copies = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if last and row[:2] == last[:2]:  # equal to the piece before it, which begins earlier
-                    copies.append((row[2], row[3], row[3] + len(row[4])))
+                    copies.append((row[2], row[3], row[3] + (len(row[4]) or SPAN)))
                     continue
                 if last and row[0] != last[0]:
                     if len(group) > 1:  # a piece alone has nothing to merge with
@@ -152,7 +199,8 @@ def merged_repeats(pieces: DataFrame) -> DataFrame:
                     if size >= PACK:
                         yield merge(held)
                         held, size = [], 0
-                group.append(row)
+                if row[4]:  # single strings have no other repeats
+                    group.append(row)
                 last = row
             if copies:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*copies, strict=True)],
@@ -215,15 +263,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(ids, text)
     same = Window.partitionBy("anchor")
     order = same.orderBy("context", "id", "place")
-    new = F.coalesce(F.lag("context").over(order) != F.col("context"), F.lit(True))
+    settled = F.shiftright("place", 10).bitwiseAND(1023) == _SETTLED
+    new = ~settled & F.coalesce(F.lag("context").over(order) != F.col("context"), F.lit(True))
     contexts = (context_table(texts).withColumn("new", new)
-                .withColumn("differ", F.min("context").over(same) != F.max("context").over(same))
-                .where("not new or differ").select("id", "place", "new"))
+                .withColumn("different", F.sum(F.col("new").cast("int")).over(same))
+                .where("not new or different > 1").select("id", "place", "new", (F.col("different") > CROWD).alias("crowd")))
     contexts = stored(contexts, "repeated-text")
     start = F.shiftright("place", 20)
     copied = contexts.where("not new").select("id", start.alias("start"),
                                               (start + F.col("place").bitwiseAND(1023) + (SPAN - 1)).alias("end"))
-    open_places = contexts.where("new").groupBy("id").agg(F.collect_list("place").alias("places"))
+    open_places = contexts.where("new").groupBy("id").agg(
+        F.collect_list(F.when(~F.col("crowd"), F.col("place"))).alias("places"),
+        F.collect_list(F.when(F.col("crowd"), F.col("place"))).alias("crowded"))
     merged = merged_repeats(piece_table(texts.join(open_places, "id")))
     runs = copied.unionByName(merged).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     rows = docs.select(ids, text, F.struct(*others).alias("row")).join(runs, "id", "left").select("row", "text", "runs")

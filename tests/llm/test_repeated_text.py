@@ -45,6 +45,25 @@ def test_cut_equals_brute_force(spark):
         assert (r.n_bytes, removed, bytes(r.kept)) == want[r.doc_id], r.doc_id
 
 
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_crowded_anchors_equal_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
+    rng = random.Random(crowd)
+    prose = lambda n: "".join(rng.choice("abcdef é") for _ in range(n))
+    passage = prose(260)
+    texts = {i: prose(rng.randrange(120)) + passage[rng.randrange(40):rng.randrange(150, 260)] + prose(rng.randrange(120))
+             for i in range(60)}
+    texts |= {60: "=" * 3000 + passage, 61: "=" * 700, 62: "-+" * 900 + "=" * 150, 63: passage + "\n" + passage}
+    got = remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    want = brute_force(texts)
+    assert {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.spans), bytes(r.kept)) for r in got} == want
+
+
+def test_periodic_text_sends_few_contexts(spark):
+    table = repeated_text.context_table(spark.createDataFrame([(1, "=" * 50_000), (2, "ab" * 25_000)], "id long, text string"))
+    assert table.count() < 200
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
