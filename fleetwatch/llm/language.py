@@ -24,7 +24,7 @@ UNKNOWN = "und"
 TRAINING_DOCUMENTS = 20_000
 #: The most frequent words, and n-grams of each length, kept for each language.
 WORDS, GRAMS, LONGEST = 40_000, 30_000, 5
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 _OTHER_CHARACTER = re.compile(r"[\W\d_]")
 
 

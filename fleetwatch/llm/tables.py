@@ -5,17 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.session import run_dir, ship_code, stored
+from fleetwatch import session
+from fleetwatch.session import run_dir, stored
 
 #: ASCII white space separates words; any other character belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def ship_code() -> None:
+    """Prepare the session for Python functions over texts.
+
+    Executors get this package's code with each task, and texts reach Python
+    at most about ``BATCH_BYTES`` at a time: an executor holds each batch
+    several times over.  A size that the session has set is kept.
+    """
+    session.ship_code()
+    conf = SparkSession.active().conf
+    if conf.get(BATCH_CONF, None) is None:
+        conf.set(BATCH_CONF, f"{BATCH_BYTES}b")
+
+
 def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """``df`` marked for broadcast if it is counted to hold at most ``max_rows`` narrow rows.
 
