@@ -11,15 +11,15 @@ from fleetwatch.llm.mixing import mix_sources
 from fleetwatch.llm.near_duplicates import near_duplicate_groups
 from fleetwatch.llm.queries import MIX, with_domain
 from fleetwatch.llm.repeated_text import remove_repeats
-from fleetwatch.llm.tables import read_table, small_side, stored
+from fleetwatch.llm.tables import keyed, read_table, small_side, stored
 
 #: How far a language's probability must be above that of a guess.
 EVIDENCE = 0.02
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the ``doc_id`` values in ``rejected``."""
-    return docs.join(small_side(stored(rejected.select("doc_id").distinct(), "corpus-pipeline")), "doc_id", "left_anti").select(
+    """``docs`` but for the ``key`` values in ``rejected``."""
+    return docs.join(small_side(stored(rejected.select("key").distinct(), "corpus-pipeline")), "key", "left_anti").select(
         *docs.columns)
 
 
@@ -33,8 +33,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest id of each near-duplicate group, and one row of a document that has several."""
+    named = keyed(docs)
+    groups = stored(near_duplicate_groups(named, "key"), "corpus-pipeline")
+    left = without(named, groups.where("key <> component_id"))
+    repeated = groups.where("key = component_id").groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    repeated = small_side(stored(repeated.select("key"), "corpus-pipeline"))
+    one = left.join(repeated, "key", "left_semi").groupBy("key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return left.join(repeated, "key", "left_anti").select(*docs.columns).unionByName(one.select("row.*"))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,13 +52,15 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return without(docs, contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    named = keyed(docs)
+    return without(named, contaminated(named, read_table(spark, sf_dir, "benchmark"), "key")).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select documents to the target weights; ``epoch`` numbers the uses of a document."""
-    chosen = stored(mix_sources(with_domain(docs), ["domain", "lang", "source"], MIX).select("doc_id", "epoch"), "corpus-pipeline")
-    return docs.join(small_side(chosen), "doc_id").select(*docs.columns, "epoch")
+    named = keyed(docs)
+    chosen = mix_sources(with_domain(named), ["domain", "lang", "source"], MIX, id_col="key").select("key", "epoch").distinct()
+    return named.join(small_side(stored(chosen, "corpus-pipeline")), "key").select(*docs.columns, "epoch")
 
 
 STAGES = [

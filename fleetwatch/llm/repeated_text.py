@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fleetwatch.llm.hashing import BYTE_VALUE, mix, powers, range_hashes, text_rows
 from fleetwatch.llm.suffix_merge import later_repeats
-from fleetwatch.llm.tables import ship_code, stored, text_column
+from fleetwatch.llm.tables import keyed, ship_code, stored, text_column
 
 SPAN = 100
 GRAM = 40
@@ -188,8 +188,11 @@ def merged_repeats(pieces: DataFrame) -> DataFrame:
         for batch in batches:
             copies = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if last and row[:4] == last[:4]:  # the same piece from a repeated row
+                    continue
                 if last and row[:2] == last[:2]:  # equal to the piece before it, which begins earlier
                     copies.append((row[2], row[3], row[3] + (len(row[4]) or SPAN)))
+                    last = row
                     continue
                 if last and row[0] != last[0]:
                     if len(group) > 1:  # a piece alone has nothing to merge with
@@ -255,17 +258,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``n_bytes``, the removed ``spans`` in bytes and the ``kept`` bytes, in
     place of columns of these names.  With ``as_text``, ``kept`` is text, and
     characters that a cut went through are left out.  A null text is empty.
-    Ids are expected to be unique; rows that repeat an id are each cut by what
-    was found for it.
+    Rows with equal id and text are one document: they do not count as repeats
+    of each other, and each is cut alike.  Different texts of one id are
+    documents of their own (see ``keyed``).
     """
     others = [c for c in docs.columns if c not in (text_col, "n_bytes", "spans", "kept")]
-    ids, text = F.col(id_col).cast("long").alias("id"), text_column(text_col).alias("text")
-    texts = docs.select(ids, text)
+    named = keyed(docs.select(F.col(id_col).alias("id"), text_column(text_col).alias("text"), F.struct(*others).alias("row")), "id")
+    named = named.select(F.col("key").alias("id"), "text", "row")
+    texts = named.select("id", "text")
     same = Window.partitionBy("anchor")
     order = same.orderBy("context", "id", "place")
     settled = F.shiftright("place", 10).bitwiseAND(1023) == _SETTLED
-    new = ~settled & F.coalesce(F.lag("context").over(order) != F.col("context"), F.lit(True))
-    contexts = (context_table(texts).withColumn("new", new)
+    before = lambda c: F.coalesce(F.lag(c).over(order) == F.col(c), F.lit(False))
+    contexts = (context_table(texts).withColumn("new", ~settled & ~before("context"))
+                .withColumn("seen", before("context") & before("id") & before("place")).where("not seen")
                 .withColumn("different", F.sum(F.col("new").cast("int")).over(same))
                 .where("not new or different > 1").select("id", "place", "new", (F.col("different") > CROWD).alias("crowd")))
     contexts = stored(contexts, "repeated-text")
@@ -277,5 +283,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.collect_list(F.when(F.col("crowd"), F.col("place"))).alias("crowded"))
     merged = merged_repeats(piece_table(texts.join(open_places, "id")))
     runs = copied.unionByName(merged).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    rows = docs.select(ids, text, F.struct(*others).alias("row")).join(runs, "id", "left").select("row", "text", "runs")
+    rows = named.join(runs, "id", "left").select("row", "text", "runs")
     return cut_runs(rows, as_text).select("row.*", "n_bytes", "spans", "kept")

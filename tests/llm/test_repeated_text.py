@@ -59,6 +59,20 @@ def test_crowded_anchors_equal_brute_force(spark, monkeypatch, crowd):
     assert {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.spans), bytes(r.kept)) for r in got} == want
 
 
+@pytest.mark.parametrize("crowd", [0, 1000])
+def test_repeated_rows_are_one_document(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
+    rng = random.Random(3)
+    prose = lambda n: "".join(rng.choice("abcdef é") for _ in range(n))
+    passage, other = prose(300), prose(250)
+    texts = {1: prose(400) + passage, 2: passage[20:280] + prose(90), 3: "=" * 2000 + prose(200), 4: prose(150)}
+    rows = [*texts.items(), *texts.items(), (4, other), (4, other)]  # one id with two texts
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = brute_force(texts | {5: other})
+    kept = [(min(r.doc_id, 4), r.n_bytes, bytes(r.kept)) for r in got]
+    assert sorted(kept) == sorted(2 * [(min(i, 4), size, left) for i, (size, _, left) in want.items()])
+
+
 def test_periodic_text_sends_few_contexts(spark):
     table = repeated_text.context_table(spark.createDataFrame([(1, "=" * 50_000), (2, "ab" * 25_000)], "id long, text string"))
     assert table.count() < 200
