@@ -260,7 +260,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     characters that a cut went through are left out.  A null text is empty.
     Rows with equal id and text are one document: they do not count as repeats
     of each other, and each is cut alike.  Different texts of one id are
-    documents of their own (see ``keyed``).
+    documents of their own, as are texts without an id; both count as later
+    than usual ids (see ``keyed``).
     """
     others = [c for c in docs.columns if c not in (text_col, "n_bytes", "spans", "kept")]
     named = keyed(docs.select(F.col(id_col).alias("id"), text_column(text_col).alias("text"), F.struct(*others).alias("row")), "id")

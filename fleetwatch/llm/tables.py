@@ -46,14 +46,15 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     """``docs`` with a long ``key`` that rows share only if they are the same document, with equal id and text.
 
     The key is the id.  Where rows with different texts repeat an id, one text
-    keeps it, and the others get keys from 2^62 on, after all usual ids.
+    keeps it.  The others, and texts without an id, get keys from 2^62 on,
+    after all usual ids.
     """
     number, text = F.col(id_col).cast("long"), text_column(text_col)
     digest = F.xxhash64(text)
-    several = docs.groupBy(number.alias("_id")).agg(F.min(digest).alias("_first"), F.max(digest).alias("_last")).where("_first <> _last")
+    several = docs.where(number.isNotNull()).groupBy(number.alias("_id")).agg(F.min(digest).alias("_first"), F.max(digest).alias("_last")).where("_first <> _last")
     several = small_side(stored(several.select("_id", "_first"), "document-keys"))
     own = F.shiftrightunsigned(F.xxhash64(number, text), 2).bitwiseOR(F.lit(1 << 62))
-    other = F.col("_first").isNotNull() & (digest != F.col("_first"))
+    other = number.isNull() | F.col("_first").isNotNull() & (digest != F.col("_first"))
     return docs.join(several, number == F.col("_id"), "left").select(*docs.columns, F.when(other, own).otherwise(number).alias("key"))
 
 

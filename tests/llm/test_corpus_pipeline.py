@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on rows that are delivered more than once."""
+"""Stages of the corpus pipeline on rows that are delivered more than once or have no id."""
 
 from __future__ import annotations
 
@@ -40,3 +40,17 @@ def test_repeated_rows_are_cut_and_mixed_whole(spark, folder):
     rows = [(1, prose(rng, 80))] * 2 + [(2, prose(rng, 80))]
     for stage in (corpus_pipeline.cut_repeated_text, corpus_pipeline.mix_to_weights):
         assert sorted((r.doc_id, r.text) for r in stage(spark, table(spark, rows), folder[0]).collect()) == sorted(rows)
+
+
+def test_every_stage_keeps_documents_without_id(spark, folder):
+    path, leak = folder
+    rng = random.Random(9)
+    rows = [(None, prose(rng, 80)), (None, prose(rng, 90)), (5, prose(rng, 80))]
+    for name, stage in corpus_pipeline.STAGES:
+        got = stage(spark, table(spark, rows).coalesce(1), path).collect()
+        assert sorted(r.text for r in got) == sorted(t for _, t in rows), name
+        assert sum(r.doc_id is None for r in got) == 2, name
+    extra = table(spark, [*rows, (None, rows[2][1]), (None, rows[0][1] + " more")])
+    assert corpus_pipeline.drop_near_duplicates(spark, extra, path).count() == 3
+    leaky = table(spark, [*rows, (None, "so " + leak)])
+    assert sorted(r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, leaky, path).collect()) == sorted(t for _, t in rows)

@@ -73,6 +73,16 @@ def test_repeated_rows_are_one_document(spark, monkeypatch, crowd):
     assert sorted(kept) == sorted(2 * [(min(i, 4), size, left) for i, (size, _, left) in want.items()])
 
 
+def test_texts_without_id_come_last(spark):
+    rng = random.Random(4)
+    prose = lambda n: "".join(rng.choice("abcdef é") for _ in range(n))
+    passage, alone = prose(200), prose(300)
+    rows = [(None, passage + "!"), (None, alone), (None, None), (7, passage)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {(r.doc_id, bytes(r.kept).decode()) for r in got} == {(None, "!"), (None, alone), (None, ""), (7, passage)}
+    assert len(got) == 4
+
+
 def test_periodic_text_sends_few_contexts(spark):
     table = repeated_text.context_table(spark.createDataFrame([(1, "=" * 50_000), (2, "ab" * 25_000)], "id long, text string"))
     assert table.count() < 200
