@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.hashing import mix, range_hashes, runs
-from fleetwatch.llm.tables import ship_code, stored, text_column
+from fleetwatch.llm.tables import ship_code, small_side, stored, text_column
 
 UNKNOWN = "und"
-#: About so many labelled documents are learned from.
+#: About so many labelled documents are learned from, and at most twice as many where languages differ in size.
 TRAINING_DOCUMENTS = 20_000
+#: A language is learned from at least so many of its documents, if it has them.
+LEAST_DOCUMENTS = 100
 #: The most frequent words, and n-grams of each length, kept for each language.
 WORDS, GRAMS, LONGEST = 40_000, 30_000, 5
 CHUNK = 1 << 18
@@ -56,14 +58,20 @@ def _hash_texts(texts: list[str]) -> np.ndarray:
 def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel | None:
     """Learn from about ``documents`` rows of ``id``, ``text`` and ``lang``; rows without a language are left out.
 
-    The rows are chosen by a hash of the id.  What reaches the driver is
-    bounded by ``WORDS`` and ``GRAMS`` for each language.  None if there is
-    nothing to learn from.
+    The rows are chosen by a hash of the id, or of the text without one.  A
+    language with less than an equal part of ``documents`` is learned from all
+    its rows, however large the others are.  What reaches the driver is bounded
+    by ``WORDS`` and ``GRAMS`` for each language.  None if there is nothing to
+    learn from.
     """
     ship_code()
     labelled = labelled.where("lang is not null and text is not null")
-    share = documents / max(1, labelled.count())
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sizes = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")), "language")
+    languages, rows = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    least = max(documents / max(1, languages), LEAST_DOCUMENTS)
+    share = F.greatest(F.lit(documents / max(1, rows)), F.lit(least) / F.col("rows"))
+    drawn = F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text"))), F.lit(1_000_000))
+    sample = labelled.join(small_side(sizes), "lang").where(drawn < F.floor(share * 1_000_000) + 1)
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("term")).where("term <> ''")
     counted = stored(words.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")), "language")
     bordered = F.concat(F.lit(" "), F.col("term"), F.lit(" "))
@@ -93,7 +101,11 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _model(terms: DataFrame) -> LanguageModel | None:
-    """Smoothed log frequencies of ``terms``, which hold hashes instead of texts to be small on the driver."""
+    """Smoothed log frequencies of ``terms``, which hold hashes instead of texts to be small on the driver.
+
+    A term that a language lacks has the same frequency in all languages, so
+    that one learned from little text does not attract rare words of others.
+    """
     table = terms.toArrow()
     if not len(table):
         return None
@@ -108,7 +120,7 @@ def _model(terms: DataFrame) -> LanguageModel | None:
         counts, totals = np.zeros((len(keys), len(languages)), np.float32), np.zeros(len(languages))
         counts[at, lang[own]] = n[own]
         totals[lang[own]] = total[own]
-        model.tables[int(length)] = keys, np.log((counts + 0.5) / (totals + 0.5 * len(keys))).astype(np.float32)
+        model.tables[int(length)] = keys, np.log(counts / np.maximum(totals, 1) + 0.5 / totals.max()).astype(np.float32)
     return model
 
 

@@ -31,6 +31,17 @@ def test_held_out_languages(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_language_is_learned_beside_a_large_one(spark):
+    rng = random.Random(3)
+    rare = lambda: " ".join("".join(rng.choices("абвгдежз", k=rng.randrange(2, 7))) for _ in range(20))
+    rows = [(i, prose(rng, "xa", 20), "xa") for i in range(4000)] + [(9000 + i, rare(), "ru") for i in range(6)]
+    model = learn_languages(spark.createDataFrame(rows, "id long, text string, lang string"), documents=100)
+    assert model.languages == ["ru", "xa"]
+    asked = [(i, rare() if i % 2 else prose(rng, "xa", 20)) for i in range(100)]
+    got = identify_language(spark.createDataFrame(asked, "id long, text string"), model).collect()
+    assert all(r.lang_pred == ("ru" if r.id % 2 else "xa") and r.score > 0.52 for r in got)
+
+
 def test_nothing_to_learn_languages_from(spark):
     none = spark.createDataFrame([(1, "a", None)], "id long, text string, lang string")
     model = learn_languages(none)
