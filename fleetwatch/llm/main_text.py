@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import ship_code, text_column
 
-#: Elements whose text is never shown as text.
-HIDDEN = "head script style template noscript textarea select option button svg iframe object canvas math title".split()
+#: Elements whose content is no markup, up to their end tag, and never shown as text.
+RAW = {"script", "style", "textarea", "title", "iframe"}
+#: Elements that hide the elements and text in them.
+HIDDEN = {"template", "noscript", "select", "datalist", "button", "svg", "object", "canvas", "math"}
 #: Elements that begin and end a block of text.
 BLOCKS = ("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
           "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot "
@@ -40,8 +42,9 @@ CLOSED_BY_SAME = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
 STRONG, INSIDE, NEXT, SIBLING = 12.0, 4.0, 0.5, 1.0
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|$)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|$)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+_END = re.compile(r"</(" + "|".join(sorted(RAW | HIDDEN)) + r")(?=[\s/>])[^>]*>", re.I)
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
@@ -67,6 +70,8 @@ def text_blocks(html: str) -> list[Block]:
     pieces: list[str] = []
     at = linked = 0
     in_link = False
+    hidden: list[str] = []
+    last_end = {m[1].lower(): m.start() for m in _END.finditer(html)}
 
     def close() -> None:
         nonlocal linked
@@ -76,12 +81,32 @@ def text_blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
+    def hide(token: re.Match, tag: str) -> int:
+        """Follow what hides text up to ``token``, and return where to read on."""
+        drawing = "svg" in hidden or "math" in hidden
+        empty = token["rest"].endswith("/") and (drawing or tag in ("svg", "math"))
+        if hidden == ["option"] and (tag in _BLOCK_SET or tag in ("option", "optgroup")):
+            hidden.clear()  # its end tag may be left out
+        if token["end"]:
+            if tag in hidden:  # the last end tag of a page ends all that are open
+                every = token.start() == last_end.get(tag)
+                del hidden[hidden.index(tag) if every else len(hidden) - 1 - hidden[::-1].index(tag):]
+        elif tag in RAW and not empty:
+            if last_end.get(tag, -1) >= token.end():
+                return _RAW_END[tag].search(html, token.end()).end()
+            return token.end() if drawing else len(html)
+        elif tag in HIDDEN and not empty and last_end.get(tag, -1) >= token.end() or tag == "option" and not hidden:
+            hidden.append(tag)
+        return token.end()
+
+    while token := _TOKEN.search(html, at):
+        if token.start() > at and not hidden:
             pieces.append(html[at:token.start()])
             linked += (token.start() - at) * in_link
-        at = token.end()
         tag = (token["tag"] or "").lower()
+        at = hide(token, tag) if tag else token.end()
+        if hidden:
+            continue
         if tag == "a":
             in_link = not token["end"]
         elif tag in ("br", "img", "wbr"):
@@ -104,7 +129,8 @@ def text_blocks(html: str) -> list[Block]:
             aside = tag in BOILERPLATE_TAGS or tag == "header" and not parent.content or bool(
                 named & BOILERPLATE_WORDS) and tag not in ("html", "body", "article", "main")
             opened.append(Element(tag, parent.boilerplate or aside, content))
-    pieces.append(html[at:])
+    if not hidden:
+        pieces.append(html[at:])
     close()
     return found
 

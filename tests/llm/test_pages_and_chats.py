@@ -31,6 +31,15 @@ def test_page_without_article_element():
                      ) == f"{prose}\nYes\n{prose}"
 
 
+def test_hidden_elements_without_end_tag():
+    prose = "A long paragraph of ordinary prose that goes on for quite a few words and then ends, as they do."
+    for before in ("<head><title>T</title><meta name=a><body>", "<datalist id=d><option>One<option>Two</datalist>",
+                   "<option>One<option>Two", "<svg width='1'/>", "<math/>", "<svg><title/><g><svg/></g></svg>",
+                   "<select><option>One<option>Two</select>", "<svg><style/><path/></svg>", "<canvas>"):
+        page = f"<html>{before}<article><p>{prose}</p><svg><text>No</text></svg><p>{prose}</p></article></html>"
+        assert main_text(page) == f"{prose}\n{prose}", before
+
+
 def test_cut_is_minimal():
     rng = random.Random(6)
     for _ in range(100):
