@@ -32,27 +32,35 @@ BLOCKS = ("address article aside blockquote body caption center dd details dialo
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "search"}
 PROSE_TAGS = {"p", "h1", "h2", "h3", "blockquote", "pre"}
 CONTENT_TAGS = {"article", "main"}
-#: Words in a class, id or role that name something other than the article.
+#: Names (class, id or role) of something other than the article.
 BOILERPLATE_WORDS = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice notification pager pagination popup promo promotion recommended related replies reply respond "
-    "search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr login masthead menu modal nav navbar "
+    "navigation newsletter pager pagination popup promo promotion recommended replies reply respond "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Names that parts of an article have as well.
+UNSURE_WORDS = set("alert byline header notice notification related search tags".split())
+#: Words that may stand beside these in a name and say only where or how something is shown.
+LAYOUT_WORDS = set(
+    "area bar block bottom box button buttons container content form inner item items left link links list main outer page panel "
+    "right section site slot top unit wrap wrapper".split())
+#: Names of reader comments, which stand inside the article's element on many pages.
+READER_WORDS = {"comment", "comments", "disqus", "replies", "reply", "respond"}
 CLOSED_BY_SAME = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
-STRONG, INSIDE, NEXT, SIBLING = 12.0, 4.0, 0.5, 1.0
+STRONG, UNSURE, INSIDE, NEXT, SIBLING = 12.0, 3.0, 4.0, 0.5, 1.0
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 _END = re.compile(r"</(" + "|".join(sorted(RAW | HIDDEN)) + r")(?=[\s/>])[^>]*>", re.I)
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
 
 @dataclass
 class Element:
     tag: str
-    boilerplate: bool
+    boilerplate: float
     content: bool
 
 
@@ -63,6 +71,18 @@ class Block:
     linked: int
 
 
+def name_evidence(name: str, heading: bool) -> float:
+    """How much a class, id or role speaks for boilerplate, judged as a whole.
+
+    Ids inside the article's element often come from a ``heading``; of those,
+    only the names of reader comments are certain.
+    """
+    words = set(_WORDS.findall(name)) - LAYOUT_WORDS
+    if not words or not words <= BOILERPLATE_WORDS | UNSURE_WORDS:
+        return 0.0
+    return STRONG if words & (READER_WORDS if heading else BOILERPLATE_WORDS) else UNSURE
+
+
 def text_blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page in order, with white space joined and character references decoded."""
     found: list[Block] = []
@@ -123,12 +143,13 @@ def text_blocks(html: str) -> list[Block]:
                 continue
             if tag in CLOSED_BY_SAME and opened and opened[-1].tag == tag:
                 opened.pop()
-            parent = opened[-1] if opened else Element("", False, False)
-            named = {w for m in _NAMES.finditer(token["rest"]) for w in _WORDS.findall("".join(filter(None, m.groups())).lower())}
-            content = parent.content or tag in CONTENT_TAGS or "main" in named and "role" in token["rest"]
-            aside = tag in BOILERPLATE_TAGS or tag == "header" and not parent.content or bool(
-                named & BOILERPLATE_WORDS) and tag not in ("html", "body", "article", "main")
-            opened.append(Element(tag, parent.boilerplate or aside, content))
+            parent = opened[-1] if opened else Element("", 0.0, False)
+            named = [(m[1].lower(), n) for m in _NAMES.finditer(token["rest"]) for n in (m[2] or m[3] or m[4] or "").lower().split()]
+            content = parent.content or tag in CONTENT_TAGS or ("role", "main") in named
+            aside = STRONG if tag in BOILERPLATE_TAGS or tag == "header" and not parent.content else 0.0
+            if tag not in ("html", "body", "article", "main"):
+                aside = max([aside, *(name_evidence(n, content and kind == "id") for kind, n in named)])
+            opened.append(Element(tag, max(parent.boilerplate, aside), content))
     if not hidden:
         pieces.append(html[at:])
     close()
@@ -146,7 +167,7 @@ def evidence(block: Block) -> tuple[float, float]:
     boilerplate = 1.0 + 2.0 * (2 * block.linked > len(block.text))
     if element is not None:
         content += INSIDE * element.content + 1.0 * (element.tag in PROSE_TAGS)
-        boilerplate += STRONG * element.boilerplate
+        boilerplate += element.boilerplate
     return content, boilerplate
 
 

@@ -40,6 +40,17 @@ def test_hidden_elements_without_end_tag():
         assert main_text(page) == f"{prose}\n{prose}", before
 
 
+def test_names_of_article_parts():
+    prose = "A long paragraph of ordinary prose that goes on for quite a few words and then ends, as they do."
+    for name in ("id=related-work", "id='search-algorithms'", "id=cookies", "id=tags", "class=article-header", "class='header'"):
+        page = f"<article><div class=byline>By A. Writer</div><section {name}><h2>A headline</h2><p>{prose}</p></section></article>"
+        assert main_text(page) == f"By A. Writer\nA headline\n{prose}", name
+    for name in ("id=comments", "class='box comment-list'", "class=advert", "class=newsletter-box"):
+        assert main_text(f"<article><p>{prose}</p><div {name}><p>{prose}</p></div></article>") == prose, name
+    related = "<div class=related><ul><li><a href=/a>Another page</a><li><a href=/b>One more</a></ul></div>"
+    assert main_text(f"<article><p>{prose}</p>{related}</article><div class=site-footer><p>{prose}</p></div>") == prose
+
+
 def test_cut_is_minimal():
     rng = random.Random(6)
     for _ in range(100):
