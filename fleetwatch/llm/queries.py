@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.llm.chat_format import format_conversations, read_back, text_part
 from fleetwatch.llm.decontaminate import contaminated
+from fleetwatch.llm.filter_audit import audit_filters
 from fleetwatch.llm.grading import grade_documents, learn_grades
 from fleetwatch.llm.language import identify_language, learn_languages
 from fleetwatch.llm.main_text import extract_main_text
@@ -109,3 +110,8 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     ratings = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), grade.alias("grade"))
     model = learn_grades(docs.select(F.col("doc_id").alias("id"), "text"), ratings)
     return grade_documents(docs, model).withColumn("kept", F.coalesce(F.col("top_probability") >= 0.5, F.lit(True)))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at every place of every order, per language, and which rated documents they cost."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
