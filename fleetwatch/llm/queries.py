@@ -14,6 +14,7 @@ from fleetwatch.llm.decontaminate import contaminated
 from fleetwatch.llm.filter_audit import audit_filters
 from fleetwatch.llm.grading import grade_documents, learn_grades
 from fleetwatch.llm.language import identify_language, learn_languages
+from fleetwatch.llm.licenses import find_licenses, license_summary
 from fleetwatch.llm.main_text import extract_main_text
 from fleetwatch.llm.mixing import mix_sources
 from fleetwatch.llm.near_duplicates import near_duplicate_groups
@@ -115,3 +116,8 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove at every place of every order, per language, and which rated documents they cost."""
     return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, and where its licence phrases stand."""
+    return license_summary(find_licenses(read_table(spark, folder, "documents").select("doc_id", "text")))
