@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetwatch.config import FAMILY_METRICS, METRICS, TOPICS
 from fleetwatch.functions.numbers import DECIMAL_TEXT
 
+SEAL = "_end_of_message"
 PAYLOAD_KEYS = ("ts", "server_id", *METRICS)
 NUMERIC_KINDS = ("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -24,13 +25,16 @@ NUMERIC_KINDS = ("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
 def parse_payload(value: Column | str, keys: Sequence[str] = PAYLOAD_KEYS) -> Column:
     """Struct of variant fields named by ``keys``; null unless the text is one JSON object.
 
-    The text is read as the only element of a list, which fails for text
-    after the object and shows a second object.
+    The text is read as the first of two list elements.  The second one seals
+    the list with the text's own hash, so text that goes on after the object,
+    or closes the list itself, cannot pass.
     """
     v = F.col(value) if isinstance(value, str) else value
-    schema = "array<struct<" + ", ".join(f"{k}: variant" for k in keys) + ">>"
-    listed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    return F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+    schema = "array<struct<" + ", ".join(f"{k}: variant" for k in keys) + f", {SEAL}: string>>"
+    seal = F.xxhash64(v).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), v, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]')), schema, {"allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(listed), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1))[SEAL] == seal), F.get(found, F.lit(0)))), F.lit(0))
 
 
 def is_object(payload: Column) -> Column:
@@ -84,8 +88,6 @@ def decode_status(topic: Column | str, value: Column | str, payload: Column) ->
     return status.otherwise(F.lit("ok"))
 
 
-
-
 def family_metric(topic: Column, payload: Column, key: str, default_absent: float | None = None) -> Column:
     """Metric ``key`` for messages of its own family, null for other families.
 

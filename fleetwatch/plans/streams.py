@@ -22,7 +22,9 @@ from fleetwatch.sources.streams import message_stream
 from fleetwatch.sources.tables import read_table, table_path
 from fleetwatch.streaming import continuous as C
 from fleetwatch.streaming.common import read_batches, run_to_end
-from fleetwatch.streaming.landing import LANDED_COLUMNS, land_defaulted, land_required, read_dead_letters, read_landed
+from fleetwatch.streaming.landing import (
+    LANDED_COLUMNS, land_defaulted, land_required, read_dead_letters, read_landed, read_ledger,
+)
 from fleetwatch.streaming.refresh import read_stored_report, refresh_report
 
 CPU_MEM_TOPICS = ("topic-cpu", "topic-mem")
@@ -202,3 +204,13 @@ def landing_dead_letters_defaulted(spark: SparkSession, data_dir: str, base_date
                    os.path.join(root, "checkpoints"), NET_DISK_TOPICS, base_date)
     dead = read_dead_letters(spark, os.path.join(root, "tables"), [(t,) for t in NET_DISK_TOPICS])
     return dead.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def landing_ledger(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """How many messages of each topic partition the landing read, landed and set aside, and how far it got."""
+    root = _prepare(spark, "landing_ledger")
+    land_required(spark, table_path(data_dir, "metric_messages"), os.path.join(root, "tables"),
+                  os.path.join(root, "checkpoints"), TOPICS, base_date)
+    return read_ledger(spark, os.path.join(root, "tables")).groupBy("topic", "partition").agg(
+        *[F.sum(c).alias(c) for c in ("messages", "landed", "dead_letters")],
+        *[F.max(c).alias(c) for c in ("last_offset", "last_msg_time")])

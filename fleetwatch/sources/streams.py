@@ -24,24 +24,33 @@ def _file_glob(path: str) -> str:
     return path
 
 
+def broker_options(topics: tuple[str, ...], starting: str = "earliest", max_messages: int | None = None,
+                   min_messages: int | None = None, max_delay: str | None = None) -> dict[str, str]:
+    """Options of the broker source for one subscription to ``topics``.
+
+    A micro-batch takes ``max_messages`` at most.  With ``min_messages`` it
+    starts once so many wait, or ``max_delay`` after the last one.
+    """
+    bounds = {"maxOffsetsPerTrigger": max_messages, "minOffsetsPerTrigger": min_messages, "maxTriggerDelay": max_delay}
+    return {"subscribe": ",".join(topics), "startingOffsets": starting} | {k: str(v) for k, v in bounds.items() if v is not None}
+
+
 def message_stream(spark: SparkSession, path: str | None = None, kafka: dict | None = None,
                    topics: tuple[str, ...] = TOPICS, max_messages: int | None = None, max_files: int | None = None,
-                   starting: str = "earliest") -> DataFrame:
+                   starting: str = "earliest", min_messages: int | None = None, max_delay: str | None = None) -> DataFrame:
     """Streaming DataFrame of messages with the message-table columns.
 
     ``kafka`` holds connector options (at least ``kafka.bootstrap.servers``);
     without stored progress the topics are read from ``starting``
     (``"earliest"`` to replay everything retained, ``"latest"`` for new
-    messages only).  Otherwise ``path`` names Parquet message files.  A
-    micro-batch holds everything new, or at most ``max_messages`` broker
-    messages or ``max_files`` files where these are given.
+    messages only), in batches as :func:`broker_options` describes.
+    Otherwise ``path`` names Parquet message files, and a micro-batch holds
+    all new files, or ``max_files`` at most.
     """
     if kafka is not None:
         raw = (
             spark.readStream.format("kafka")
-            .option("subscribe", ",".join(topics))
-            .option("startingOffsets", starting)
-            .options(**({} if max_messages is None else {"maxOffsetsPerTrigger": str(max_messages)}), **kafka)
+            .options(**broker_options(topics, starting, max_messages, min_messages, max_delay), **kafka)
             .load()
         )
         return raw.select(
@@ -51,3 +60,12 @@ def message_stream(spark: SparkSession, path: str | None = None, kafka: dict | N
     bound = {} if max_files is None else {"maxFilesPerTrigger": str(max_files)}
     stream = spark.readStream.schema(MESSAGE_SCHEMA).options(**bound).parquet(_file_glob(path))
     return stream.where(F.col("topic").isin(*topics)) if topics != TOPICS else stream
+
+
+def replay_files(messages: DataFrame, path: str, messages_per_file: int = 1000) -> None:
+    """Write stored messages to ``path`` in broker order, in files of ``messages_per_file`` at most.
+
+    A stream over them with ``max_files=1`` gets them in batches of that size.
+    """
+    ordered = messages.repartitionByRange("msg_time", "topic", "partition", "offset").sortWithinPartitions("msg_time")
+    ordered.write.option("maxRecordsPerFile", messages_per_file).parquet(path)

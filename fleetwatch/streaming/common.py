@@ -15,13 +15,15 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table_dir, f"{BATCH_COLUMN}={batch_id}"))
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All rows written by micro-batches to ``table_dir`` (empty when none)."""
+def read_batches(spark: SparkSession, table_dir: str, schema: str, keep_id: bool = False) -> DataFrame:
+    """All rows written by micro-batches to ``table_dir`` (empty when none), with their ``batch_id`` if ``keep_id``."""
+    if keep_id:
+        schema = f"{schema}, {BATCH_COLUMN} bigint"
     try:
         df = spark.read.schema(schema).option("basePath", table_dir).parquet(os.path.join(table_dir, f"{BATCH_COLUMN}=*"))
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return df.select(*[c for c in df.columns if c != BATCH_COLUMN])
+    return df.select(*[c for c in df.columns if keep_id or c != BATCH_COLUMN])
 
 
 def run_to_end(query) -> None:

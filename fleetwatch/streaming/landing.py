@@ -4,7 +4,8 @@
 family plus a dead-letter table, in one streaming query whose micro-batches
 are decoded once and written to every table (``foreachBatch``).  Each write
 replaces the folder of its batch id, so replays after a restart are
-idempotent and progress lives in the checkpoint.
+idempotent and progress lives in the checkpoint.  A ledger accounts for every
+message read, batch by batch.
 
 Two landing rules exist:
 
@@ -18,6 +19,7 @@ Two landing rules exist:
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,10 @@ POSITION_COLUMNS = ["topic", "partition", "offset"]
 LANDED_COLUMNS = [*POSITION_COLUMNS, "ts", "server_id", *METRICS]
 #: Landing takes broker messages in batches of at most so many.
 MESSAGES_PER_BATCH = 1000
+#: Batched landing writes once so many messages wait, or so long after the last write.
+WAITING_MESSAGES, WAITING_TIME = 500, "5s"
+LEDGER_SCHEMA = ("topic string, partition int, messages bigint, landed bigint, dead_letters bigint, last_offset bigint, "
+                 "last_msg_time timestamp")
 DEAD_LETTER_SCHEMA = "topic string, partition int, offset bigint, value string, reason string"
 
 
@@ -48,40 +54,40 @@ def land_batch(batch: DataFrame, out_dir: str, batch_id: int, topics: tuple[str,
                base_date: str = DEFAULT_BASE_DATE) -> None:
     """Decode one micro-batch and write its family rows and dead letters."""
     decoded = decode_messages(batch, base_date, 0.0 if defaulted else None).withColumn("reason", _reason(defaulted))
+    # A stream of all topics also answers for messages whose topic is unknown.
+    mine = F.coalesce(F.col("topic").isin(*topics), F.lit(False)) | (
+        (F.col("status") == "unknown_topic") if set(topics) == set(TOPICS) else F.lit(False))
+    lands, dead = F.col("topic").isin(*topics) & F.col("reason").isNull(), mine & F.col("reason").isNotNull()
     decoded = decoded.persist()
     try:
         for topic in topics:
-            rows = decoded.where((F.col("topic") == topic) & F.col("reason").isNull())
+            rows = decoded.where(lands & (F.col("topic") == topic))
             write_batch(rows.select(*POSITION_COLUMNS, "ts", "server_id", *FAMILY_METRICS[topic]),
                         os.path.join(out_dir, FAMILY_NAMES[topic]), batch_id)
-        # A stream of all topics also answers for messages whose topic is unknown.
-        mine = F.coalesce(F.col("topic").isin(*topics), F.lit(False)) | (
-            (F.col("status") == "unknown_topic") if set(topics) == set(TOPICS) else F.lit(False))
-        dead = decoded.where(mine & F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "value", "reason"
-        )
-        write_batch(dead, os.path.join(out_dir, dead_letter_folder(topics)), batch_id)
+        write_batch(decoded.where(dead).select("topic", "partition", "offset", "value", "reason"),
+                    os.path.join(out_dir, dead_letter_folder(topics)), batch_id)
+        write_batch(decoded.groupBy("topic", "partition").agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if(lands).alias("landed"), F.count_if(dead).alias("dead_letters"),
+            F.max("offset").alias("last_offset"), F.max("msg_time").alias("last_msg_time")), os.path.join(out_dir, ledger_folder(topics)), batch_id)
     finally:
         decoded.unpersist()
 
 
 def land_families(stream: DataFrame, out_dir: str, checkpoint_dir: str, topics: tuple[str, ...] = TOPICS,
-                  defaulted: bool = False, base_date: str = DEFAULT_BASE_DATE, available_now: bool = True,
-                  interval: str | None = "5 seconds"):
+                  defaulted: bool = False, base_date: str = DEFAULT_BASE_DATE, available_now: bool = True):
     """Start landing ``topics`` of ``stream``; returns the streaming query.
 
     With ``available_now`` the query lands everything available and stops.
-    Otherwise it runs continuously: a micro-batch every ``interval`` (batched
-    landing), or with ``interval=None`` a new micro-batch as soon as the last
-    one finishes (low-latency landing).
+    Otherwise it runs until stopped and starts a micro-batch as soon as the
+    last one is written and the source has messages for it.  Landing in larger
+    batches is up to the source: see
+    :func:`fleetwatch.sources.streams.broker_options`.
     """
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: land_batch(df, out_dir, bid, topics, defaulted, base_date)
     ).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    elif interval is not None:
-        writer = writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -102,6 +108,22 @@ def dead_letter_folder(topics: tuple[str, ...]) -> str:
     return "dead_letter_" + "_".join(FAMILY_NAMES[t] for t in topics)
 
 
+def ledger_folder(topics: tuple[str, ...]) -> str:
+    """Ledger of the stream landing ``topics``."""
+    return "ledger_" + "_".join(FAMILY_NAMES[t] for t in topics)
+
+
+def read_ledger(spark: SparkSession, out_dir: str, streams: Sequence[tuple[str, ...]] = (TOPICS,)) -> DataFrame:
+    """What the landing streams read and did with it, per batch, topic and partition."""
+    return reduce(DataFrame.unionByName, [read_batches(spark, os.path.join(out_dir, ledger_folder(t)), LEDGER_SCHEMA, keep_id=True)
+                                          for t in streams])
+
+
+def unbalanced_batches(ledger: DataFrame) -> DataFrame:
+    """Ledger entries whose landed rows and dead letters do not add up to the messages read."""
+    return ledger.where("landed + dead_letters <> messages")
+
+
 def read_dead_letters(spark: SparkSession, out_dir: str, streams: list[tuple[str, ...]]) -> DataFrame:
     """Messages the landing streams set aside, with the reason."""
     parts = [read_batches(spark, os.path.join(out_dir, dead_letter_folder(t)), DEAD_LETTER_SCHEMA) for t in streams]

@@ -29,10 +29,11 @@ def test_streams_ignore_file_layout(spark, sf0001, job):
 def test_only_one_json_object_decodes(spark):
     good = '{"ts": "13:40:00", "server_id": "server_1", "cpu_pct": 1.5}'
     values = [good, good + " tail", good + good, good + "," + good, good.replace('"', "'"), f"[{good}]", good[:-4], "", None,
+              good + "] anything", good + ',{"a":1}] {', good + ',{"_end_of_message":"1"}]', good + "]", good + ",{}", good + ",",
               good.replace("1.5", "NaN"), good.replace("1.5", "null"), "7"]
     rows = spark.createDataFrame(list(enumerate(values)), "i int, value string").withColumn("topic", F.lit("topic-cpu"))
     got = rows.withColumn("p", parse_payload("value")).select("i", decode_status("topic", "value", F.col("p")).alias("s")).collect()
-    assert [r.s for r in sorted(got)] == ["ok"] + ["not_json"] * 7 + ["tombstone", "ok", "ok", "not_json"]
+    assert [r.s for r in sorted(got)] == ["ok"] + ["not_json"] * 7 + ["tombstone"] + ["not_json"] * 6 + ["ok", "ok", "not_json"]
 
 
 def test_any_server_id_encodes_as_json(spark):

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetwatch.functions.timeparse import dated_time
 from fleetwatch.plans import broker, streams, wide
 from tests import brute
 
@@ -239,3 +242,39 @@ def test_incident_note_terms_brute_force(spark, msg_dir):
     want = sorted(((k, t, len(ids)) for (k, t), ids in per.items() if len(ids) >= 2), key=repr)
     got = _rows(incidents.incident_note_terms(spark, msg_dir), ["kind", "term", "incidents"])
     assert got == want
+
+
+def test_landing_ledger_accounts_for_every_message(spark, msg_dir, dec):
+    want = defaultdict(lambda: [0, 0, 0, -1, None])
+    for r in dec:
+        row = want[(r["topic"], r["partition"])]
+        row[0] += 1
+        row[1 if r["status"] == "ok" else 2] += 1
+        row[3] = max(row[3], r["offset"])
+        row[4] = max(row[4] or r["msg_time"], r["msg_time"])
+    got = {(r[0], r[1]): [_norm(v) for v in r[2:]] for r in streams.landing_ledger(spark, msg_dir).collect()}
+    assert got == want
+
+
+def test_bare_times_get_the_nearest_date(spark, msg_dir, dec):
+    want = []
+    for r in dec:
+        time = brute.parse_time(r.get("ts"))
+        if r["topic"] in brute.FAMILY and time:
+            bare = len(r["ts"].split()) == 1
+            if bare:
+                near = [datetime.combine(r["msg_time"].date() + timedelta(days=k), time.time()) for k in (-1, 0, 1)]
+                time = min(near, key=lambda t: (abs(t - r["msg_time"]), t))
+            want.append((r["topic"], r["partition"], r["offset"], r["server_id"], time, bare))
+    assert _rows(broker.date_bare_event_times(spark, msg_dir),
+                 ["topic", "partition", "offset", "server_id", "event_time", "bare"]) == sorted(want, key=repr)
+
+
+def test_dates_across_midnight(spark):
+    rows = [("23:59:58", "2026-03-10 00:00:03", "2026-03-09 23:59:58"), ("00:00:01", "2026-03-09 23:59:59", "2026-03-10 00:00:01"),
+            ("06:00:00.5", "2026-03-09 18:00:00.5", "2026-03-09 06:00:00.5"), ("06:00:00.6", "2026-03-09 18:00:00.5", "2026-03-09 06:00:00.6"),
+            ("06:00:00.4", "2026-03-09 18:00:00.5", "2026-03-10 06:00:00.4"), ("12:00:00", "1969-12-30 11:00:00", "1969-12-30 12:00:00"),
+            ("2020-01-01 10:00:00", "2026-03-09 18:00:00", "2020-01-01 10:00:00"), ("25:00:00", "2026-03-09 18:00:00", None)]
+    df = spark.createDataFrame(rows, "ts string, near string, want string")
+    wrong = df.where(~dated_time("ts", F.col("near").cast("timestamp")).eqNullSafe(F.col("want").cast("timestamp")))
+    assert wrong.collect() == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import CPU_MEM_REPORT
 from fleetwatch.plans import streams
-from fleetwatch.sources.streams import message_stream
+from fleetwatch.sources.streams import broker_options, message_stream, replay_files
 from fleetwatch.streaming.common import run_to_end
-from fleetwatch.streaming.landing import land_families, read_landed
+from fleetwatch.streaming.landing import land_families, read_landed, read_ledger, unbalanced_batches
 from tests import brute
 from tests.compare import assert_same, rows_of_spark
 
@@ -169,3 +170,31 @@ def test_dedup_across_batches_equals_single_batch(spark, sf001):
     got = C.read_deduplicated(spark, out).select("topic", "partition", "offset")
     want = streams.streaming_message_dedup(spark, sf001).select("topic", "partition", "offset")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_continuous_landing_takes_small_batches_without_waiting(spark, sf0001):
+    """Twelve waiting batches land one after another, well before any timer, and the ledger lists each."""
+    work = tempfile.mkdtemp(prefix="continuous-")
+    src, out = os.path.join(work, "messages"), os.path.join(work, "tables")
+    messages = spark.read.parquet(os.path.join(sf0001, "metric_messages.parquet")).limit(2400)
+    replay_files(messages.coalesce(1), src, 200)
+    query = land_families(message_stream(spark, src, max_files=1), out, os.path.join(work, "ck"), available_now=False)
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and read_ledger(spark, out).agg(F.sum("messages")).first()[0] != 2400:
+            assert query.isActive
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    ledger = read_ledger(spark, out)
+    per_batch = [r[0] for r in ledger.groupBy("batch_id").agg(F.sum("messages")).select("sum(messages)").collect()]
+    assert sum(per_batch) == 2400 and max(per_batch) <= 200
+    assert unbalanced_batches(ledger).isEmpty()
+    assert unbalanced_batches(ledger.withColumn("landed", F.col("landed") - 1)).count() == ledger.count()
+
+
+def test_broker_batches_start_by_size_or_delay():
+    assert broker_options(("a", "b"), "latest", 1000, 500, "5s") == {
+        "subscribe": "a,b", "startingOffsets": "latest", "maxOffsetsPerTrigger": "1000", "minOffsetsPerTrigger": "500",
+        "maxTriggerDelay": "5s"}
+    assert broker_options(("a",)) == {"subscribe": "a", "startingOffsets": "earliest"}
