@@ -5,7 +5,7 @@
     python -m fleetwatch.cli publish --data DIR --quarantine PATH (--out PATH | --kafka HOST:PORT)
     python -m fleetwatch.cli land --data DIR --out DIR [--defaulted] [--kafka HOST:PORT] [--continuous] [--starting latest] [--max-messages N]
     python -m fleetwatch.cli dedup-landed --data DIR --out DIR
-    python -m fleetwatch.cli refresh --data DIR --out DIR
+    python -m fleetwatch.cli refresh [net_disk] --data DIR --out DIR
     python -m fleetwatch.cli archive --data DIR --out DIR
     python -m fleetwatch.cli backfill --data DIR
     python -m fleetwatch.cli merge-incidents --data DIR --out DIR
@@ -124,11 +124,14 @@ def main(argv: list[str] | None = None) -> dict:
 
         result["rows"] = write_deduplicated_tables(spark, a.data, a.out)
     elif a.command == "refresh":
-        from fleetwatch.sources.tables import read_table
+        from fleetwatch.config import CPU_MEM_REPORT, REPORTS
+        from fleetwatch.sources.tables import table_path
         from fleetwatch.streaming.refresh import refresh_report
 
-        result.update(refresh_report(spark, read_table(spark, a.data, "cpu_landed"),
-                                     read_table(spark, a.data, "mem_landed"), a.out, base_date=a.base_date))
+        spec = REPORTS.get(a.report, CPU_MEM_REPORT)
+        left, right = ("net", "disk") if a.report == "net_disk" else ("cpu", "mem")
+        result.update(refresh_report(spark, table_path(a.data, f"{left}_landed"), table_path(a.data, f"{right}_landed"), a.out,
+                                     spec, a.base_date))
     elif a.command == "archive":
         from fleetwatch.plans.landed_upkeep import archive_landed
 

@@ -115,9 +115,13 @@ def alert_report(left: DataFrame | None, right: DataFrame | None, spec: ReportSp
     bounds are also returned as timestamps ``start_time, end_time`` for
     joins against other timed data.
     """
+    return report_of_windows(windowed_pairs(left, right, spec, base_date, offset_us, pairs), spec, with_times)
+
+
+def report_of_windows(windows: DataFrame, spec: ReportSpec, with_times: bool = False) -> DataFrame:
+    """Label, rank, trim and format the windows of :func:`windowed_pairs`."""
     rule = spec.rule
-    agg = windowed_pairs(left, right, spec, base_date, offset_us, pairs)
-    labelled = agg.withColumn("alert", classify(rule, F.col(rule.first), F.col(rule.second)))
+    labelled = windows.withColumn("alert", classify(rule, F.col(rule.first), F.col(rule.second)))
     trimmed = rank_trim(labelled, spec.skip, spec.keep)
     start = F.timestamp_micros(F.col("start_us"))
     end = F.timestamp_micros(F.col("start_us") + F.lit(spec.size_s * US))

@@ -15,6 +15,8 @@ the slide.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,20 +32,23 @@ def keyed_metric(
     base_date: str = DEFAULT_BASE_DATE,
     narrow_to_float: bool = False,
     prefix: str = "l",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce a (ts, server_id, metric) table to one row per sample key.
 
     Rows with a null server id or unreadable time never pair and are dropped.
     Columns: ``server_id, event_time, {prefix}_rows, {prefix}_n, {prefix}_sum,
-    {prefix}_max`` where ``_n`` counts non-null values.
+    {prefix}_max`` where ``_n`` counts non-null values.  Further columns ``by``
+    belong to the key.
     """
     value = F.col(metric).cast("float").cast("double") if narrow_to_float else F.col(metric).cast("double")
     keyed = df.select(
+        *by,
         F.col("server_id"),
         event_time("ts", base_date).alias("event_time"),
         value.alias("v"),
     ).where(F.col("server_id").isNotNull() & F.col("event_time").isNotNull())
-    return keyed.groupBy("server_id", "event_time").agg(
+    return keyed.groupBy(*by, "server_id", "event_time").agg(
         F.count(F.lit(1)).alias(f"{prefix}_rows"),
         F.count("v").alias(f"{prefix}_n"),
         F.sum("v").alias(f"{prefix}_sum"),

@@ -19,7 +19,7 @@ from fleetwatch.operators.alerts import alert_report
 from fleetwatch.operators.keyed_table import read_keyed
 from fleetwatch.session import use_utc, work_dir
 from fleetwatch.sources.streams import message_stream
-from fleetwatch.sources.tables import read_table, table_path
+from fleetwatch.sources.tables import table_path
 from fleetwatch.streaming import continuous as C
 from fleetwatch.streaming.common import read_batches, run_to_end
 from fleetwatch.streaming.landing import (
@@ -152,13 +152,8 @@ def streaming_server_last_seen(spark: SparkSession, data_dir: str, base_date: st
 def incremental_report_refresh(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Refresh a stored CPU/memory report from the landed tables; returns the stored report."""
     root = _prepare(spark, "incremental_report_refresh")
-    report_dir = os.path.join(root, "report")
-    cpu = read_table(spark, data_dir, "cpu_landed")
-    mem = read_table(spark, data_dir, "mem_landed")
-    refresh_report(spark, cpu, mem, report_dir, CPU_MEM_REPORT, base_date)
-    return read_stored_report(spark, report_dir).select(
-        "server_id", "window_start", "window_end", "avg_cpu", "avg_mem", F.coalesce("alert", F.lit("")).alias("alert")
-    )
+    refresh_report(spark, table_path(data_dir, "cpu_landed"), table_path(data_dir, "mem_landed"), root, CPU_MEM_REPORT, base_date)
+    return read_stored_report(spark, root)
 
 
 LATEST_KEYS = ["topic", "server_id"]

@@ -17,7 +17,7 @@ from fleetwatch.config import TOPICS
 from fleetwatch.sources.tables import MESSAGE_SCHEMA
 
 
-def _file_glob(path: str) -> str:
+def file_glob(path: str) -> str:
     """A path the file stream source accepts for a single file (a one-file glob)."""
     if os.path.isfile(path):
         return path[:-1] + "[" + path[-1] + "]"
@@ -58,7 +58,7 @@ def message_stream(spark: SparkSession, path: str | None = None, kafka: dict | N
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
         )
     bound = {} if max_files is None else {"maxFilesPerTrigger": str(max_files)}
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).options(**bound).parquet(_file_glob(path))
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).options(**bound).parquet(file_glob(path))
     return stream.where(F.col("topic").isin(*topics)) if topics != TOPICS else stream
 
 

@@ -8,13 +8,16 @@ import time
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from fleetwatch.config import CPU_MEM_REPORT
+from fleetwatch.config import CPU_MEM_REPORT, NET_DISK_REPORT
+from fleetwatch.operators.alerts import alert_report
 from fleetwatch.plans import streams
 from fleetwatch.sources.streams import broker_options, message_stream, replay_files
 from fleetwatch.streaming.common import run_to_end
 from fleetwatch.streaming.landing import land_families, read_landed, read_ledger, unbalanced_batches
+from fleetwatch.streaming.refresh import read_stored_report, refresh_report
 from tests import brute
 from tests.compare import assert_same, rows_of_spark
 
@@ -72,8 +75,6 @@ def test_streaming_cpu_mem_alerts_final_result(spark, sf001):
 
 
 def test_stream_report_equals_report_over_landed_rows(spark, sf001):
-    from fleetwatch.operators.alerts import alert_report
-
     landed = streams.land_all_families(spark, sf001)
     cpu = landed.where(F.col("topic") == "topic-cpu").select("ts", "server_id", "cpu_pct")
     mem = landed.where(F.col("topic") == "topic-mem").select("ts", "server_id", "mem_pct")
@@ -81,21 +82,26 @@ def test_stream_report_equals_report_over_landed_rows(spark, sf001):
                 rows_of_spark(alert_report(cpu, mem, CPU_MEM_REPORT)))
 
 
-def test_incremental_refresh_tracks_growth(spark, sf001):
-    from fleetwatch.operators.alerts import alert_report
-    from fleetwatch.sources.tables import read_table
-    from fleetwatch.streaming.refresh import refresh_report
-
+@pytest.mark.parametrize("spec, tables", [(CPU_MEM_REPORT, ("cpu_landed", "mem_landed")), (NET_DISK_REPORT, ("net_landed", "disk_landed"))])
+def test_refresh_reads_new_rows_and_writes_changed_windows(spark, sf0001, spec, tables):
+    """Growth, late rows, a moved grid and a rerun each leave the report that a full rebuild gives."""
     work = tempfile.mkdtemp(prefix="refresh-")
-    cpu = read_table(spark, sf001, "cpu_landed")
-    mem = read_table(spark, sf001, "mem_landed")
-    early = F.col("ts") < F.lit("14:30")
-    first = refresh_report(spark, cpu.where(early), mem.where(early), work)
-    second = refresh_report(spark, cpu, mem, work)
-    again = refresh_report(spark, cpu, mem, work)
-    stored = spark.read.parquet(work).select("server_id", "window_start", "window_end", "avg_cpu", "avg_mem", "alert")
-    assert first["inserted"] > 0 and sum(second.values()) > 0 and sum(again.values()) == 0
-    assert_same(rows_of_spark(stored), rows_of_spark(alert_report(cpu, mem, CPU_MEM_REPORT)))
+    paths, root = [os.path.join(work, t) for t in tables], os.path.join(work, "report")
+    landed = [spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")).withColumn("time", F.regexp_extract("ts", "[0-9:.]+$", 0)) for t in tables]
+    late = (F.col("time") > "14:10") & (F.col("time") < "14:11")
+    steps = [(F.col("time") > "14:00") & (F.col("time") < "15:00") & ~late, F.col("time") >= "15:00", late, F.col("time") <= "14:00"]
+    written = []
+    for step in steps:
+        for table, path in zip(landed, paths):
+            table.where(step).drop("time").write.mode("append").parquet(path)
+        done = refresh_report(spark, *paths, root, spec)
+        assert done["rows_read"] == sum(t.where(step).count() for t in landed)
+        written.append(done["windows_written"])
+        sides = [spark.read.parquet(p) for p in paths]
+        assert_same(rows_of_spark(read_stored_report(spark, root, spec)), rows_of_spark(alert_report(*sides, spec)))
+    servers = landed[0].select("server_id").distinct().count()
+    assert 0 < written[2] <= 9 * servers < written[0]
+    assert refresh_report(spark, *paths, root, spec) == {"rows_read": 0, "windows_written": 0}
 
 
 def test_alert_windows_emitted_early_are_final(spark, sf001):
