@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwatch.config import FAMILY_METRICS, FAMILY_NAMES, AlertRule
+from fleetwatch.sources.csv_records import csv_records
 
 WIDE_SCHEMA = "ts string, server_id string, cpu_pct string, mem_pct string, net_in string, net_out string, disk_io string"
 
@@ -31,7 +33,7 @@ LANDED_METRICS: dict[str, tuple[str, ...]] = {TOPIC_TABLES[topic]: metrics for t
 #: CSV text is quoted where needed and quotes inside it are doubled; white space at its ends belongs to it.
 CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 #: Text may hold line breaks.  A bare field stands for this null mark, which no text equals; a quoted empty one is empty.
-CSV_READ = {**CSV_TEXT, "lineSep": "\n", "multiLine": True, "nullValue": "\0"}
+CSV_READ = {**CSV_TEXT, "nullValue": "\0"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,26 +46,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_landed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a landed family CSV with a header, typed by position.
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of the CSV files at ``path``, typed by position; the first record of each file is a header.
 
-    Bad or missing numbers become null (permissive mode), as the landing
-    consumers wrote them.  Text may hold line breaks, so every file is read
-    by one task: keep files to a size that suits one.
+    Text may hold line breaks, and still many tasks share a file.  Bad or
+    missing numbers become null.
     """
-    return spark.read.options(**CSV_READ).csv(path, header=True, schema=LANDED_SCHEMAS[table], mode="PERMISSIVE")
+    return csv_records(spark, path).select(F.from_csv("record", schema, CSV_READ).alias("row")).select("row.*")
+
+
+def read_landed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a landed family CSV with a header, typed by position, as the landing consumers wrote it."""
+    return read_csv(spark, path, LANDED_SCHEMAS[table])
 
 
 def read_report_csv(spark: SparkSession, path: str, rule: AlertRule) -> DataFrame:
     """Read back an alert report written as CSV; a normal window's alert is an empty text again."""
     schema = (f"server_id string, window_start string, window_end string, {rule.first} double, {rule.second} double, "
               "alert string")
-    rows = spark.read.options(**CSV_READ).csv(path, header=True, schema=schema)
-    return rows.fillna("", ["server_id", "alert"])
+    return read_csv(spark, path, schema).fillna("", ["server_id", "alert"])
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a wide sample export CSV, every column as raw text, by header name."""
-    df = spark.read.csv(path, header=True, inferSchema=False)
-    cols = [c.split()[0] for c in WIDE_SCHEMA.split(",")]
-    return df.select(*[df[c].cast("string").alias(c) for c in cols])
+    names = spark.read.options(**CSV_READ).csv(path, header=True).columns
+    rows = read_csv(spark, path, ", ".join(f"`{name}` string" for name in names))
+    return rows.select(*[c.split()[0] for c in WIDE_SCHEMA.split(",")])

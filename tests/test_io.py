@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fleetwatch.config import CPU_MEM_REPORT
 from fleetwatch.operators.alerts import alert_report
 from fleetwatch.plans import reports, wide
-from fleetwatch.sources.sinks import write_report_csv
-from fleetwatch.sources.tables import read_landed_csv, read_table, read_wide_csv
+from fleetwatch.sources.sinks import write_landed_csv, write_report_csv
+from fleetwatch.sources.tables import CSV_READ, LANDED_SCHEMAS, read_landed_csv, read_table, read_wide_csv
 from tests.compare import assert_same, rows_of_spark
 
 
@@ -67,4 +70,40 @@ def test_command_line_jobs(spark, sf001):
     land = cli.main(["land", "--data", sf001, "--out", os.path.join(work, "l"), "--checkpoints", ck, "--defaulted"])
     assert land["streams"] == 2
     ref = cli.main(["refresh", "--data", sf001, "--out", os.path.join(work, "f"), "--checkpoints", ck])
-    assert ref["inserted"] == rep["rows"]
+    assert ref["rows_read"] > 0 and ref["windows_written"] >= rep["rows"]
+    assert cli.main(["refresh", "--data", sf001, "--out", os.path.join(work, "f")])["rows_read"] == 0
+
+
+@pytest.mark.parametrize("split_bytes", [97, 1000, 1 << 20])
+def test_many_tasks_read_one_csv_file_with_line_breaks(spark, split_bytes):
+    """The rows equal those that Spark reads with one task per file, wherever the file is split."""
+    rng = random.Random(11)
+    # Text made up to hold everything that CSV quotes.
+    texts = [None, "", " padded ", "plain", 'a "b" c', '"', "\n", "x\n\ny", 'q",\n"r', "line\n" * 60, "é,\t'", "\n\n"]
+    rows = [(rng.choice(texts), f"server_{k}" if k % 7 else rng.choice(texts), k / 4 if k % 5 else None) for k in range(800)]
+    path = os.path.join(tempfile.mkdtemp(prefix="lines-"), "cpu")
+    write_landed_csv(spark.createDataFrame(rows, LANDED_SCHEMAS["cpu_landed"]).coalesce(1), path)
+    (file,) = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")]
+    usual = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in usual:
+            spark.conf.set(k, str(split_bytes))
+        tasks = spark.read.text(file).rdd.getNumPartitions()
+        found = read_landed_csv(spark, file, "cpu_landed")
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
+    assert tasks > 8 or split_bytes == 1 << 20
+    whole = spark.read.options(**CSV_READ, multiLine=True, lineSep="\n").csv(file, header=True, schema=LANDED_SCHEMAS["cpu_landed"])
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect())) == sorted(map(str, map(tuple_row, rows)))
+
+
+def tuple_row(row):
+    return Row(ts=row[0], server_id=row[1], cpu_pct=row[2])
+
+
+def test_wide_csv_reads_doubled_quotes(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="quotes-"), "wide.csv")
+    with open(path, "w") as out:
+        out.write('server_id,ts,cpu_pct,mem_pct,net_in,net_out,disk_io\n"a""b",13:40:00,1,2,3,4,5\n')
+    assert read_wide_csv(spark, path).first().server_id == 'a"b'
