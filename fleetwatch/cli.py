@@ -3,7 +3,7 @@
     python -m fleetwatch.cli report cpu_mem --data DIR --out PATH
     python -m fleetwatch.cli wide-report net_disk --data DIR --out PATH --quarantine PATH
     python -m fleetwatch.cli publish --data DIR --quarantine PATH (--out PATH | --kafka HOST:PORT)
-    python -m fleetwatch.cli land --data DIR --out DIR [--defaulted] [--kafka HOST:PORT] [--continuous] [--starting latest] [--max-messages N]
+    python -m fleetwatch.cli land --data DIR --out DIR [--csv] [--defaulted] [--kafka HOST:PORT] [--continuous] [--starting latest] [--max-messages N]
     python -m fleetwatch.cli dedup-landed --data DIR --out DIR
     python -m fleetwatch.cli refresh [net_disk] --data DIR --out DIR
     python -m fleetwatch.cli archive --data DIR --out DIR
@@ -26,7 +26,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from fleetwatch.config import DEFAULT_BASE_DATE, TOPICS
+from fleetwatch.config import DEFAULT_BASE_DATE, FAMILY_NAMES, TOPICS
 from fleetwatch.session import shared_dir, use_utc
 from fleetwatch.streaming.landing import MESSAGES_PER_BATCH
 
@@ -103,22 +103,30 @@ def main(argv: list[str] | None = None) -> dict:
         from fleetwatch.sources.streams import message_stream
         from fleetwatch.sources.tables import table_path
         from fleetwatch.streaming.common import run_to_end
-        from fleetwatch.streaming.landing import WAITING_MESSAGES, WAITING_TIME, land_families, read_ledger, unbalanced_batches
+        from fleetwatch.streaming.landing import (
+            WAITING_MESSAGES, WAITING_TIME, land_families, land_family_csv, read_ledger, unbalanced_batches,
+        )
 
         src = None if kafka else table_path(a.data, "metric_messages")
         topics = ("topic-net", "topic-disk") if a.defaulted else TOPICS
         groups = [(t,) for t in topics] if a.defaulted else [topics]
         # The landing with defaults writes each message as soon as it can; the other one waits for a few hundred.
         waiting = {} if a.defaulted or not a.continuous else {"min_messages": WAITING_MESSAGES, "max_delay": WAITING_TIME}
-        queries = [
-            land_families(message_stream(spark, src, kafka, g, a.max_messages, starting=a.starting, **waiting), a.out,
-                          os.path.join(ck, "_".join(g)), g, a.defaulted, a.base_date, available_now=not a.continuous)
-            for g in groups
-        ]
+        if a.csv:
+            queries = [land_family_csv(message_stream(spark, src, kafka, (t,), a.max_messages, starting=a.starting), t,
+                                       os.path.join(a.out, FAMILY_NAMES[t]), os.path.join(ck, f"csv_{t}"), a.defaulted, a.base_date,
+                                       available_now=not a.continuous) for t in topics]
+        else:
+            queries = [
+                land_families(message_stream(spark, src, kafka, g, a.max_messages, starting=a.starting, **waiting), a.out,
+                              os.path.join(ck, "_".join(g)), g, a.defaulted, a.base_date, available_now=not a.continuous)
+                for g in groups
+            ]
         for q in queries:
             run_to_end(q)
         result["streams"] = len(queries)
-        result["unbalanced_batches"] = unbalanced_batches(read_ledger(spark, a.out, groups)).count()
+        if not a.csv:
+            result["unbalanced_batches"] = unbalanced_batches(read_ledger(spark, a.out, groups)).count()
     elif a.command == "dedup-landed":
         from fleetwatch.plans.landed_quality import write_deduplicated_tables
 

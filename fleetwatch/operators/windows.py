@@ -37,6 +37,8 @@ def keyed_metric(
     """Reduce a (ts, server_id, metric) table to one row per sample key.
 
     Rows with a null server id or unreadable time never pair and are dropped.
+    A table that already has an ``event_time`` is not parsed again, and keeps
+    the layout it is stored in.
     Columns: ``server_id, event_time, {prefix}_rows, {prefix}_n, {prefix}_sum,
     {prefix}_max`` where ``_n`` counts non-null values.  Further columns ``by``
     belong to the key.
@@ -45,7 +47,7 @@ def keyed_metric(
     keyed = df.select(
         *by,
         F.col("server_id"),
-        event_time("ts", base_date).alias("event_time"),
+        F.col("event_time") if "event_time" in df.columns else event_time("ts", base_date).alias("event_time"),
         value.alias("v"),
     ).where(F.col("server_id").isNotNull() & F.col("event_time").isNotNull())
     return keyed.groupBy(*by, "server_id", "event_time").agg(

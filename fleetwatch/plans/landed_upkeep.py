@@ -55,6 +55,19 @@ def archive_landed_by_hour(spark: SparkSession, data_dir: str, base_date: str =
     return reduce(DataFrame.unionByName, parts)
 
 
+def store_by_sample(rows: DataFrame, table: str, buckets: int = 200, base_date: str = DEFAULT_BASE_DATE) -> None:
+    """Append landed rows to the catalog table ``table``, bucketed and sorted by server and event time.
+
+    Reports over two such tables with as many ``buckets`` pair their samples
+    without a shuffle, and one busy server is spread over all buckets.  Rows
+    that never pair, without a server or a readable time, are left out.
+    """
+    use_utc(rows.sparkSession)
+    key = ["server_id", "event_time"]
+    timed = rows.withColumn("event_time", event_time("ts", base_date)).where("server_id is not null and event_time is not null")
+    timed.repartition(buckets, *key).write.mode("append").bucketBy(buckets, *key).sortBy(*key).saveAsTable(table)
+
+
 def backfill_missed_samples(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Samples in the message topics that their family's landed table lacks, as last delivered.
 

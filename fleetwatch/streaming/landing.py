@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_BASE_DATE, FAMILY_METRICS, FAMILY_NAMES, METRICS, TOPICS
 from fleetwatch.operators.decode import decode_messages
+from fleetwatch.sources.tables import CSV_TEXT
 from fleetwatch.streaming.common import read_batches, run_to_end, write_batch
 
 POSITION_COLUMNS = ["topic", "partition", "offset"]
@@ -91,6 +92,21 @@ def land_families(stream: DataFrame, out_dir: str, checkpoint_dir: str, topics:
     return writer.start()
 
 
+def land_family_csv(stream: DataFrame, topic: str, out_dir: str, checkpoint_dir: str, defaulted: bool = False,
+                    base_date: str = DEFAULT_BASE_DATE, available_now: bool = True):
+    """Start landing one topic as CSV files with a header, in Spark's own file sink; returns the streaming query.
+
+    ``out_dir`` gets ``ts``, ``server_id`` and the family's metrics.  The
+    sink's log names the files that count, so a batch that failed and is
+    repeated leaves nothing twice: read the folder as a whole, not by file.
+    Messages that do not fit are left to the landing with dead letters.
+    """
+    rows = decode_messages(stream.where(F.col("topic") == topic), base_date, 0.0 if defaulted else None).where(_reason(defaulted).isNull())
+    writer = (rows.select("ts", "server_id", *FAMILY_METRICS[topic]).writeStream.format("csv").options(**CSV_TEXT, header=True)
+              .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def read_landed(spark: SparkSession, out_dir: str, topics: tuple[str, ...] = TOPICS) -> DataFrame:
     """Rows landed so far for ``topics``, with null for the metrics of other families."""
     parts = []

@@ -5,18 +5,20 @@ from __future__ import annotations
 import os
 import tempfile
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetwatch.config import CPU_MEM_REPORT, NET_DISK_REPORT
 from fleetwatch.operators.alerts import alert_report
 from fleetwatch.plans import streams
 from fleetwatch.sources.streams import broker_options, message_stream, replay_files
+from fleetwatch.sources.tables import read_landed_csv
 from fleetwatch.streaming.common import run_to_end
-from fleetwatch.streaming.landing import land_families, read_landed, read_ledger, unbalanced_batches
+from fleetwatch.streaming.landing import land_families, land_family_csv, read_landed, read_ledger, unbalanced_batches
 from fleetwatch.streaming.refresh import read_stored_report, refresh_report
 from tests import brute
 from tests.compare import assert_same, rows_of_spark
@@ -204,3 +206,21 @@ def test_broker_batches_start_by_size_or_delay():
         "subscribe": "a,b", "startingOffsets": "latest", "maxOffsetsPerTrigger": "1000", "minOffsetsPerTrigger": "500",
         "maxTriggerDelay": "5s"}
     assert broker_options(("a",)) == {"subscribe": "a", "startingOffsets": "earliest"}
+
+
+def test_csv_landing_repeats_a_failed_batch_exactly_once(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="csv-landing-")
+    src, out, ck = (os.path.join(work, x) for x in ("messages", "cpu", "ck"))
+    messages = spark.read.parquet(os.path.join(sf0001, "metric_messages.parquet"))
+    replay_files(messages.coalesce(1), src, 1000)
+    stream = message_stream(spark, src, max_files=1)
+    last = messages.where("topic = 'topic-cpu'").agg(F.max("msg_time")).first()[0]
+    fails = stream.withColumn("value", F.when(F.col("msg_time") == last, F.raise_error(F.lit("made to fail"))).otherwise(F.col("value")))
+    with pytest.raises(StreamingQueryException):
+        run_to_end(land_family_csv(fails, "topic-cpu", out, ck))
+    landed_before = read_landed_csv(spark, out, "cpu_landed").count()
+    run_to_end(land_family_csv(stream, "topic-cpu", out, ck))
+    run_to_end(land_family_csv(stream, "topic-cpu", out, ck))
+    want = Counter((r["ts"], r["server_id"]) for r in brute.decoded(sf0001) if r["topic"] == "topic-cpu" and r["status"] == "ok")
+    found = Counter((r.ts, r.server_id) for r in read_landed_csv(spark, out, "cpu_landed").collect())
+    assert found == want and 0 < landed_before < sum(want.values())

@@ -6,14 +6,19 @@ import glob
 import json
 import os
 import tempfile
+import uuid
 from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fleetwatch import cli
+from fleetwatch.config import CPU_MEM_REPORT
+from fleetwatch.operators.alerts import alert_report
 from fleetwatch.operators.keyed_table import read_keyed
+from fleetwatch.operators.windows import keyed_metric, paired_keys
 from fleetwatch.plans import incidents, inventory, landed_upkeep, reports, streams
+from fleetwatch.plans.landed_upkeep import store_by_sample
 from fleetwatch.sources.sinks import write_landed_csv
 from fleetwatch.sources.streams import message_stream
 from fleetwatch.sources.tables import LANDED_TABLES, read_landed_csv, read_table
@@ -158,3 +163,23 @@ def test_command_line_reads_csv_and_merges_incidents(spark, sf0001):
     cli.main(["merge-incidents", "--data", sf0001, "--out", os.path.join(work, "incidents")])
     history = read_keyed(spark, os.path.join(work, "incidents", "history"), incidents.HISTORY_SCHEMA)
     assert_same(rows_of_spark(history), rows_of_spark(incidents.incident_state_history(spark, sf0001)))
+
+
+def test_samples_stored_by_bucket_pair_without_a_shuffle(spark, sf001):
+    names = {t: f"{t}_by_sample_{uuid.uuid4().hex}" for t in ("cpu_landed", "mem_landed")}
+    landed = {t: read_table(spark, sf001, t) for t in names}
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for t, name in names.items():
+            for half in (0, 1):
+                store_by_sample(landed[t].where(F.pmod(F.xxhash64("ts"), F.lit(2)) == half), name, buckets=8)
+        cpu, mem = (spark.table(name) for name in names.values())
+        pairs = paired_keys(keyed_metric(cpu, "cpu_pct", prefix="l"), keyed_metric(mem, "mem_pct", prefix="r"))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert_same(rows_of_spark(alert_report(cpu, mem, CPU_MEM_REPORT)), rows_of_spark(alert_report(*landed.values(), CPU_MEM_REPORT)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+        for name in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
