@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -77,8 +78,11 @@ class Formatter:
     def turn(self, number: int, role: str | None, parts: list[dict] | None) -> None:
         self.write(TURN + escape(role or "") + BODY)
         start = self.length
-        for part in [] if parts is None else parts:
-            self.visit(number, part)
+        for kind, near in groupby([] if parts is None else parts, key=lambda p: p["type"] if p["type"] in PLACEHOLDERS else "text"):
+            if kind == "text":  # escaped as one, since a control string may be spread over several parts
+                near = [{"type": kind, "text": "".join(part["text"] or "" for part in near)}]
+            for part in near:
+                self.visit(number, part)
         if role == "assistant":
             self.loss.append({"start": start, "end": self.length})
         self.write(END)

@@ -55,14 +55,17 @@ def _hash_texts(texts: list[str]) -> np.ndarray:
     return range_hashes(mix(_codes("".join(texts)).astype(np.uint64)), ends - sizes, ends)
 
 
-def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel | None:
+def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, most_words: int | None = WORDS,
+                    most_grams: int | None = GRAMS) -> LanguageModel | None:
     """Learn from about ``documents`` rows of ``id``, ``text`` and ``lang``; rows without a language are left out.
 
     The rows are chosen by a hash of the id, or of the text without one.  A
     language with less than an equal part of ``documents`` is learned from all
-    its rows, however large the others are.  What reaches the driver is bounded
-    by ``WORDS`` and ``GRAMS`` for each language.  None if there is nothing to
-    learn from.
+    its rows, however large the others are.  Rows that repeat an id are all
+    chosen or none.  Of each language the ``most_words`` most frequent words
+    and ``most_grams`` n-grams of each length are kept, which bounds the model
+    on the driver; None keeps all that the chosen rows have.  None if there is
+    nothing to learn from.
     """
     ship_code()
     labelled = labelled.where("lang is not null and text is not null")
@@ -84,8 +87,9 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     found = []
     rank = F.row_number().over(Window.partitionBy("size", "lang").orderBy(F.desc("n"), "term"))
     whole = F.sum("n").over(Window.partitionBy("size", "lang"))
-    for table, most in zip(tables, [WORDS] + [GRAMS] * LONGEST, strict=True):
-        found.append(table.withColumn("rank", rank).withColumn("total", whole).where(F.col("rank") <= most))
+    for table, most in zip(tables, [most_words] + [most_grams] * LONGEST, strict=True):
+        counts = table.withColumn("total", whole)
+        found.append(counts if most is None else counts.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank"))
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionByName(more)
@@ -188,17 +192,19 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     if model is None:
         return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, which workers can read without this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.tables))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LanguageModel(*shared.value)
         letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
         for batch in batches:
-            total, count = score_texts(batch.column("text").to_pylist(), shared.value, letters)
+            total, count = score_texts(batch.column("text").to_pylist(), known, letters)
             mean = total / np.maximum(count, 1)[:, None]
             likely = np.exp(mean - mean.max(axis=1, keepdims=True))
             best, sure = mean.argmax(axis=1), 1 / likely.sum(axis=1)
             has_letter = batch.column("has_letter").to_pylist()
-            names = [shared.value.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letter, strict=True)]
+            names = [known.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letter, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(names, pa.string()), pa.array(np.where(has_letter, sure, 0.0), pa.float64())],
                 names=["row", "lang_pred", "score"])

@@ -50,7 +50,7 @@ CLOSED_BY_SAME = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
 STRONG, UNSURE, INSIDE, NEXT, SIBLING = 12.0, 3.0, 4.0, 0.5, 1.0
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+    r"<!--.*?(?:-->|$)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>|<[!?/][^>]*>", re.S)
 _END = re.compile(r"</(" + "|".join(sorted(RAW | HIDDEN)) + r")(?=[\s/>])[^>]*>", re.I)
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -209,6 +209,38 @@ def minimum_cut(terminals: list[tuple[float, float]], ties: dict[tuple[int, int]
             room[b][a] += flow
 
 
+def label(terminals: list[tuple[float, float]], ties: dict[tuple[int, int], float]) -> list[bool]:
+    """The sides of :func:`minimum_cut`, found for all certain nodes at once.
+
+    A node whose terminals outweigh all its ties lies on the stronger one's
+    side in every minimum cut.  It then pulls its neighbours there, which may
+    make them certain too.  Only what stays open is cut.
+    """
+    spare = [a - b for a, b in terminals]
+    near: list[dict[int, float]] = [{} for _ in terminals]
+    for (a, b), capacity in ties.items():
+        near[a][b] = near[b][a] = near[a].get(b, 0.0) + capacity
+    side: list[bool | None] = [None] * len(terminals)
+    waiting = deque(range(len(terminals)))
+    while waiting:
+        k = waiting.popleft()
+        pull = sum(near[k].values())
+        if side[k] is None and (spare[k] > pull + 1e-9 or -spare[k] >= pull):
+            side[k] = spare[k] > pull
+            for other, capacity in near[k].items():
+                spare[other] += capacity if side[k] else -capacity
+                del near[other][k]
+                waiting.append(other)
+            near[k] = {}
+    rest = [k for k, s in enumerate(side) if s is None]
+    at = {k: n for n, k in enumerate(rest)}
+    cut = minimum_cut([(max(spare[k], 0.0), max(-spare[k], 0.0)) for k in rest],
+                      {(at[a], at[b]): capacity for a in rest for b, capacity in near[a].items() if a < b})
+    for k, kept in zip(rest, cut, strict=True):
+        side[k] = kept
+    return [bool(s) for s in side]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its content blocks in order, joined by line feeds."""
     blocks = text_blocks(html)
@@ -221,7 +253,7 @@ def main_text(html: str) -> str:
         if before is not None:
             ties[before, k] = ties.get((before, k), 0.0) + SIBLING
         last[id(block.element)] = k
-    keep = minimum_cut([evidence(b) for b in blocks], ties)
+    keep = label([evidence(b) for b in blocks], ties)
     return "\n".join(b.text for b, kept in zip(blocks, keep, strict=True) if kept)
 
 

@@ -35,8 +35,8 @@ def share_budget(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
     family = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
     filled = family.orderBy(F.col("supply") / F.col("weight"), *[c for c in nodes.columns if c not in parent])
     earlier = filled.rowsBetween(Window.unboundedPreceding, -1)
-    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0.0))
-    rate = (F.col("parent_budget") - before("supply")) / (F.sum("weight").over(family) - before("weight"))
+    taken = F.coalesce(F.sum("supply").over(earlier), F.lit(0.0))
+    rate = (F.col("parent_budget") - taken) / F.sum("weight").over(filled.rowsBetween(0, Window.unboundedFollowing))
     return (nodes.where("weight > 0").withColumn("rate", rate)
             .withColumn("full", F.col("supply") <= F.col("weight") * F.col("rate") * (1 + 1e-12))
             .withColumn("open_rate", F.max(F.when(~F.col("full"), F.col("rate"))).over(family))

@@ -2,17 +2,20 @@
 
 Every document is measured once.  Mergeable quantile sketches of the measures
 give the usual range of each language and source, and documents far outside it
-are rejected.  A source with few documents in a language uses the merged
-sketches of the whole language.
+are rejected.  A sketch counts values in buckets that each span ``WIDTH`` of
+their size, so equal data always give equal thresholds.  The sketch of the
+whole language counts as ``PRIOR`` more documents of each of its sources, so
+the thresholds of a source become its own as it grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.hashing import BYTE_VALUE, IS_GAP, mix, powers, text_rows, words
@@ -25,7 +28,8 @@ MAX_REPEAT_PERCENT = 50
 SPREADS = {"symbols_per_word": 0.05, "chars_per_word": 0.5, "dup_line_share": 0.15}
 #: How many spreads beyond a quartile a document may lie.
 REACH = 3.0
-MIN_GROUP = 200
+PRIOR = 200
+WIDTH = 0.01
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 
@@ -77,6 +81,35 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def usual_ranges(measured: DataFrame) -> DataFrame:
+    """``<measure>_min`` and ``<measure>_max`` of ``SPREADS`` for each ``g_lang`` and ``g_source``."""
+    step = log1p(WIDTH)
+    bucket = lambda m: F.when(F.col(m) > 0, F.round(F.ln(m) / step)).otherwise(-1e9).cast("int")
+    values = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), bucket(m).alias("bucket")) for m in SPREADS]))
+    own = stored(measured.select("lang", "source", values).groupBy("lang", "source", "measure", "bucket").agg(
+        F.count(F.lit(1)).alias("n")), "quality-rules")
+    whole = own.groupBy("lang", "measure", "bucket").agg(F.sum("n").alias("n")).withColumn(
+        "weight", F.col("n") * F.lit(float(PRIOR)) / F.sum("n").over(Window.partitionBy("lang", "measure")))
+    whole = whole.select(F.col("lang").alias("of"), "measure", "bucket", "weight")
+    lent = own.select("lang", "source").distinct().join(whole, F.col("lang").eqNullSafe(F.col("of"))).drop("of")
+    group = ["lang", "source", "measure"]
+    blend = lent.unionByName(own.withColumn("weight", F.col("n").cast("double")).drop("n")).groupBy(*group, "bucket").agg(F.sum("weight").alias("weight"))
+    blend = (blend.withColumn("below", F.sum("weight").over(Window.partitionBy(*group).orderBy("bucket")))
+             .withColumn("all", F.sum("weight").over(Window.partitionBy(*group))))
+
+    def quantile(q: float) -> Column:
+        lowest = F.min(F.when(F.col("below") >= q * F.col("all") - 1e-6, F.col("bucket")))
+        return F.when(lowest > -1e9, F.exp(lowest * step)).otherwise(0.0)
+
+    found = blend.groupBy(*group).agg(quantile(0.25).alias("low"), quantile(0.75).alias("high"))
+    limits = []
+    for m, spread in SPREADS.items():
+        room = REACH * F.greatest(F.col("high") - F.col("low"), F.lit(spread))
+        limits += [F.max(F.when(F.col("measure") == m, F.col("low") - room)).alias(f"{m}_min"),
+                   F.max(F.when(F.col("measure") == m, F.col("high") + room)).alias(f"{m}_max")]
+    return found.groupBy(F.col("lang").alias("g_lang"), F.col("source").alias("g_source")).agg(*limits)
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source") -> DataFrame:
     """Measure every document and decide whether it is ``kept``.
@@ -85,7 +118,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     over ``MAX_REPEAT_PERCENT`` percent of their words in repeated runs of
     three.  Of the rest, a document is kept if each measure lies within the
     adaptive range of its language and source; null languages and sources
-    are groups of their own.  One row per input row.
+    are groups of their own.  One row per input row, and repeated rows count
+    each.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                         F.col(source_col).alias("source"))
@@ -97,18 +131,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .withColumn("chars_per_word", F.col("word_chars") / per_word)
         .withColumn("dup_line_share", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))), "quality-rules")
 
-    own = stored(measured.where("not base_failed").groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in SPREADS]), "quality-rules")
-    whole = own.groupBy(F.col("lang").alias("whole_lang")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"whole_{m}") for m in SPREADS])
-    ranges = own.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang")))
-    limits = [F.col("lang").alias("g_lang"), F.col("source").alias("g_source")]
-    for m, spread in SPREADS.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"whole_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        room = REACH * F.greatest(high - low, F.lit(spread))
-        limits += [(low - room).alias(f"{m}_min"), (high + room).alias(f"{m}_max")]
-    limits = stored(ranges.select(*limits), "quality-rules")
+    limits = stored(usual_ranges(measured.where("not base_failed")), "quality-rules")
 
     inside = ~F.col("base_failed")
     for m in SPREADS:

@@ -42,7 +42,7 @@ def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: str = "key") -> DataFrame:
     """``docs`` with a long ``key`` that rows share only if they are the same document, with equal id and text.
 
     The key is the id.  Where rows with different texts repeat an id, one text
@@ -55,7 +55,7 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     several = small_side(stored(several.select("_id", "_first"), "document-keys"))
     own = F.shiftrightunsigned(F.xxhash64(number, text), 2).bitwiseOR(F.lit(1 << 62))
     other = number.isNull() | F.col("_first").isNotNull() & (digest != F.col("_first"))
-    return docs.join(several, number == F.col("_id"), "left").select(*docs.columns, F.when(other, own).otherwise(number).alias("key"))
+    return docs.join(several, number == F.col("_id"), "left").select(*docs.columns, F.when(other, own).otherwise(number).alias(key))
 
 
 def text_column(name: str = "text") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -42,6 +43,19 @@ def test_repeated_rows_are_cut_and_mixed_whole(spark, folder):
         assert sorted((r.doc_id, r.text) for r in stage(spark, table(spark, rows), folder[0]).collect()) == sorted(rows)
 
 
+def test_every_stage_leaves_other_columns_alone(spark, folder):
+    rng = random.Random(10)
+    names = ["key", "epoch", "kept", "spans", "n_bytes", "component_id", "score", "domain", "id"]
+    docs = table(spark, [(k, prose(rng, 80)) for k in range(3)])
+    for k, name in enumerate(names):
+        docs = docs.withColumn(name, F.lit(f"own {k}"))
+    for name, stage in corpus_pipeline.STAGES:
+        left = stage(spark, docs, folder[0])
+        own = [c for c in docs.columns if not (c == "epoch" and name == "source mix")]
+        assert sorted(map(tuple, left.select(*own).collect())) == sorted(map(tuple, docs.select(*own).collect())), name
+        assert stage(spark, docs.limit(0), folder[0]).count() == 0
+
+
 def test_every_stage_keeps_documents_without_id(spark, folder):
     path, leak = folder
     rng = random.Random(9)

@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 
 from fleetwatch.llm.components import components
 from fleetwatch.llm.decontaminate import contaminated
-from fleetwatch.llm.mixing import mix_sources
-from fleetwatch.llm.quality_rules import judge_quality
+from fleetwatch.llm.mixing import mix_sources, share_budget
+from fleetwatch.llm.quality_rules import judge_quality, usual_ranges
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,15 +56,22 @@ def test_leaks_equal_brute_force(spark):
         docs.append((200 + i, prose(rng, rng.randrange(400)) + " \n" + " ".join(words) + "\t" + prose(rng, 20)))
     docs.append((300, prose(rng, 40_000) + " " + items[3][1]))
 
-    def shingles(text):
-        words = WORD.findall((text or "").lower())
-        return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    def shingles(words, size):
+        return {tuple(words[k:k + size]) for k in range(len(words) - size + 1)}
 
-    want = {(d, i) for d, text in docs for i, item in items if (s := shingles(item)) and len(s & shingles(text)) >= 0.75 * len(s)}
+    split = {text: WORD.findall((text or "").lower()) for _, text in items + docs}
+    want = set()
+    for i, item in items:
+        size = min(5, len(split[item]))
+        own = shingles(split[item], size) if size else set()
+        want |= {(d, i) for d, text in docs if own and len(own & shingles(split[text], size)) >= 0.75 * len(own)}
     got = contaminated(spark.createDataFrame([(*d, 5) for d in docs], "doc_id long, text string, shingle int"),
                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
-    assert (300, 3) in want and (102, 6) in want
+    assert {(300, 3), (102, 6), (220, 6)} <= want  # item 6 has three words
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert contaminated(none, spark.createDataFrame(items, "item_id long, text string")).count() == 0
+    assert contaminated(spark.createDataFrame(docs * 2, "doc_id long, text string"), none.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
 def test_mix_follows_weights_and_passes_shortages_on(spark):
@@ -92,6 +99,25 @@ def test_mix_follows_weights_and_passes_shortages_on(spark):
     assert mix_sources(docs.limit(0), ["domain", "lang"], weights).count() == 0
 
 
+def test_budget_is_shared_under_any_weights(spark):
+    nodes = spark.createDataFrame([("a", 1.0, 5.0, 100.0), ("b", 1e-20, 50.0, 100.0), ("c", 1e-20, 500.0, 100.0), ("d", 0.0, 9.0, 100.0)],
+                                  "name string, weight double, supply double, parent_budget double")
+    got = {r.name: r.budget for r in share_budget(nodes, []).collect()}
+    assert got == {"a": 5.0, "b": 47.5, "c": 47.5}
+
+
+def test_quality_thresholds_are_the_same_in_every_run(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["en", None]), f"s{k % 3}", rng.random() / 9, 4 + rng.random(), 0.0) for k in range(3000)]
+    measured = spark.createDataFrame(rows, "lang string, source string, symbols_per_word double, chars_per_word double, dup_line_share double")
+    first, again = (sorted(usual_ranges(m).collect(), key=str) for m in (measured, measured.repartition(13)))
+    assert first == again and len(first) == 6
+    for r in first:
+        values = sorted(x[3] for x in rows if x[:2] == (r.g_lang, r.g_source))
+        low, high = values[len(values) // 4], values[3 * len(values) // 4]
+        assert abs(r.chars_per_word_max - (high + 3 * (high - low))) < 0.5 and abs(r.dup_line_share_min + 0.45) < 1e-9
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]
