@@ -301,3 +301,43 @@ def incident_note_terms(spark: SparkSession, data_dir: str, min_incidents: int =
         .agg(F.count_distinct("incident_id").alias("incidents"))
         .where(F.col("incidents") >= min_incidents)
     )
+
+
+DRAFT_KEY = ["report", "server_id", "opened_at"]
+#: What each report's alerts name: two kinds of trouble, and the words for them.
+NAMED_TROUBLE = {"cpu_mem": {"cpu": "CPU", "memory": "Memory"}, "net_disk": {"network": "Network|DDoS", "disk": "Disk"}}
+
+
+def draft_missing_tickets(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE, late_s: int = 240,
+                          least_windows: int = 4) -> DataFrame:
+    """A draft ticket for every unbroken stretch of alerts that no ticket of its server and kind covers.
+
+    One sample reaches three windows, so a stretch needs ``least_windows``.
+    A ticket may be opened ``late_s`` seconds after the stretch it reports.
+    """
+    alerts = both_reports(spark, data_dir, base_date, with_times=True).where("alert <> ''")
+    order = Window.partitionBy("report", "server_id").orderBy("start_time")
+    begins = F.coalesce(F.unix_micros("start_time") - F.unix_micros(F.lag("start_time").over(order)) != 10_000_000, F.lit(True))
+    kind = None
+    for report, (one, other) in {r: tuple(words.items()) for r, words in NAMED_TROUBLE.items()}.items():
+        first, second = (F.max(F.col("alert").rlike(word)) for _, word in (one, other))
+        named = F.when(first & second, f"{one[0]}+{other[0]}").when(first, one[0]).otherwise(other[0])
+        kind = F.when(F.first("report") == report, named) if kind is None else kind.otherwise(named)
+    stretches = alerts.withColumn("begins", begins.cast("int")).withColumn("stretch", F.sum("begins").over(order)).groupBy(
+        "report", "server_id", "stretch").agg(F.min("start_time").alias("opened_at"), F.max("end_time").alias("closed_at"), kind.alias("kind"),
+                                              F.count(F.lit(1)).alias("windows")).where(F.col("windows") >= least_windows).drop("stretch")
+    tickets = incident_latest_state(spark, data_dir).select(
+        F.col("server_id").alias("of"), F.when(F.col("kind").isin("cpu", "memory", "cpu+memory"), "cpu_mem").otherwise("net_disk").alias("about"),
+        (F.col("opened_at") - F.make_dt_interval(secs=F.lit(late_s))).alias("from"), F.col("closed_at").alias("until"))
+    covers = ((F.col("of") == F.col("server_id")) & (F.col("about") == F.col("report")) & (F.col("from") < F.col("closed_at"))
+              & (F.col("until").isNull() | (F.col("until") > F.col("opened_at"))))
+    return stretches.join(tickets, covers, "left_anti").select("report", "server_id", "opened_at", "closed_at", "kind", "windows")
+
+
+def store_drafts(drafts: DataFrame, table_dir: str) -> None:
+    """Merge drafts into a stored table; one that is drafted again replaces its earlier version."""
+    def longest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DRAFT_KEY).agg(F.max(F.struct("windows", "closed_at", "kind")).alias("d")).select(
+            *DRAFT_KEY, "d.closed_at", "d.kind", "d.windows")
+
+    merge_rows(drafts, table_dir, DRAFT_KEY, longest)

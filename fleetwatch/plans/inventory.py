@@ -13,6 +13,7 @@ from fleetwatch.functions.timeparse import event_time
 from fleetwatch.operators.keyed_table import merge_rows, read_keyed
 from fleetwatch.operators.latest import latest_by
 from fleetwatch.operators.sequence import with_previous
+from fleetwatch.plans.reports import both_reports
 from fleetwatch.session import use_utc, work_dir
 from fleetwatch.sources.tables import read_table
 
@@ -63,3 +64,17 @@ def server_inventory_history(spark: SparkSession, data_dir: str, base_date: str
     table = os.path.join(work_dir(spark, "server_inventory_history"), "table")
     update_inventory(read_table(spark, data_dir, "metric_messages"), table, base_date)
     return inventory_periods(read_keyed(spark, table, SEEN_SCHEMA))
+
+
+def alert_share_by_attribute(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """How often servers of each agent version, rack and zone alert, against all others in the same report."""
+    report = both_reports(spark, data_dir, base_date, with_times=True).select("report", "server_id", "start_time", (F.col("alert") != "").alias("alerts"))
+    periods = server_inventory_history(spark, data_dir, base_date).withColumnRenamed("server_id", "of")
+    during = (F.col("of") == F.col("server_id")) & (F.col("valid_from") <= F.col("start_time")) & (
+        F.col("valid_to").isNull() | (F.col("start_time") < F.col("valid_to")))
+    facts = F.inline(F.array(*[F.struct(F.lit(fact).alias("attribute"), F.col(fact).alias("value")) for fact in FACTS]))
+    shares = report.join(periods, during, "left").select("report", "server_id", "alerts", facts).groupBy("report", "attribute", "value").agg(
+        F.count_distinct("server_id").alias("servers"), F.count(F.lit(1)).alias("windows"), F.count_if("alerts").alias("alerting"))
+    whole = Window.partitionBy("report", "attribute")
+    others = [F.sum(c).over(whole) - F.col(c) for c in ("alerting", "windows")]
+    return shares.withColumns({"alert_share": F.col("alerting") / F.col("windows"), "other_share": F.try_divide(*others)})

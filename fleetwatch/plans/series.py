@@ -217,6 +217,8 @@ def cpu_mem_correlation(spark: SparkSession, data_dir: str, base_date: str = DEF
         t = _timed(spark, data_dir, table, base_date).select(
             "server_id", "event_time", F.col(metric).cast("double").alias("v")
         ).where(F.col("v").isNotNull() & ~F.isnan("v"))
+        # Centred at each server's mean, so that squares of large, almost equal values keep their differences.
+        t = t.join(t.groupBy("server_id").agg(F.avg("v").alias("mean")), "server_id").withColumn("v", F.col("v") - F.col("mean"))
         return t.groupBy("server_id", "event_time").agg(
             F.count(F.lit(1)).alias(f"{p}n"), F.sum("v").alias(f"{p}s"), F.sum(F.col("v") * F.col("v")).alias(f"{p}q"),
             F.min("v").alias(f"{p}lo"), F.max("v").alias(f"{p}hi"),

@@ -7,7 +7,8 @@ import json
 import os
 import tempfile
 import uuid
-from datetime import datetime
+from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from fleetwatch.config import CPU_MEM_REPORT
 from fleetwatch.operators.alerts import alert_report
 from fleetwatch.operators.keyed_table import read_keyed
 from fleetwatch.operators.windows import keyed_metric, paired_keys
-from fleetwatch.plans import incidents, inventory, landed_upkeep, reports, streams
+from fleetwatch.plans import incidents, inventory, landed_upkeep, reports, series, streams
 from fleetwatch.plans.landed_upkeep import store_by_sample
 from fleetwatch.sources.sinks import write_landed_csv
 from fleetwatch.sources.streams import message_stream
@@ -183,3 +184,53 @@ def test_samples_stored_by_bucket_pair_without_a_shuffle(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
         for name in names.values():
             spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_drafts_and_shares_equal_plain_python(spark, sf001):
+    """Both are derived again, row by row, from the collected report, tickets and inventory."""
+    report = [r.asDict() for r in reports.both_reports(spark, sf001, with_times=True).collect()]
+    tickets, periods = (job(spark, sf001).collect() for job in (incidents.incident_latest_state, inventory.server_inventory_history))
+    runs: dict = {}
+    for r in sorted((r for r in report if r["alert"]), key=lambda r: (r["report"], r["server_id"], r["start_time"])):
+        mine = runs.setdefault((r["report"], r["server_id"]), [])
+        if not mine or r["start_time"] - mine[-1][-1]["start_time"] != timedelta(seconds=10):
+            mine.append([])
+        mine[-1].append(r)
+    want = set()
+    for (name, server), mine in runs.items():
+        for rows in (x for x in mine if len(x) >= 4):
+            start, end, text = rows[0]["start_time"], rows[-1]["end_time"], " ".join(r["alert"] for r in rows)
+            covered = any(t.server_id == server and (t.kind in ("cpu", "memory", "cpu+memory")) == (name == "cpu_mem")
+                          and t.opened_at - timedelta(seconds=240) < end and (t.closed_at is None or t.closed_at > start) for t in tickets)
+            words = {"cpu": "CPU" in text, "memory": "Memory" in text} if name == "cpu_mem" else {
+                "network": "Network" in text or "DDoS" in text, "disk": "Disk" in text}
+            if not covered:
+                want.add((name, server, start, end, "+".join(k for k, there in words.items() if there), len(rows)))
+    drafts = incidents.draft_missing_tickets(spark, sf001)
+    assert {tuple(r) for r in drafts.collect()} == want and want
+    table = os.path.join(tempfile.mkdtemp(prefix="drafts-"), "table")
+    for _ in range(2):
+        incidents.store_drafts(drafts, table)
+    assert spark.read.parquet(table).count() == len(want)
+
+    held = defaultdict(list)
+    for r in report:
+        own = [p for p in periods if p.server_id == r["server_id"] and p.valid_from <= r["start_time"]
+               and (p.valid_to is None or r["start_time"] < p.valid_to)]
+        for fact in ("agent", "rack", "zone"):
+            held[r["report"], fact, own[0][fact] if own else None].append((r["server_id"], r["alert"] != ""))
+    got = {tuple(r[:3]): tuple(r[3:]) for r in inventory.alert_share_by_attribute(spark, sf001).collect()}
+    assert set(got) == set(held)
+    for (name, fact, value), rows in held.items():
+        rest = [a for (n, f, v), more in held.items() if (n, f) == (name, fact) and v != value for _, a in more]
+        alerting = sum(a for _, a in rows)
+        assert got[name, fact, value] == (len({s for s, _ in rows}), len(rows), alerting, alerting / len(rows), sum(rest) / len(rest) if rest else None)
+
+
+def test_correlation_of_an_almost_constant_server(spark):
+    folder = tempfile.mkdtemp(prefix="flat-")
+    for table, metric in (("cpu_landed", "cpu_pct"), ("mem_landed", "mem_pct")):
+        rows = [(f"13:40:{k:02}", "server_1", 99.5 + (k == 7) * 1e-5) for k in range(60)]
+        spark.createDataFrame(rows, f"ts string, server_id string, {metric} float").write.parquet(os.path.join(folder, f"{table}.parquet"))
+    (found,) = series.cpu_mem_correlation(spark, folder).collect()
+    assert found.n == 60 and abs(found.r - 1) < 1e-9
