@@ -8,6 +8,7 @@
     python -m fleetwatch.cli refresh [net_disk] --data DIR --out DIR
     python -m fleetwatch.cli archive --data DIR --out DIR
     python -m fleetwatch.cli backfill --data DIR
+    python -m fleetwatch.cli repair-landed --data DIR --out DIR
     python -m fleetwatch.cli merge-incidents --data DIR --out DIR
 
 ``--data`` is the folder holding the tables (``<name>.parquet``, or
@@ -44,7 +45,7 @@ def _session(name: str) -> SparkSession:
 def main(argv: list[str] | None = None) -> dict:
     p = argparse.ArgumentParser(prog="fleetwatch")
     p.add_argument("command", choices=["report", "wide-report", "stream-report", "publish", "land", "dedup-landed", "refresh", "archive",
-                                       "backfill", "merge-incidents"])
+                                       "backfill", "repair-landed", "merge-incidents"])
     p.add_argument("report", nargs="?", choices=["cpu_mem", "net_disk"])
     p.add_argument("--data", required=True)
     p.add_argument("--out")
@@ -148,6 +149,10 @@ def main(argv: list[str] | None = None) -> dict:
         from fleetwatch.plans.landed_upkeep import append_missed_samples
 
         result["appended"] = append_missed_samples(spark, a.data, a.base_date)
+    elif a.command == "repair-landed":
+        from fleetwatch.plans.landed_upkeep import write_repaired_tables
+
+        result["corrected"] = write_repaired_tables(spark, a.data, a.out, a.base_date)
     elif a.command == "merge-incidents":
         from fleetwatch.plans.incidents import update_incident_history, update_incidents
         from fleetwatch.sources.tables import read_table

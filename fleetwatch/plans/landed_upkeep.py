@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_BASE_DATE, METRICS
 from fleetwatch.functions.timeparse import event_time
-from fleetwatch.operators.decode import ok_messages
+from fleetwatch.operators.decode import decode_messages, ok_messages
 from fleetwatch.operators.keyed_table import read_if_there, replace_partitions
 from fleetwatch.operators.latest import latest_by
 from fleetwatch.session import held, use_utc, work_dir
@@ -96,3 +96,55 @@ def append_missed_samples(spark: SparkSession, data_dir: str, base_date: str = D
                 own = missed.where(F.col("topic") == topic).select("ts", "server_id", *LANDED_METRICS[table])
                 own.to(spark.createDataFrame([], LANDED_SCHEMAS[table]).schema).write.mode("append").parquet(table_path(data_dir, table))
     return {topic: counts.get(topic, 0) for topic in TOPIC_TABLES}
+
+
+SAMPLE_METRIC = ["server_id", "event_time", "metric"]
+
+
+def true_metrics(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """The value of each metric of each sample as the topics last delivered it; values that are no number do not count."""
+    use_utc(spark)
+    sent = decode_messages(read_table(spark, data_dir, "metric_messages"), base_date).where("server_id is not null and event_time is not null")
+    values = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("true_value")) for m in METRICS]))
+    each = sent.select("server_id", "event_time", "msg_time", "partition", "offset", values).where(
+        F.col("true_value").isNotNull() & ~F.isnan("true_value"))
+    return latest_by(each, SAMPLE_METRIC, ["msg_time", "partition", "offset"], ["true_value"])
+
+
+def _is_wrong(landed: Column, true: Column, table: str, metric: str) -> Column:
+    """Whether a landed value is missing or another number; values stored as floats are compared as such."""
+    true = true.cast("float") if f"{metric} float" in LANDED_SCHEMAS[table] else true
+    return true.isNotNull() & (landed.isNull() | F.isnan(landed) | (landed != true))
+
+
+def repair_landed_metrics(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+    """Metrics of samples that the landed tables hold wrongly, with the value from the topics and the number of wrong rows."""
+    true, parts = true_metrics(spark, data_dir, base_date), []
+    for table, metrics in LANDED_METRICS.items():
+        landed = read_table(spark, data_dir, table).withColumn("event_time", event_time("ts", base_date))
+        for metric in metrics:
+            both = landed.select("server_id", "event_time", F.lit(metric).alias("metric"), F.col(metric).alias("landed")).join(true, SAMPLE_METRIC)
+            parts.append(both.where(_is_wrong(F.col("landed"), F.col("true_value"), table, metric)).select(*SAMPLE_METRIC, "true_value"))
+    return reduce(DataFrame.unionByName, parts).groupBy(*SAMPLE_METRIC, "true_value").agg(F.count(F.lit(1)).alias("wrong_rows"))
+
+
+def write_repaired_tables(spark: SparkSession, data_dir: str, out_dir: str, base_date: str = DEFAULT_BASE_DATE) -> dict[str, int]:
+    """Write copies of the landed tables with the true metrics to the new folder ``out_dir``; returns corrected rows per metric.
+
+    All else stays as it is, repeated rows included.
+    """
+    counts = {}
+    with held(true_metrics(spark, data_dir, base_date), "repair") as true:
+        for table, metrics in LANDED_METRICS.items():
+            landed = read_table(spark, data_dir, table)
+            columns, rows = landed.columns, landed.withColumn("event_time", event_time("ts", base_date))
+            for metric in metrics:
+                own = true.where(F.col("metric") == metric).select("server_id", "event_time", F.col("true_value").alias(f"true_{metric}"))
+                rows = rows.join(own, ["server_id", "event_time"], "left").withColumn(
+                    f"wrong_{metric}", _is_wrong(F.col(metric), F.col(f"true_{metric}"), table, metric))
+            seen = Observation(f"repair_{table}")
+            rows = rows.observe(seen, *[F.count_if(f"wrong_{metric}").alias(metric) for metric in metrics])
+            fixed = {m: F.when(F.col(f"wrong_{m}"), F.col(f"true_{m}").cast(landed.schema[m].dataType)).otherwise(F.col(m)) for m in metrics}
+            rows.withColumns(fixed).select(*columns).write.parquet(table_path(out_dir, table))
+            counts |= seen.get
+    return counts

@@ -7,9 +7,10 @@ import json
 import os
 import tempfile
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -234,3 +235,36 @@ def test_correlation_of_an_almost_constant_server(spark):
         spark.createDataFrame(rows, f"ts string, server_id string, {metric} float").write.parquet(os.path.join(folder, f"{table}.parquet"))
     (found,) = series.cpu_mem_correlation(spark, folder).collect()
     assert found.n == 60 and abs(found.r - 1) < 1e-9
+
+
+def test_wrong_landed_metrics_are_found_and_repaired(spark, sf001):
+    tables = {"cpu_pct": "cpu", "mem_pct": "mem", "net_in": "net", "net_out": "net", "disk_io": "disk"}
+    true: dict = {}
+    for r in sorted(brute.decoded(sf001), key=lambda r: (r["msg_time"], r["partition"], r["offset"])):
+        for m in brute.FAMILY[r["topic"]]:
+            if r.get("server_id") and r["event_time"] and r[m] is not None and r[m] == r[m]:
+                true[r["server_id"], r["event_time"], m] = r[m]
+    want = Counter()
+    for m, name in tables.items():
+        for r in pq.read_table(os.path.join(sf001, f"{name}_landed.parquet")).to_pylist():
+            key = (r["server_id"], brute.parse_time(r["ts"]), m)
+            value = true.get(key)
+            if value is not None and r[m] != (float(np.float32(value)) if name in ("cpu", "mem") else value):
+                want[(*key, value)] += 1
+    got = {(r[0], r[1].replace(tzinfo=None), r[2], r[3]): r[4] for r in landed_upkeep.repair_landed_metrics(spark, sf001).collect()}
+    assert got == want and want
+    clean = os.path.join(tempfile.mkdtemp(prefix="repair-"), "clean")
+    corrected = cli.main(["repair-landed", "--data", sf001, "--out", clean])["corrected"]
+    assert corrected == {m: sum(n for k, n in want.items() if k[2] == m) for m in tables}
+    read_table(spark, sf001, "metric_messages").write.parquet(os.path.join(clean, "metric_messages.parquet"))
+    assert landed_upkeep.repair_landed_metrics(spark, clean).count() == 0
+    for table in LANDED_TABLES:
+        assert read_table(spark, clean, table).groupBy("ts", "server_id").count().exceptAll(
+            read_table(spark, sf001, table).groupBy("ts", "server_id").count()).count() == 0
+
+
+def test_landing_as_csv_from_the_command_line(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="land-csv-")
+    assert cli.main(["land", "--csv", "--data", sf0001, "--out", out]) == {"command": "land", "streams": 4}
+    want = streams.land_all_families(spark, sf0001).where("topic = 'topic-disk'").count()
+    assert read_landed_csv(spark, os.path.join(out, "disk"), "disk_landed").count() == want > 0
