@@ -22,6 +22,8 @@ from fleetwatch.llm.tables import ship_code, small_side, stored, text_column
 FEATURES = 1 << 18
 #: About so many rated documents are learned from, in one task.
 TRAINING_DOCUMENTS = 20_000
+#: A grade is learned from at least about so many of its documents, if it has them.
+LEAST_DOCUMENTS = 100
 STEPS, BATCH, RATE, DECAY, RARE = 900, 256, 0.15, 2e-5, 5
 
 _LETTER = np.array([chr(b).isalpha() or b >= 0x80 for b in range(256)])
@@ -82,13 +84,17 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, documents: int = TRAINING_
     """Fit on about ``documents`` of the rated ``docs``, chosen by a hash of the id.
 
     ``docs`` has ``id`` and ``text``; ``ratings`` has ``id`` and ``grade``,
-    an integer from 0 on.  Ratings that are null are left out.  None if no
+    an integer from 0 on.  Ratings that are null are left out.  A rare grade
+    keeps about ``LEAST_DOCUMENTS``, however large the others are.  None if no
     rated document is found.
     """
     ship_code()
     ratings = ratings.where("id is not null and grade >= 0")
-    share = documents / max(1, ratings.count())
-    chosen = stored(ratings.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sizes = stored(ratings.groupBy("grade").agg(F.count(F.lit(1)).alias("rows")), "grading")
+    rows = sizes.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    share = F.greatest(F.lit(documents / max(1, rows)), F.lit(LEAST_DOCUMENTS) / F.col("rows"))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
+    chosen = stored(ratings.join(small_side(sizes), "grade").where(drawn < F.floor(share * 1_000_000) + 1)
                     .groupBy("id").agg(F.min("grade").cast("int").alias("grade")), "grading")
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,6 +70,14 @@ def test_held_out_grades(spark):
     assert got[5000][1:] == got[5001][1:]
 
 
+def test_rare_top_grade_is_learned_beside_many_others(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, "xa", 12), i % 2) for i in range(6000)] + [(9000 + i, prose(rng, "yb", 12), 2) for i in range(20)]
+    docs = spark.createDataFrame(rows, "id long, text string, grade int")
+    _, thresholds = learn_grades(docs.drop("grade"), docs.select("id", "grade"), documents=60)
+    assert len(thresholds) == 2
+
+
 def test_nothing_to_learn_grades_from(spark):
     docs = spark.createDataFrame([(1, "a")], "id long, text string")
     model = learn_grades(docs, spark.createDataFrame([(2, 1)], "id long, grade int"))
