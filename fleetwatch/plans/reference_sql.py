@@ -507,6 +507,16 @@ FROM i CROSS JOIN m LEFT JOIN s ON s.server_id = i.server_id AND s.metric = m.me
 GROUP BY i.incident_id, m.metric
 """
 
+QUERIES["even_metric_series"] = f"""
+WITH s AS (SELECT DISTINCT server_id, metric, t, v FROM ({_EVERY_SAMPLE}) WHERE server_id IS NOT NULL AND t IS NOT NULL AND isfinite(v)),
+p AS (SELECT server_id, metric, time_bucket(INTERVAL 10 SECOND, t) AS slot, avg(v) AS v FROM s GROUP BY 1, 2, 3),
+n AS (SELECT *, lead(slot) OVER w AS slot2, lead(v) OVER w AS v2 FROM p WINDOW w AS (PARTITION BY server_id, metric ORDER BY slot))
+SELECT server_id, metric, slot AS slot_start, v AS value, false AS filled FROM n
+UNION ALL
+SELECT server_id, metric, slot + k * INTERVAL 10 SECOND, v + (v2 - v) * (k * 10) / epoch(slot2 - slot), true
+FROM n, range(1, 6) AS steps(k) WHERE slot2 - slot <= INTERVAL 60 SECOND AND slot + k * INTERVAL 10 SECOND < slot2
+"""
+
 QUERIES["archive_landed_by_hour"] = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, date_trunc('hour', t) AS hour, count(*) AS rows, count(DISTINCT server_id) AS servers, "
     f"min(t) AS first_time, max(t) AS last_time FROM (SELECT server_id, {event_time_sql('ts')} AS t FROM {t}) GROUP BY 2" for t in _LANDED)

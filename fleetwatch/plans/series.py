@@ -24,6 +24,8 @@ from fleetwatch.session import use_utc
 from fleetwatch.sources.tables import read_table
 
 US = 1_000_000
+#: The landed tables and the metrics of each.
+LANDED_METRICS = {"cpu_landed": ("cpu_pct",), "mem_landed": ("mem_pct",), "net_landed": ("net_in", "net_out"), "disk_landed": ("disk_io",)}
 
 
 def _timed(spark: SparkSession, data_dir: str, table: str, base_date: str) -> DataFrame:
@@ -60,12 +62,40 @@ def per_minute_rollup(spark: SparkSession, data_dir: str, base_date: str = DEFAU
     return rows.groupBy("server_id", "minute").agg(*aggs)
 
 
+def even_metric_series(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE, slot_s: int = 10,
+                       longest_gap_s: int = 60) -> DataFrame:
+    """Each server's metrics as evenly spaced series: the mean of every slot, with short gaps filled.
+
+    Samples that were landed again count once.  Between two slots with values
+    that start ``longest_gap_s`` apart at most, the empty ones lie on the
+    straight line between both.  Samples are reduced to slots first, so even a
+    busy server has one row per slot when its slots are put in order.
+    """
+    parts = []
+    for table, metrics in LANDED_METRICS.items():
+        landed = _timed(spark, data_dir, table, base_date)
+        for m in metrics:
+            parts.append(landed.select("server_id", F.lit(m).alias("metric"), F.unix_micros("event_time").alias("t"),
+                                       F.col(m).cast("double").alias("v")))
+    finite = ~F.isnan("v") & (F.abs("v") < float("inf"))
+    samples = reduce(DataFrame.unionByName, parts).where(finite).distinct()
+    second = F.floor(F.col("t") / F.lit(US * slot_s)) * slot_s
+    slots = samples.groupBy("server_id", "metric", second.alias("slot")).agg(F.avg("v").alias("v"))
+    order = Window.partitionBy("server_id", "metric").orderBy("slot")
+    gap = F.col("slot") - F.lag("slot").over(order)
+    steps = F.when(gap <= longest_gap_s, gap / slot_s).otherwise(1).cast("int")
+    rows = slots.select("*", F.lag("v").over(order).alias("before"), F.coalesce(steps, F.lit(1)).alias("steps")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)).alias("back"))
+    on_line = F.col("v") + (F.col("before") - F.col("v")) * (F.col("back") / F.col("steps"))
+    return rows.select("server_id", "metric", F.timestamp_seconds(F.col("slot") - F.col("back") * slot_s).alias("slot_start"),
+                       F.when(F.col("back") == 0, F.col("v")).otherwise(on_line).alias("value"), (F.col("back") > 0).alias("filled"))
+
+
 def per_server_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and metric: count, mean, sample standard deviation, min and max."""
     use_utc(spark)
     parts = []
-    for table, metrics in (("cpu_landed", ("cpu_pct",)), ("mem_landed", ("mem_pct",)),
-                           ("net_landed", ("net_in", "net_out")), ("disk_landed", ("disk_io",))):
+    for table, metrics in LANDED_METRICS.items():
         df = read_table(spark, data_dir, table).where(F.col("server_id").isNotNull())
         for m in metrics:
             parts.append(df.select("server_id", F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")))
