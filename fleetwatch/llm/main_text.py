@@ -1,20 +1,24 @@
 """Main text of web pages by minimum-cut labelling of their text blocks.
 
-Each block of a page is tied to a content terminal and a boilerplate terminal
-with the strength of the evidence for either.  Neighbouring blocks, and blocks
-next to each other in the same element, are tied to one another.  The minimum
-cut between the terminals labels all blocks of a page at once: it follows
-strong evidence and otherwise keeps neighbours together.
+A classifier gives each block of a page its log-odds of being content, and ties
+it that strongly to a content or a boilerplate terminal.  Neighbouring blocks,
+and blocks next to each other in the same element, are tied to one another.
+The minimum cut between the terminals labels all blocks of a page at once: it
+follows strong evidence and otherwise keeps neighbours together.
+
+The classifier is a logistic regression.  It learns from pages that mark their
+article, and so tells content from boilerplate on pages that do not.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +52,18 @@ LAYOUT_WORDS = set(
 READER_WORDS = {"comment", "comments", "disqus", "replies", "reply", "respond"}
 CLOSED_BY_SAME = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
-STRONG, UNSURE, INSIDE, NEXT, SIBLING = 12.0, 3.0, 4.0, 0.5, 1.0
+#: How much an element's tag or name speaks for boilerplate.
+UNSURE, STRONG = 1, 2
+#: What the classifier looks at, with the log-odds expected of each before any page is seen.
+EXPECTED = {"any block": -1.0, "ten words, counted twice at most": 1.0, "ends like a sentence": 0.5, "mostly links": -2.0,
+            "tag of prose": 1.0, "inside a marked article": 6.0, "unsure name": -4.5, "name or tag of boilerplate": -12.0}
+PRIOR = np.array(list(EXPECTED.values()))
+#: About so many pages are learned from.
+TRAINING_PAGES = 2000
+#: Pull of the expected log-odds, against the mean loss per block.
+TRUST = 0.006
+#: Ties between neighbouring blocks, and between those of one element.
+NEXT, SIBLING = 0.5, 1.0
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>|<[!?/][^>]*>", re.S)
 _END = re.compile(r"</(" + "|".join(sorted(RAW | HIDDEN)) + r")(?=[\s/>])[^>]*>", re.I)
@@ -60,7 +75,7 @@ _WORDS = re.compile(r"[a-z]+")
 @dataclass
 class Element:
     tag: str
-    boilerplate: float
+    boilerplate: int
     content: bool
 
 
@@ -71,7 +86,7 @@ class Block:
     linked: int
 
 
-def name_evidence(name: str, heading: bool) -> float:
+def name_evidence(name: str, heading: bool) -> int:
     """How much a class, id or role speaks for boilerplate, judged as a whole.
 
     Ids inside the article's element often come from a ``heading``; of those,
@@ -79,7 +94,7 @@ def name_evidence(name: str, heading: bool) -> float:
     """
     words = set(_WORDS.findall(name)) - LAYOUT_WORDS
     if not words or not words <= BOILERPLATE_WORDS | UNSURE_WORDS:
-        return 0.0
+        return 0
     return STRONG if words & (READER_WORDS if heading else BOILERPLATE_WORDS) else UNSURE
 
 
@@ -143,10 +158,10 @@ def text_blocks(html: str) -> list[Block]:
                 continue
             if tag in CLOSED_BY_SAME and opened and opened[-1].tag == tag:
                 opened.pop()
-            parent = opened[-1] if opened else Element("", 0.0, False)
+            parent = opened[-1] if opened else Element("", 0, False)
             named = [(m[1].lower(), n) for m in _NAMES.finditer(token["rest"]) for n in (m[2] or m[3] or m[4] or "").lower().split()]
             content = parent.content or tag in CONTENT_TAGS or ("role", "main") in named
-            aside = STRONG if tag in BOILERPLATE_TAGS or tag == "header" and not parent.content else 0.0
+            aside = STRONG if tag in BOILERPLATE_TAGS or tag == "header" and not parent.content else 0
             if tag not in ("html", "body", "article", "main"):
                 aside = max([aside, *(name_evidence(n, content and kind == "id") for kind, n in named)])
             opened.append(Element(tag, max(parent.boilerplate, aside), content))
@@ -159,16 +174,64 @@ def text_blocks(html: str) -> list[Block]:
 _BLOCK_SET = frozenset(BLOCKS)
 
 
-def evidence(block: Block) -> tuple[float, float]:
-    """Capacities to the content and the boilerplate terminal."""
-    element = block.element
-    words = block.text.count(" ") + 1
-    content = min(words / 10, 2.0) + (0.5 if block.text[-1] in ".!?…。:;\"”»" else 0.0)
-    boilerplate = 1.0 + 2.0 * (2 * block.linked > len(block.text))
-    if element is not None:
-        content += INSIDE * element.content + 1.0 * (element.tag in PROSE_TAGS)
-        boilerplate += element.boilerplate
-    return content, boilerplate
+def block_features(block: Block) -> tuple[float, ...]:
+    """What the classifier knows of a block, in the order of ``EXPECTED``."""
+    element = block.element or Element("", 0, False)
+    return (1.0, min(block.text.count(" ") + 1, 20) / 10, float(block.text[-1] in ".!?…。:;\"”»"), float(2 * block.linked > len(block.text)),
+            float(element.tag in PROSE_TAGS), float(element.content), float(element.boilerplate == UNSURE), float(element.boilerplate == STRONG))
+
+
+def labelled_blocks(html: str) -> Iterator[tuple[tuple[float, ...], bool]]:
+    """Features of each block of a page that marks its article, and whether the block is content.
+
+    Each block comes a second time as if nothing were marked or named, so that
+    marks and names do not hide what the text itself tells.  Blocks with an
+    unsure name are left out.
+    """
+    blocks = text_blocks(html)
+    if any(b.element and b.element.content for b in blocks):
+        for block in blocks:
+            seen = block_features(block)
+            *text, inside, unsure, boilerplate = seen
+            if not unsure:
+                yield seen, bool(inside and not boilerplate)
+                yield (*text, 0.0, 0.0, 0.0), bool(inside and not boilerplate)
+
+
+def fit_blocks(features: np.ndarray, content: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log-odds per feature that make the labels likeliest, given what is expected of them (Newton's method)."""
+    weights, share = PRIOR.copy(), counts / counts.sum()
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(features @ weights, -50, 50)))
+        slope = features.T @ (share * (chance - content)) + TRUST * (weights - PRIOR)
+        bend = (features.T * (share * chance * (1 - chance))) @ features + TRUST * np.eye(len(PRIOR))
+        step = np.linalg.solve(bend, slope)
+        weights -= step / max(1.0, np.abs(step).max())
+    return weights
+
+
+def learn_blocks(pages: DataFrame, html_col: str = "html", training_pages: int = TRAINING_PAGES) -> np.ndarray:
+    """Fit the block classifier on about ``training_pages`` of ``pages``, chosen by a hash of the page.
+
+    Equal blocks are counted by Spark; there are under 2,000 different ones,
+    whatever the size of the pages.  Without a page that marks its article the
+    expected log-odds are returned.
+    """
+    ship_code()
+    drawn = F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, training_pages / max(1, pages.count())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(row for h in batch.column("html") for row in labelled_blocks(h.as_py()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f for f, _ in found], pa.list_(pa.float64())), pa.array([c for _, c in found], pa.bool_()),
+                 pa.array(found.values(), pa.int64())], names=["features", "content", "blocks"])
+
+    rows = (pages.select(text_column(html_col).alias("html")).where(drawn).mapInArrow(run, "features array<double>, content boolean, blocks long")
+            .groupBy("features", "content").agg(F.sum("blocks").alias("blocks")).orderBy("features", "content").collect())
+    if not rows:
+        return PRIOR
+    return fit_blocks(*(np.array([r[k] for r in rows], dtype=float) for k in range(3)))
 
 
 def minimum_cut(terminals: list[tuple[float, float]], ties: dict[tuple[int, int], float]) -> list[bool]:
@@ -241,9 +304,14 @@ def label(terminals: list[tuple[float, float]], ties: dict[tuple[int, int], floa
     return [bool(s) for s in side]
 
 
-def main_text(html: str) -> str:
-    """The article of a page: its content blocks in order, joined by line feeds."""
+def main_text(html: str, weights: np.ndarray = PRIOR) -> str:
+    """The article of a page: its content blocks in order, joined by line feeds.
+
+    ``weights`` are the classifier's, from :func:`learn_blocks`.
+    """
     blocks = text_blocks(html)
+    if not blocks:
+        return ""
     ties: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
     for k, block in enumerate(blocks):
@@ -253,24 +321,26 @@ def main_text(html: str) -> str:
         if before is not None:
             ties[before, k] = ties.get((before, k), 0.0) + SIBLING
         last[id(block.element)] = k
-    keep = label([evidence(b) for b in blocks], ties)
+    odds = (np.array([block_features(b) for b in blocks]) @ weights).tolist()
+    keep = label([(max(x, 0.0), max(-x, 0.0)) for x in odds], ties)
     return "\n".join(b.text for b, kept in zip(blocks, keep, strict=True) if kept)
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, html_col: str = "html", weights: np.ndarray = PRIOR) -> DataFrame:
     """Replace the column ``html_col`` of ``pages`` by ``text``, the main text of the page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     reader comments are left out.  A null or empty page, or one without an
-    article, gives an empty text.  One row per input row; a column that is
-    already named ``text`` is replaced.
+    article, gives an empty text.  One row per input row, repeated ones too; a
+    column that is already named ``text`` is replaced.  ``weights`` come from
+    :func:`learn_blocks`.
     """
     ship_code()
     others = [c for c in pages.columns if c not in (html_col, "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([main_text(h.as_py()) for h in batch.column("html")], pa.string())
+            texts = pa.array([main_text(h.as_py(), weights) for h in batch.column("html")], pa.string())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), texts], names=[*others, "text"])
 
     return pages.select(*others, text_column(html_col).alias("html")).mapInArrow(

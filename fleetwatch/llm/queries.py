@@ -15,7 +15,7 @@ from fleetwatch.llm.filter_audit import audit_filters
 from fleetwatch.llm.grading import grade_documents, learn_grades
 from fleetwatch.llm.language import identify_language, learn_languages
 from fleetwatch.llm.licenses import find_licenses, license_summary
-from fleetwatch.llm.main_text import extract_main_text
+from fleetwatch.llm.main_text import extract_main_text, learn_blocks
 from fleetwatch.llm.mixing import mix_sources
 from fleetwatch.llm.near_duplicates import near_duplicate_groups
 from fleetwatch.llm.quality_rules import judge_quality
@@ -96,9 +96,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every page."""
+    """The main text of every page, told from boilerplate by what the pages that mark their article have in common."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
-    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_main_text(pages, weights=learn_blocks(pages)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import time
 from hashlib import sha256
 
 from fleetwatch.llm.chat_format import CONTROL, PART, Formatter, escape, format_conversations, read_back, unescape
-from fleetwatch.llm.main_text import extract_main_text, label, main_text, minimum_cut
+from fleetwatch.llm.main_text import PRIOR, extract_main_text, label, learn_blocks, main_text, minimum_cut
 from fleetwatch.llm.queries import conversation_digests
 from fleetwatch.llm.url_rules import judge_urls
 
@@ -54,6 +54,35 @@ def test_names_of_article_parts():
     assert main_text(f"<article><p>{prose}</p>{related}</article><div class=site-footer><p>{prose}</p></div>") == prose
 
 
+def test_learned_from_pages_that_mark_their_article(spark):
+    """Pages made up for this test: without marks and names, only what was learned keeps the notice out."""
+    def page(k: int, marked: bool) -> str:
+        prose = "".join(f"<p>{'Some words of prose ' * (2 + (k + j) % 4)}and an end.</p>" for j in range(4))
+        menu = "".join(f"<li><a href=/{j}>Place {j}</a>" for j in range(5))
+        notice = f"<div{' class=cookies' * marked}>A notice that reads like a sentence and is as long as one in the text.</div>"
+        around = ("nav", "article", "footer") if marked else ("div", "div", "div")
+        return "<{0}><ul>{3}</ul></{0}>{4}<{1}>{5}</{1}><{2}>Imprint</{2}>".format(*around, menu, notice, prose)
+
+    marked = spark.createDataFrame([(page(k, True),) for k in range(40)] + [(None,), ("",)], "html string")
+    weights = learn_blocks(marked)
+    assert (weights == learn_blocks(marked.repartition(5))).all()
+    for k in range(40):
+        want = main_text(page(k, True), weights)
+        assert want.count("\n") == 3 and main_text(page(k, False), weights) == want != main_text(page(k, False))
+    links = "<article><h2>Links</h2><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></article>"
+    assert main_text(links, weights) == "Links\nOne\nTwo"
+    byline = "<article><div class=byline>By A. Writer</div><p>Some words.</p><div class=related><a href=/a>Another page</a></div></article>"
+    assert main_text(byline, weights) == "By A. Writer\nSome words."
+    assert (learn_blocks(marked.limit(0)) == PRIOR).all()
+    assert (learn_blocks(spark.createDataFrame([("<p>No mark",)], "html string")) == PRIOR).all()
+
+
+def test_no_pages_and_repeated_pages(spark):
+    rows = spark.createDataFrame([(1, "<p>Some text"), (1, "<p>Some text")], "page_id long, html string")
+    assert [tuple(r) for r in extract_main_text(rows).collect()] == [(1, "Some text")] * 2
+    assert extract_main_text(rows.limit(0)).collect() == []
+
+
 def test_stray_quotes_in_tags():
     prose = "A long paragraph of ordinary prose that goes on for quite a few words and then ends, as they do."
     for tag in ("<p title=it's>", '<p data-h=5">', "<p title='a>b' x=\"c>d\">", "<p title = 'it'>", "<p '>", '<p a="b" "c">'):
