@@ -54,14 +54,16 @@ CLOSED_BY_SAME = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
 #: How much an element's tag or name speaks for boilerplate.
 UNSURE, STRONG = 1, 2
-#: What the classifier looks at, with the log-odds expected of each before any page is seen.
-EXPECTED = {"any block": -1.0, "ten words, counted twice at most": 1.0, "ends like a sentence": 0.5, "mostly links": -2.0,
-            "tag of prose": 1.0, "inside a marked article": 6.0, "unsure name": -4.5, "name or tag of boilerplate": -12.0}
-PRIOR = np.array(list(EXPECTED.values()))
+#: What the classifier looks at in a text, with the log-odds expected of each before any page is seen.
+IN_TEXT = {"any block": -1.0, "ten words, counted twice at most": 1.0, "ends like a sentence": 0.5, "mostly links": -2.0, "tag of prose": 1.0}
+#: The same inside a marked article, which is learned apart: what is rare there need not be boilerplate.
+IN_ARTICLE = IN_TEXT | {"any block": 3.0}
+IN_NAMES = {"unsure name": -3.0, "name or tag of boilerplate": -12.0}
+PRIOR = np.array([*IN_TEXT.values(), *IN_ARTICLE.values(), *IN_NAMES.values()])
 #: About so many pages are learned from.
 TRAINING_PAGES = 2000
 #: Pull of the expected log-odds, against the mean loss per block.
-TRUST = 0.006
+TRUST = 0.003
 #: Ties between neighbouring blocks, and between those of one element.
 NEXT, SIBLING = 0.5, 1.0
 _TOKEN = re.compile(
@@ -174,28 +176,30 @@ def text_blocks(html: str) -> list[Block]:
 _BLOCK_SET = frozenset(BLOCKS)
 
 
-def block_features(block: Block) -> tuple[float, ...]:
-    """What the classifier knows of a block, in the order of ``EXPECTED``."""
+def block_features(block: Block, hidden: bool = False) -> tuple[float, ...]:
+    """What the classifier knows of a block, in the order of ``PRIOR``; with ``hidden`` as if nothing were marked or named."""
     element = block.element or Element("", 0, False)
-    return (1.0, min(block.text.count(" ") + 1, 20) / 10, float(block.text[-1] in ".!?…。:;\"”»"), float(2 * block.linked > len(block.text)),
-            float(element.tag in PROSE_TAGS), float(element.content), float(element.boilerplate == UNSURE), float(element.boilerplate == STRONG))
+    text = (1.0, min(block.text.count(" ") + 1, 20) / 10, float(block.text[-1] in ".!?…。:;\"”»"), float(2 * block.linked > len(block.text)),
+            float(element.tag in PROSE_TAGS))
+    unseen = (0.0,) * len(text)
+    if hidden:
+        return *text, *unseen, 0.0, 0.0
+    return *(unseen + text if element.content else text + unseen), float(element.boilerplate == UNSURE), float(element.boilerplate == STRONG)
 
 
 def labelled_blocks(html: str) -> Iterator[tuple[tuple[float, ...], bool]]:
     """Features of each block of a page that marks its article, and whether the block is content.
 
-    Each block comes a second time as if nothing were marked or named, so that
-    marks and names do not hide what the text itself tells.  Blocks with an
-    unsure name are left out.
+    Each block comes a second time with marks and names hidden, which teaches
+    what the text itself tells.  Blocks with an unsure name are left out.
     """
     blocks = text_blocks(html)
     if any(b.element and b.element.content for b in blocks):
         for block in blocks:
-            seen = block_features(block)
-            *text, inside, unsure, boilerplate = seen
-            if not unsure:
-                yield seen, bool(inside and not boilerplate)
-                yield (*text, 0.0, 0.0, 0.0), bool(inside and not boilerplate)
+            element = block.element or Element("", 0, False)
+            if element.boilerplate != UNSURE:
+                for hidden in (False, True):
+                    yield block_features(block, hidden), element.content and not element.boilerplate
 
 
 def fit_blocks(features: np.ndarray, content: np.ndarray, counts: np.ndarray) -> np.ndarray:
