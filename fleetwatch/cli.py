@@ -3,6 +3,7 @@
     python -m fleetwatch.cli report cpu_mem --data DIR --out PATH
     python -m fleetwatch.cli wide-report net_disk --data DIR --out PATH --quarantine PATH
     python -m fleetwatch.cli publish --data DIR --quarantine PATH (--out PATH | --kafka HOST:PORT)
+    python -m fleetwatch.cli publish --new-files --data DIR --quarantine PATH (--out PATH | --kafka HOST:PORT) [--csv] [--continuous]
     python -m fleetwatch.cli land --data DIR --out DIR [--csv] [--defaulted] [--kafka HOST:PORT] [--continuous] [--starting latest] [--max-messages N]
     python -m fleetwatch.cli dedup-landed --data DIR --out DIR
     python -m fleetwatch.cli refresh [net_disk] --data DIR --out DIR
@@ -13,7 +14,9 @@
 
 ``--data`` is the folder holding the tables (``<name>.parquet``, or
 ``<name>.csv`` for ``report --csv``); ``wide-report`` and ``publish`` also take
-the path of a CSV export that ends in ``.csv``.  Progress
+the path of a CSV export that ends in ``.csv``.  With ``--new-files``,
+``--data`` is a folder that export files are added to, and only those not
+published before are.  Progress
 and state go under ``--checkpoints`` (default: the session's
 ``spark.checkpoint.dir``).  Each command prints a JSON summary with the rows
 it wrote.
@@ -58,6 +61,7 @@ def main(argv: list[str] | None = None) -> dict:
     p.add_argument("--max-messages", type=int, default=MESSAGES_PER_BATCH)
     p.add_argument("--single-file", action="store_true")
     p.add_argument("--csv", action="store_true")
+    p.add_argument("--new-files", action="store_true")
     p.add_argument("--base-date", default=DEFAULT_BASE_DATE)
     a = p.parse_args(argv)
     spark = _session(a.command)
@@ -95,6 +99,15 @@ def main(argv: list[str] | None = None) -> dict:
         left = read_landed(spark, tables, (topics[0],)).select("ts", "server_id", spec.left_metric)
         right = read_landed(spark, tables, (topics[1],)).select("ts", "server_id", spec.right_metric)
         result["rows"] = write_report_csv(alert_report(left, right, spec, a.base_date), a.out, a.single_file)
+    elif a.command == "publish" and a.new_files:
+        from fleetwatch.plans.wide import publish_new_files
+        from fleetwatch.streaming.common import run_to_end
+
+        queries = publish_new_files(spark, a.data, a.quarantine, a.checkpoints or os.path.join(a.quarantine, "_progress"),
+                                    {"path": a.out} if a.out else dict(kafka or {}), a.csv, available_now=not a.continuous)
+        for q in queries:
+            run_to_end(q)
+        result["streams"] = len(queries)
     elif a.command == "publish":
         from fleetwatch.plans.wide import run_publish
 

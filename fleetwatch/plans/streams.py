@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.config import CPU_MEM_REPORT, DEFAULT_BASE_DATE, NET_DISK_REPORT, TOPICS
+from fleetwatch.config import CPU_MEM_REPORT, DEFAULT_BASE_DATE, NET_DISK_REPORT, REPORTS, TOPICS
 from fleetwatch.operators.alerts import alert_report
 from fleetwatch.operators.keyed_table import read_keyed
 from fleetwatch.session import use_utc, work_dir
@@ -25,10 +25,12 @@ from fleetwatch.streaming.common import read_batches, run_to_end
 from fleetwatch.streaming.landing import (
     LANDED_COLUMNS, land_defaulted, land_required, read_dead_letters, read_landed, read_ledger,
 )
+from fleetwatch.streaming.notify import notify_changes, read_notifications
 from fleetwatch.streaming.refresh import read_stored_report, refresh_report
 
 CPU_MEM_TOPICS = ("topic-cpu", "topic-mem")
 NET_DISK_TOPICS = ("topic-net", "topic-disk")
+REPORT_TOPICS = {"cpu_mem": CPU_MEM_TOPICS, "net_disk": NET_DISK_TOPICS}
 
 
 def _prepare(spark: SparkSession, job: str) -> str:
@@ -93,24 +95,22 @@ def streaming_net_disk_alerts(spark: SparkSession, data_dir: str, base_date: str
     return _alerts(spark, data_dir, "streaming_net_disk_alerts", NET_DISK_REPORT, NET_DISK_TOPICS, base_date)
 
 
-def alert_changes(windows: DataFrame) -> DataFrame:
-    """Windows whose ``alert`` differs from the one before of the same report and server, with ``previous_alert``.
-
-    A server counts as normal (an empty alert) before its first window.  A
-    server has one window every ten seconds at most, whatever it sends.
-    """
-    before = F.lag("alert", 1, "").over(Window.partitionBy("report", "server_id").orderBy("window_start"))
-    return windows.withColumn("previous_alert", before).where("alert <> previous_alert")
-
-
 def streaming_alert_notifications(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """One row each time a server's alert begins, changes or ends in the continuous alert windows of either report."""
-    cpu_mem = _alerts(spark, data_dir, "alert_notifications", CPU_MEM_REPORT, CPU_MEM_TOPICS, base_date)
-    net_disk = _alerts(spark, data_dir, "alert_notifications", NET_DISK_REPORT, NET_DISK_TOPICS, base_date)
-    columns = ["report", "server_id", "window_start", "alert"]
-    windows = cpu_mem.withColumn("report", F.lit("cpu_mem")).select(*columns).unionByName(
-        net_disk.withColumn("report", F.lit("net_disk")).select(*columns))
-    return alert_changes(windows).select("report", "server_id", "window_start", "previous_alert", "alert")
+    root = _prepare(spark, "alert_notifications")
+    windows = {report: os.path.join(root, report) for report in REPORTS}
+    running = []
+    for report, topics in REPORT_TOPICS.items():
+        stream = message_stream(spark, table_path(data_dir, "metric_messages"), topics=topics)
+        running.append(C.windowed_alerts(stream, REPORTS[report], topics, windows[report], os.path.join(root, f"{report}_progress"),
+                                         base_date=base_date))
+    for query in running:
+        run_to_end(query)
+    for report, topics in REPORT_TOPICS.items():  # the table ends here, so nothing can change the open windows
+        C.close_windows(spark, windows[report], REPORTS[report], topics, base_date=base_date)
+    out = os.path.join(root, "notifications")
+    run_to_end(notify_changes(spark, windows, out, os.path.join(root, "notified")))
+    return read_notifications(spark, out)
 
 
 def streaming_topic_minute_counts(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:

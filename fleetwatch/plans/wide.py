@@ -8,8 +8,11 @@ numbers; see :mod:`fleetwatch.functions.numbers` for the rule.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.config import CPU_MEM_REPORT, DEFAULT_BASE_DATE, METRICS, NET_DISK_REPORT
 from fleetwatch.functions.timeparse import event_time
@@ -17,9 +20,12 @@ from fleetwatch.operators.alerts import alert_report
 from fleetwatch.operators.fanout import fan_out, parsed_wide, publish_reason, wide_reject_reason
 from fleetwatch.session import use_utc
 from fleetwatch.sources.sinks import write_table
+from fleetwatch.sources.streams import wide_stream
 from fleetwatch.sources.tables import read_table, read_wide_csv
 
 WIDE_COLUMNS = ["ts", "server_id", *METRICS]
+#: How messages are sent to the broker.
+PRODUCER = {"kafka.compression.type": "gzip", "kafka.acks": "1", "kafka.batch.size": "262144", "kafka.linger.ms": "50"}
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,10 @@ def publish_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide lines that are not published, with the reason."""
-    wide = _wide(spark, data_dir)
+    return _rejected(_wide(spark, data_dir))
+
+
+def _rejected(wide: DataFrame) -> DataFrame:
     return wide.select(*WIDE_COLUMNS, publish_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
@@ -69,13 +78,34 @@ def run_publish(spark: SparkSession, data_dir: str, quarantine_path: str, sink:
         from pyspark.sql import Observation
 
         obs = Observation("published")
-        opts = {"kafka.compression.type": "gzip", "kafka.acks": "1", "kafka.batch.size": "262144",
-                "kafka.linger.ms": "50", **sink}
-        msgs.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("kafka").options(**opts).save()
+        msgs.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("kafka").options(**PRODUCER, **sink).save()
         sent = int(obs.get["rows"])
     return {"quarantined": bad, "published": sent}
 
 
+def publish_new_files(spark: SparkSession, export_dir: str, quarantine_dir: str, progress_dir: str, sink: dict, csv: bool = False,
+                      available_now: bool = True) -> list[StreamingQuery]:
+    """Start publishing the export files in ``export_dir`` that were not published before; returns the running queries.
+
+    One stream sends the messages to ``sink``, as in :func:`run_publish`, and
+    another one sets bad lines aside.  Both remember under ``progress_dir``
+    which files they have read, so a rerun takes new files only.  The Parquet
+    folder and the quarantine get every line once; the broker may get the
+    messages of a batch again if sending it was interrupted.  With
+    ``available_now`` the queries stop after the files there are.
+    """
+    use_utc(spark)
+
+    def start(rows: DataFrame, progress: str, target: dict) -> StreamingQuery:
+        options = target if "path" in target else PRODUCER | target
+        writer = (rows.writeStream.format("parquet" if "path" in target else "kafka").options(**options)
+                  .option("checkpointLocation", os.path.join(progress_dir, progress)))
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    return [start(fan_out(parsed_wide(wide_stream(spark, export_dir, csv))), "messages", sink),
+            start(_rejected(wide_stream(spark, export_dir, csv)), "quarantine", {"path": quarantine_dir})]
+
+
 def _wide_report(spark: SparkSession, data_dir: str, spec, base_date: str) -> DataFrame:
     """A report of the wide export paired with itself (each line with every line of its key)."""
     from fleetwatch.operators.windows import self_paired_keys

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import TOPICS
-from fleetwatch.sources.tables import MESSAGE_SCHEMA
+from fleetwatch.sources.tables import CSV_READ, MESSAGE_SCHEMA, WIDE_SCHEMA
 
 
 def file_glob(path: str) -> str:
@@ -62,6 +62,16 @@ def message_stream(spark: SparkSession, path: str | None = None, kafka: dict | N
     return stream.where(F.col("topic").isin(*topics)) if topics != TOPICS else stream
 
 
+def wide_stream(spark: SparkSession, path: str, csv: bool = False) -> DataFrame:
+    """Streaming DataFrame of the sample export files in the folder ``path``, every column as raw text.
+
+    CSV files need a header with the columns in the order of ``WIDE_SCHEMA``;
+    another one stops the stream.
+    """
+    files = spark.readStream.schema(WIDE_SCHEMA)
+    return files.options(**CSV_READ, header=True, enforceSchema=False, multiLine=True).csv(path) if csv else files.parquet(path)
+
+
 def replay_files(messages: DataFrame, path: str, messages_per_file: int = 1000) -> None:
     """Write stored messages to ``path`` in broker order, in files of ``messages_per_file`` at most.
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from fleetwatch import cli
 from fleetwatch.config import CPU_MEM_REPORT
 from fleetwatch.operators.alerts import alert_report
 from fleetwatch.plans import reports, wide
@@ -55,7 +56,6 @@ def test_report_csv_round_trip_and_row_count(spark, sf001):
 
 
 def test_command_line_jobs(spark, sf001):
-    from fleetwatch import cli
 
     work = tempfile.mkdtemp(prefix="cli-")
     ck = os.path.join(work, "ck")
@@ -107,3 +107,29 @@ def test_wide_csv_reads_doubled_quotes(spark):
     with open(path, "w") as out:
         out.write('server_id,ts,cpu_pct,mem_pct,net_in,net_out,disk_io\n"a""b",13:40:00,1,2,3,4,5\n')
     assert read_wide_csv(spark, path).first().server_id == 'a"b'
+
+
+@pytest.mark.parametrize("csv", [False, True])
+def test_only_new_export_files_are_published(spark, csv):
+    root = tempfile.mkdtemp(prefix="publish-")
+    export, out, bad = (os.path.join(root, name) for name in ("export", "out", "bad"))
+    # Samples made up for this test; the second one of each file has a metric that is no number.
+    schema = "ts string, server_id string, cpu_pct string, mem_pct string, net_in string, net_out string, disk_io string"
+
+    def add(server: str) -> None:
+        rows = [("14:00:00", server, "1.5", " 2", "3e0", "4", "5"), ("14:00:05", server, "n/a", "2", "3", "4", "5")]
+        write = spark.createDataFrame(rows, schema).coalesce(1).write.mode("append")
+        write.csv(export, header=True, escape='"', ignoreLeadingWhiteSpace=False) if csv else write.parquet(export)
+
+    def published() -> tuple[list, list]:
+        args = ["publish", "--new-files", "--data", export, "--out", out, "--quarantine", bad]
+        assert cli.main(args + ["--csv"] * csv)["streams"] == 2
+        keys = sorted(r.key for r in spark.read.parquet(out).collect())
+        return keys, sorted((r.server_id, r.reason) for r in spark.read.parquet(bad).select("server_id", "reason").collect())
+
+    add('a "1"\nb')
+    keys, reasons = published()
+    assert keys == ['a "1"\nb'] * 4 and len(reasons) == 1
+    assert published() == (keys, reasons)
+    add("server_2")
+    assert published() == (keys + ["server_2"] * 4, reasons + [("server_2", reasons[0][1])])

@@ -8,10 +8,11 @@ import os
 import tempfile
 import uuid
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetwatch import cli
@@ -25,7 +26,8 @@ from fleetwatch.sources.sinks import write_landed_csv
 from fleetwatch.sources.streams import message_stream
 from fleetwatch.sources.tables import LANDED_TABLES, read_landed_csv, read_table
 from fleetwatch.streaming import continuous
-from fleetwatch.streaming.common import run_to_end
+from fleetwatch.streaming.common import run_to_end, write_batch
+from fleetwatch.streaming.notify import notify_changes, read_notifications
 from tests import brute
 from tests.compare import assert_same, rows_of_spark
 
@@ -125,10 +127,36 @@ def test_dead_letters_and_landed_rows_add_up(spark, sf001):
 
 
 def test_alerts_are_notified_once_per_change(spark):
-    rows = [("r", "s", n, alert) for n, alert in enumerate(["", "hot", "hot", "full", "", ""])] + [("r", "t", 9, "hot")]
-    got = streams.alert_changes(spark.createDataFrame(rows, "report string, server_id string, window_start int, alert string"))
-    assert sorted((r.server_id, r.window_start, r.previous_alert, r.alert) for r in got.collect()) == [
-        ("s", 1, "", "hot"), ("s", 3, "hot", "full"), ("s", 4, "full", ""), ("t", 9, "", "hot")]
+    """Windows made up for this test come in batches; one batch is written again, as after a restart."""
+    root = tempfile.mkdtemp(prefix="notify-")
+    schema = "server_id string, window_start timestamp, alert string"
+
+    def run(batch: int | None, rows: list[tuple[str, int, str]]) -> list[tuple]:
+        if batch is not None:
+            stamped = [(server, datetime(2026, 3, 9, 14, 0, s, tzinfo=timezone.utc), alert) for server, s, alert in rows]
+            write_batch(spark.createDataFrame(stamped, schema), os.path.join(root, "cpu_mem", "windows"), batch)
+        windows = {report: os.path.join(root, report) for report in ("cpu_mem", "net_disk")}
+        run_to_end(notify_changes(spark, windows, os.path.join(root, "out"), os.path.join(root, "progress")))
+        got = read_notifications(spark, os.path.join(root, "out")).select("server_id", F.second("window_start"), "previous_alert", "alert")
+        return sorted(tuple(r) for r in got.collect())
+
+    assert run(None, []) == []
+    first = [("s", 1, "", "hot")]
+    assert run(0, [("s", 2, "hot"), ("s", 0, ""), ("s", 1, "hot")]) == first
+    assert run(None, []) == first
+    assert run(0, [("s", 0, ""), ("s", 1, "hot"), ("s", 2, "hot")]) == first
+    assert run(1, [("s", 3, "full"), ("s", 4, ""), ("s", 5, ""), ("t", 9, "hot")]) == [
+        *first, ("s", 3, "hot", "full"), ("s", 4, "full", ""), ("t", 9, "", "hot")]
+
+
+def test_notifications_equal_changes_of_all_windows(spark, sf001):
+    got = rows_of_spark(streams.streaming_alert_notifications(spark, sf001))
+    order = Window.partitionBy("server_id").orderBy("window_start")
+    want = []
+    for report, job in (("cpu_mem", streams.streaming_cpu_mem_alerts), ("net_disk", streams.streaming_net_disk_alerts)):
+        changes = job(spark, sf001).withColumn("before", F.lag("alert", 1, "").over(order)).where("alert <> before")
+        want += rows_of_spark(changes.select(F.lit(report), "server_id", "window_start", "before", "alert"))
+    assert got and got == sorted(want, key=lambda r: tuple(map(str, r)))
 
 
 def test_reports_survive_csv(spark, sf001):
