@@ -162,9 +162,9 @@ def isolation_anomaly_scores(spark: SparkSession, data_dir: str, base_date: str
     """Anomaly score in (0, 1] of every server minute over mean CPU, memory, inbound network and disk I/O.
 
     An isolation forest: each tree is grown on a random sample of
-    ``sample_size`` minutes (the method's own subsampling; at most
-    ``2 * trees * sample_size`` sampled rows reach the driver), then every minute is
-    scored in Arrow batches against the broadcast forest.  Minutes missing a
+    ``sample_size`` minutes (the method's own subsampling; about
+    ``1.5 * trees * sample_size`` rows, chosen by a hash of server and minute,
+    reach the driver), then every minute is scored in Arrow batches against the broadcast forest.  Minutes missing a
     metric are scored on the median of the others' values for it.
     """
     ship_code()
@@ -182,8 +182,8 @@ def isolation_anomaly_scores(spark: SparkSession, data_dir: str, base_date: str
         return spark.createDataFrame([], "server_id string, minute timestamp, score double")
     psi = min(sample_size, n)
     fraction = min(1.0, (trees * psi * 1.5) / n)
-    bound = int(trees * psi * 2)
-    pool = filled.sample(fraction=fraction, seed=seed).select(*feats).limit(bound).toPandas().to_numpy(dtype=float)
+    drawn = F.pmod(F.xxhash64("server_id", "minute", F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40))
+    pool = filled.where(drawn).select(*feats).orderBy(*feats).toPandas().to_numpy(dtype=float)
     rng = np.random.default_rng(seed)
     limit = int(math.ceil(math.log2(max(psi, 2))))
     forest = []

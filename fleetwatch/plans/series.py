@@ -193,28 +193,29 @@ def rolling_baseline_anomalies(spark: SparkSession, data_dir: str, base_date: st
     sum of squares are differences of running totals taken just before t and
     just before t - span.  Running totals come from range slices, so a hot
     server is split over many tasks, and are kept as decimals so the
-    differences are exact.
+    differences are exact.  Values from 10^9 on, which no percentage reaches,
+    have totals of their own in floating point.
     """
     cpu = _cpu_values(spark, data_dir, base_date).withColumn("t_us", F.unix_micros("event_time"))
     dec = "decimal(18,9)"
+    usual = F.col("cpu_pct").try_cast(dec)
+    value, huge = F.coalesce(usual, F.lit(0).cast(dec)), F.when(usual.isNull(), F.col("cpu_pct")).otherwise(0.0)
     data = cpu.select(
-        "server_id", (F.col("t_us") * 2 + 1).alias("_o"),
-        F.lit(1).cast(dec).alias("n"), F.col("cpu_pct").cast(dec).alias("s"),
-        (F.col("cpu_pct").cast(dec) * F.col("cpu_pct").cast(dec)).alias("q"),
+        "server_id", (F.col("t_us") * 2 + 1).alias("_o"), F.lit(1).cast(dec).alias("n"), value.alias("s"), (value * value).alias("q"),
+        usual.isNull().cast("long").alias("hn"), huge.alias("hs"), (huge * huge).alias("hq"),
     )
     probes = cpu.select("server_id", "t_us").distinct()
     points = probes.select("server_id", (F.col("t_us") * 2).alias("_o")).unionByName(
         probes.select("server_id", ((F.col("t_us") - F.lit(span_s * US)) * 2).alias("_o"))
     ).distinct()
     zero = F.lit(0).cast(dec)
-    events = data.unionByName(points.select("server_id", "_o", zero.alias("n"), zero.alias("s"), (zero * zero).alias("q")))
-    totals = running_totals(events, ["server_id"], "_o", ["n", "s", "q"]).where(F.col("_o") % 2 == 0).select(
-        "server_id", "_o", "_cum_n", "_cum_s", "_cum_q"
-    ).dropDuplicates(["server_id", "_o"])
-    now = totals.select("server_id", F.col("_o").alias("_now"), F.col("_cum_n").alias("n1"),
-                        F.col("_cum_s").alias("s1"), F.col("_cum_q").alias("q1"))
-    then = totals.select("server_id", F.col("_o").alias("_then"), F.col("_cum_n").alias("n0"),
-                         F.col("_cum_s").alias("s0"), F.col("_cum_q").alias("q0"))
+    events = data.unionByName(points.select("server_id", "_o", zero.alias("n"), zero.alias("s"), (zero * zero).alias("q"),
+                                            F.lit(0).cast("long").alias("hn"), F.lit(0.0).alias("hs"), F.lit(0.0).alias("hq")))
+    sums = ["n", "s", "q", "hn", "hs", "hq"]
+    totals = running_totals(events, ["server_id"], "_o", sums).where(F.col("_o") % 2 == 0).select(
+        "server_id", "_o", *[f"_cum_{c}" for c in sums]).dropDuplicates(["server_id", "_o"])
+    now = totals.select("server_id", F.col("_o").alias("_now"), *[F.col(f"_cum_{c}").alias(f"{c}1") for c in sums])
+    then = totals.select("server_id", F.col("_o").alias("_then"), *[F.col(f"_cum_{c}").alias(f"{c}0") for c in sums])
     rows = (
         cpu.withColumn("_now", F.col("t_us") * 2)
         .withColumn("_then", (F.col("t_us") - F.lit(span_s * US)) * 2)
@@ -225,10 +226,17 @@ def rolling_baseline_anomalies(spark: SparkSession, data_dir: str, base_date: st
     total = (F.col("s1") - F.col("s0")).cast(dec)
     # Subtracted as decimals: an unchanging baseline has a spread of exactly 0, and equal samples lie exactly on it.
     spread = n.cast("decimal(9,0)") * (F.col("q1") - F.col("q0")).cast("decimal(28,18)") - total * total
-    above = (n.cast("decimal(9,0)") * F.col("cpu_pct").cast(dec) - total).cast("double")
+    above = (n.cast("decimal(9,0)") * usual - total).cast("double")
+    # With huge values in the baseline or in the sample itself, floating point is all there is.
+    has_huge = F.col("hn1") > F.col("hn0")
+    mean = (total.cast("double") + F.when(has_huge, F.col("hs1") - F.col("hs0")).otherwise(0.0)) / n
+    squares = (F.col("q1") - F.col("q0")).cast("double") + F.col("hq1") - F.col("hq0")
+    std = F.when(has_huge, F.sqrt(F.greatest(squares / n - mean * mean, F.lit(0.0)))).otherwise(
+        F.sqrt(F.greatest(spread.cast("double"), F.lit(0.0))) / n)
+    above = F.when(has_huge | usual.isNull(), F.col("cpu_pct") - mean).otherwise(above / n)
     return (
-        rows.select("server_id", "event_time", "cpu_pct", n.alias("baseline_n"), (total.cast("double") / n).alias("baseline_mean"),
-                    (F.sqrt(F.greatest(spread.cast("double"), F.lit(0.0))) / n).alias("baseline_std"), (above / n).alias("above"))
+        rows.select("server_id", "event_time", "cpu_pct", n.alias("baseline_n"), mean.alias("baseline_mean"), std.alias("baseline_std"),
+                    above.alias("above"))
         .where((F.col("baseline_n") >= min_rows) & (F.col("above") > F.lit(limit) * F.col("baseline_std")))
         .select("server_id", "event_time", "cpu_pct", "baseline_mean", "baseline_std", "baseline_n")
     )

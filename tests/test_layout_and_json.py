@@ -57,3 +57,14 @@ def test_flat_servers_have_no_anomalies(spark):
     spark.createDataFrame(rows, "ts string, server_id string, cpu_pct float").write.parquet(os.path.join(folder, "cpu_landed.parquet"))
     got = series.rolling_baseline_anomalies(spark, folder).collect()
     assert [(r.server_id, round(r.cpu_pct, 2), r.baseline_std) for r in got] == [("server_0", 0.55, 0.0)]
+
+
+def test_huge_values_in_a_baseline(spark):
+    """A corrupt value made up for this test is flagged itself, and hides others only while it is in their baseline."""
+    folder = tempfile.mkdtemp(prefix="huge-")
+    rows = [(f"13:{m:02}:{s:02}", "server_1", 10.0 + s % 2) for m in range(12) for s in range(0, 60, 5)]
+    rows += [("13:02:01", "server_1", 3e38), ("13:04:01", "server_1", 90.0), ("13:09:01", "server_1", 80.0)]
+    spark.createDataFrame(rows, "ts string, server_id string, cpu_pct float").write.parquet(os.path.join(folder, "cpu_landed.parquet"))
+    got = {r.event_time.strftime("%H:%M:%S"): r for r in series.rolling_baseline_anomalies(spark, folder).collect()}
+    assert sorted(got) == ["13:02:01", "13:09:01"]
+    assert got["13:09:01"].baseline_n == 61 and abs(got["13:09:01"].baseline_mean - (sum([10 + s % 2 for s in range(0, 60, 5)]) * 5 + 90) / 61) < 1e-9
