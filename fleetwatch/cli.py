@@ -5,6 +5,7 @@
     python -m fleetwatch.cli publish --data DIR --quarantine PATH (--out PATH | --kafka HOST:PORT)
     python -m fleetwatch.cli publish --new-files --data DIR --quarantine PATH (--out PATH | --kafka HOST:PORT) [--csv] [--continuous]
     python -m fleetwatch.cli land --data DIR --out DIR [--csv] [--defaulted] [--kafka HOST:PORT] [--continuous] [--starting latest] [--max-messages N]
+    python -m fleetwatch.cli notify --data DIR --out DIR [--kafka HOST:PORT] [--continuous]
     python -m fleetwatch.cli dedup-landed --data DIR --out DIR
     python -m fleetwatch.cli refresh [net_disk] --data DIR --out DIR
     python -m fleetwatch.cli archive --data DIR --out DIR
@@ -47,7 +48,7 @@ def _session(name: str) -> SparkSession:
 
 def main(argv: list[str] | None = None) -> dict:
     p = argparse.ArgumentParser(prog="fleetwatch")
-    p.add_argument("command", choices=["report", "wide-report", "stream-report", "publish", "land", "dedup-landed", "refresh", "archive",
+    p.add_argument("command", choices=["report", "wide-report", "stream-report", "publish", "land", "notify", "dedup-landed", "refresh", "archive",
                                        "backfill", "repair-landed", "merge-incidents"])
     p.add_argument("report", nargs="?", choices=["cpu_mem", "net_disk"])
     p.add_argument("--data", required=True)
@@ -65,8 +66,8 @@ def main(argv: list[str] | None = None) -> dict:
     p.add_argument("--base-date", default=DEFAULT_BASE_DATE)
     a = p.parse_args(argv)
     spark = _session(a.command)
-    # Landing keeps its progress beside what it landed, so that every output is filled and a rerun adds nothing.
-    own = os.path.join(a.out, "_progress") if a.command == "land" else os.path.join(shared_dir(spark), "fleetwatch-cli", a.command)
+    # Landing and notifying keep their progress beside what they write, so that every output is filled and a rerun adds nothing.
+    own = os.path.join(a.out, "_progress") if a.command in ("land", "notify") else os.path.join(shared_dir(spark), "fleetwatch-cli", a.command)
     ck = a.checkpoints or own
     kafka = {"kafka.bootstrap.servers": a.kafka} if a.kafka else None
     result: dict = {"command": a.command}
@@ -141,6 +142,14 @@ def main(argv: list[str] | None = None) -> dict:
         result["streams"] = len(queries)
         if not a.csv:
             result["unbalanced_batches"] = unbalanced_batches(read_ledger(spark, a.out, groups)).count()
+    elif a.command == "notify":
+        from fleetwatch.plans.streams import run_notifications
+        from fleetwatch.sources.tables import table_path
+        from fleetwatch.streaming.notify import read_notifications
+
+        run_notifications(spark, None if kafka else table_path(a.data, "metric_messages"), a.out, ck, kafka, a.continuous,
+                          base_date=a.base_date)
+        result["notifications"] = read_notifications(spark, a.out).count()
     elif a.command == "dedup-landed":
         from fleetwatch.plans.landed_quality import write_deduplicated_tables
 

@@ -98,21 +98,37 @@ def streaming_net_disk_alerts(spark: SparkSession, data_dir: str, base_date: str
 def streaming_alert_notifications(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """One row each time a server's alert begins, changes or ends in the continuous alert windows of either report."""
     root = _prepare(spark, "alert_notifications")
-    windows = {report: os.path.join(root, report) for report in REPORTS}
-    running = []
-    for report, topics in REPORT_TOPICS.items():
-        stream = message_stream(spark, table_path(data_dir, "metric_messages"), topics=topics)
-        running.append(C.windowed_alerts(stream, REPORTS[report], topics, windows[report], os.path.join(root, f"{report}_progress"),
-                                         base_date=base_date))
-    for query in running:
-        run_to_end(query)
-    for report, topics in REPORT_TOPICS.items():  # the table ends here, so nothing can change the open windows
-        C.close_windows(spark, windows[report], REPORTS[report], topics, base_date=base_date)
     out = os.path.join(root, "notifications")
-    run_to_end(notify_changes(spark, windows, out, os.path.join(root, "notified")))
+    run_notifications(spark, table_path(data_dir, "metric_messages"), out, root, ended=True, base_date=base_date)
     return read_notifications(spark, out)
 
 
+def run_notifications(spark: SparkSession, path: str | None, out_dir: str, progress_dir: str, kafka: dict | None = None,
+                      continuous: bool = False, ended: bool = False, base_date: str = DEFAULT_BASE_DATE) -> None:
+    """Write a notification to ``out_dir`` for every change of a server's alert, from message files at ``path`` or the broker.
+
+    Windows, progress and each server's last alert stay under
+    ``progress_dir``, so a later run goes on where this one stopped.  With
+    ``continuous`` the run lasts until it is stopped.  Windows that later
+    messages could change are held back, unless the messages have ``ended``.
+    """
+    windows = {report: os.path.join(progress_dir, report) for report in REPORT_TOPICS}
+    running = [C.windowed_alerts(message_stream(spark, path, kafka, topics), REPORTS[report], topics, windows[report],
+                                 os.path.join(progress_dir, f"{report}_progress"), base_date=base_date, available_now=not continuous)
+               for report, topics in REPORT_TOPICS.items()]
+    notified = os.path.join(progress_dir, "notified")
+    if continuous:
+        running.append(notify_changes(spark, windows, out_dir, notified, available_now=False))
+        spark.streams.awaitAnyTermination()  # raises what ended it
+        return
+    for query in running:
+        run_to_end(query)
+    if ended:
+        for report, topics in REPORT_TOPICS.items():
+            C.close_windows(spark, windows[report], REPORTS[report], topics, base_date=base_date)
+    run_to_end(notify_changes(spark, windows, out_dir, notified))
+
+
 def streaming_topic_minute_counts(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Decodable, timely messages per topic and event-time minute, counted as a stream."""
     root = _prepare(spark, "streaming_topic_minute_counts")

@@ -158,6 +158,11 @@ def test_notifications_equal_changes_of_all_windows(spark, sf001):
         want += rows_of_spark(changes.select(F.lit(report), "server_id", "window_start", "before", "alert"))
     assert got and got == sorted(want, key=lambda r: tuple(map(str, r)))
 
+    out = tempfile.mkdtemp(prefix="notify-")
+    held_back = cli.main(["notify", "--data", sf001, "--out", out])["notifications"]
+    assert 0 < held_back <= len(got)
+    assert cli.main(["notify", "--data", sf001, "--out", out])["notifications"] == held_back
+
 
 def test_reports_survive_csv(spark, sf001):
     got = reports.report_csv_roundtrip(spark, sf001)
