@@ -118,14 +118,20 @@ def _is_wrong(landed: Column, true: Column, table: str, metric: str) -> Column:
 
 
 def repair_landed_metrics(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
-    """Metrics of samples that the landed tables hold wrongly, with the value from the topics and the number of wrong rows."""
+    """Metrics of samples that the landed tables hold wrongly, with the value from the topics and the number of wrong rows.
+
+    The topics are decoded and joined once for all metrics.  Both sides grow
+    with the input, so the join must not broadcast one of them.
+    """
     true, parts = true_metrics(spark, data_dir, base_date), []
+    wrong = F.lit(False)
     for table, metrics in LANDED_METRICS.items():
-        landed = read_table(spark, data_dir, table).withColumn("event_time", event_time("ts", base_date))
+        values = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("landed")) for m in metrics]))
+        parts.append(read_table(spark, data_dir, table).select("server_id", event_time("ts", base_date).alias("event_time"), values))
         for metric in metrics:
-            both = landed.select("server_id", "event_time", F.lit(metric).alias("metric"), F.col(metric).alias("landed")).join(true, SAMPLE_METRIC)
-            parts.append(both.where(_is_wrong(F.col("landed"), F.col("true_value"), table, metric)).select(*SAMPLE_METRIC, "true_value"))
-    return reduce(DataFrame.unionByName, parts).groupBy(*SAMPLE_METRIC, "true_value").agg(F.count(F.lit(1)).alias("wrong_rows"))
+            wrong = F.when(F.col("metric") == metric, _is_wrong(F.col("landed"), F.col("true_value"), table, metric)).otherwise(wrong)
+    both = reduce(DataFrame.unionByName, parts).join(true.hint("merge"), SAMPLE_METRIC)
+    return both.where(wrong).groupBy(*SAMPLE_METRIC, "true_value").agg(F.count(F.lit(1)).alias("wrong_rows"))
 
 
 def write_repaired_tables(spark: SparkSession, data_dir: str, out_dir: str, base_date: str = DEFAULT_BASE_DATE) -> dict[str, int]:

@@ -296,6 +296,11 @@ def test_wrong_landed_metrics_are_found_and_repaired(spark, sf001):
             read_table(spark, sf001, table).groupBy("ts", "server_id").count()).count() == 0
 
 
+def test_repair_decodes_the_topics_once_and_broadcasts_no_samples(spark, sf0001):
+    plan = landed_upkeep.repair_landed_metrics(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("metric_messages.parquet") == 1
+
+
 def test_landing_as_csv_from_the_command_line(spark, sf0001):
     out = tempfile.mkdtemp(prefix="land-csv-")
     assert cli.main(["land", "--csv", "--data", sf0001, "--out", out]) == {"command": "land", "streams": 4}
