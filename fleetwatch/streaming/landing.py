@@ -2,7 +2,8 @@
 
 ``land_families`` lands a message stream into one append-only table per
 family plus a dead-letter table, in one streaming query whose micro-batches
-are decoded once and written to every table (``foreachBatch``).  Each write
+are decoded once, kept in the shared folder meanwhile, and written to every
+table (``foreachBatch``).  Each write
 replaces the folder of its batch id, so replays after a restart are
 idempotent and progress lives in the checkpoint.  A ledger accounts for every
 message read, batch by batch.
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_BASE_DATE, FAMILY_METRICS, FAMILY_NAMES, METRICS, TOPICS
 from fleetwatch.operators.decode import decode_messages
+from fleetwatch.session import held
 from fleetwatch.sources.tables import CSV_TEXT
 from fleetwatch.streaming.common import read_batches, run_to_end, write_batch
 
@@ -59,8 +61,8 @@ def land_batch(batch: DataFrame, out_dir: str, batch_id: int, topics: tuple[str,
     mine = F.coalesce(F.col("topic").isin(*topics), F.lit(False)) | (
         (F.col("status") == "unknown_topic") if set(topics) == set(TOPICS) else F.lit(False))
     lands, dead = F.col("topic").isin(*topics) & F.col("reason").isNull(), mine & F.col("reason").isNotNull()
-    decoded = decoded.persist()
-    try:
+    decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).drop("key", "has_keys")
+    with held(decoded, "landing") as decoded:
         for topic in topics:
             rows = decoded.where(lands & (F.col("topic") == topic))
             write_batch(rows.select(*POSITION_COLUMNS, "ts", "server_id", *FAMILY_METRICS[topic]),
@@ -70,8 +72,6 @@ def land_batch(batch: DataFrame, out_dir: str, batch_id: int, topics: tuple[str,
         write_batch(decoded.groupBy("topic", "partition").agg(
             F.count(F.lit(1)).alias("messages"), F.count_if(lands).alias("landed"), F.count_if(dead).alias("dead_letters"),
             F.max("offset").alias("last_offset"), F.max("msg_time").alias("last_msg_time")), os.path.join(out_dir, ledger_folder(topics)), batch_id)
-    finally:
-        decoded.unpersist()
 
 
 def land_families(stream: DataFrame, out_dir: str, checkpoint_dir: str, topics: tuple[str, ...] = TOPICS,

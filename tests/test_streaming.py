@@ -224,3 +224,14 @@ def test_csv_landing_repeats_a_failed_batch_exactly_once(spark, sf0001):
     want = Counter((r["ts"], r["server_id"]) for r in brute.decoded(sf0001) if r["topic"] == "topic-cpu" and r["status"] == "ok")
     found = Counter((r.ts, r.server_id) for r in read_landed_csv(spark, out, "cpu_landed").collect())
     assert found == want and 0 < landed_before < sum(want.values())
+
+
+@pytest.mark.parametrize("job", [
+    "stream_cpu_mem_alert_report",
+])
+def test_batches_are_not_held_in_memory(spark, sf0001, monkeypatch, job):
+    """Cached partitions grow with a batch, and a task reads a whole one; files are read in splits."""
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: cached.append(df.columns) or df)
+    assert getattr(streams, job)(spark, sf0001).count() > 0
+    assert not cached
