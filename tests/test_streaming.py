@@ -230,6 +230,7 @@ def test_csv_landing_repeats_a_failed_batch_exactly_once(spark, sf0001):
     "stream_cpu_mem_alert_report",
     "streaming_cpu_mem_alerts",
     "land_all_families",
+    "landing_dead_letters",
 ])
 def test_batches_are_not_held_in_memory(spark, sf0001, monkeypatch, job):
     """Cached partitions grow with a batch, and a task reads a whole one; files are read in splits."""
