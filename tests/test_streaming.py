@@ -231,6 +231,7 @@ def test_csv_landing_repeats_a_failed_batch_exactly_once(spark, sf0001):
     "streaming_cpu_mem_alerts",
     "land_all_families",
     "landing_dead_letters",
+    "landing_ledger",
 ])
 def test_batches_are_not_held_in_memory(spark, sf0001, monkeypatch, job):
     """Cached partitions grow with a batch, and a task reads a whole one; files are read in splits."""
