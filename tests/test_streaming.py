@@ -236,6 +236,7 @@ def test_csv_landing_repeats_a_failed_batch_exactly_once(spark, sf0001):
     "streaming_alert_notifications",
     "streaming_net_disk_alerts",
     "land_net_disk_defaulted",
+    "landing_dead_letters_defaulted",
 ])
 def test_batches_are_not_held_in_memory(spark, sf0001, monkeypatch, job):
     """Cached partitions grow with a batch, and a task reads a whole one; files are read in splits."""
