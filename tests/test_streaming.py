@@ -238,6 +238,7 @@ def test_csv_landing_repeats_a_failed_batch_exactly_once(spark, sf0001):
     "land_net_disk_defaulted",
     "landing_dead_letters_defaulted",
     "stream_net_disk_alert_report",
+    "streaming_message_dedup",
 ])
 def test_batches_are_not_held_in_memory(spark, sf0001, monkeypatch, job):
     """Cached partitions grow with a batch, and a task reads a whole one; files are read in splits."""
