@@ -80,8 +80,12 @@ def landed_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_sample_keys(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
-    """Sample keys (server, event time) carried by more than one row, and whether the copies differ."""
-    parts = []
+    """Sample keys (server, event time) carried by more than one row, and whether the copies differ.
+
+    The keys of all tables are counted in one aggregation: one for each table
+    would let a single task hold the keys of four tables at a time.
+    """
+    distinct = []
     for t in LANDED_TABLES:
         df = _landed(spark, data_dir, t)
         keyed = df.withColumn("event_time", event_time("ts", base_date)).where(
@@ -90,15 +94,11 @@ def duplicate_sample_keys(spark: SparkSession, data_dir: str, base_date: str = D
         per_row = keyed.groupBy("server_id", "event_time", *[c for c in df.columns if c != "server_id"]).agg(
             F.count(F.lit(1)).alias("n")
         )
-        per_key = per_row.groupBy("server_id", "event_time").agg(
-            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-        )
-        parts.append(
-            per_key.where(F.col("rows") > 1).select(
-                F.lit(t).alias("table_name"), "server_id", "event_time", "rows", "distinct_rows"
-            )
-        )
-    return _union(parts)
+        distinct.append(per_row.select(F.lit(t).alias("table_name"), "server_id", "event_time", "n"))
+    per_key = _union(distinct).groupBy("table_name", "server_id", "event_time").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_key.where(F.col("rows") > 1)
 
 
 def unparseable_event_times(spark: SparkSession, data_dir: str, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:

@@ -21,10 +21,11 @@ from fleetwatch.operators.alerts import alert_report
 from fleetwatch.operators.keyed_table import read_keyed
 from fleetwatch.operators.windows import keyed_metric, paired_keys
 from fleetwatch.plans import incidents, inventory, landed_upkeep, reports, series, streams
+from fleetwatch.plans.landed_quality import duplicate_sample_keys
 from fleetwatch.plans.landed_upkeep import store_by_sample
 from fleetwatch.sources.sinks import write_landed_csv
 from fleetwatch.sources.streams import message_stream
-from fleetwatch.sources.tables import LANDED_TABLES, read_landed_csv, read_table
+from fleetwatch.sources.tables import LANDED_SCHEMAS, LANDED_TABLES, read_landed_csv, read_table
 from fleetwatch.streaming import continuous
 from fleetwatch.streaming.common import run_to_end, write_batch
 from fleetwatch.streaming.notify import notify_changes, read_notifications
@@ -306,3 +307,16 @@ def test_landing_as_csv_from_the_command_line(spark, sf0001):
     assert cli.main(["land", "--csv", "--data", sf0001, "--out", out]) == {"command": "land", "streams": 4}
     want = streams.land_all_families(spark, sf0001).where("topic = 'topic-disk'").count()
     assert read_landed_csv(spark, os.path.join(out, "disk"), "disk_landed").count() == want > 0
+
+
+def test_duplicate_sample_keys_of_all_tables_are_counted_together(spark, tmp_path):
+    """One aggregation above the union of the tables: none of its tasks holds the keys of several partitions."""
+    for table, schema in LANDED_SCHEMAS.items():
+        metrics = schema.count(",") - 1
+        rows = [("10:00:00", "a", *[1.0] * metrics), ("10:00:00", "a", *[1.0] * metrics), ("2026-03-09 10:00:00", "a", *[2.0] * metrics),
+                ("10:00:05", "a", *[1.0] * metrics), ("10:00:00", None, *[1.0] * metrics), ("10:00:00", None, *[1.0] * metrics)]
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{table}.parquet"))
+    found = duplicate_sample_keys(spark, str(tmp_path))
+    assert sorted((r.table_name, r.server_id, r.rows, r.distinct_rows) for r in found.collect()) == [(t, "a", 3, 2) for t in sorted(LANDED_SCHEMAS)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.index("Union")
