@@ -17,6 +17,7 @@ from fleetwatch.operators.alerts import alert_report
 from fleetwatch.plans import streams
 from fleetwatch.sources.streams import broker_options, message_stream, replay_files
 from fleetwatch.sources.tables import read_landed_csv
+from fleetwatch.streaming import continuous
 from fleetwatch.streaming.common import run_to_end
 from fleetwatch.streaming.landing import land_families, land_family_csv, read_landed, read_ledger, unbalanced_batches
 from fleetwatch.streaming.refresh import read_stored_report, refresh_report
@@ -246,3 +247,12 @@ def test_batches_are_not_held_in_memory(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: cached.append(df.columns) or df)
     assert getattr(streams, job)(spark, sf0001).count() > 0
     assert not cached
+
+
+@pytest.mark.parametrize("job", ["streaming_topic_minute_counts"])
+def test_counts_and_windows_keep_no_message_text(spark, sf0001, monkeypatch, job):
+    """The text is most of a message, and nothing after decoding needs it."""
+    kept, held = [], continuous.held
+    monkeypatch.setattr(continuous, "held", lambda df, name: kept.append(df.columns) or held(df, name))
+    assert getattr(streams, job)(spark, sf0001).count() > 0
+    assert kept and not any({"value", "key"} & set(columns) for columns in kept)
