@@ -249,7 +249,7 @@ def test_batches_are_not_held_in_memory(spark, sf0001, monkeypatch, job):
     assert not cached
 
 
-@pytest.mark.parametrize("job", ["streaming_topic_minute_counts", "streaming_net_disk_alerts"])
+@pytest.mark.parametrize("job", ["streaming_topic_minute_counts", "streaming_net_disk_alerts", "streaming_alert_notifications"])
 def test_counts_and_windows_keep_no_message_text(spark, sf0001, monkeypatch, job):
     """The text is most of a message, and nothing after decoding needs it."""
     kept, held = [], continuous.held
