@@ -71,7 +71,8 @@ def csv_records(spark: SparkSession, path: str, header: bool = True) -> DataFram
         "file", "block", "inside", F.last("last", ignorenulls=True).over(earlier).alias("running"))
 
     start = F.when(F.col("inside") == 0, F.col("start_0")).otherwise(F.col("start_1"))
-    placed = lines.join(splits, ["file", "block"]).withColumn(
+    # One small row per split goes to the lines, so that these are neither shuffled nor gathered by split.
+    placed = lines.join(F.broadcast(splits), ["file", "block"]).withColumn(
         "start", F.when(start >= 0, F.struct("block", start.alias("line"))).otherwise(F.col("running")))
     if header:
         placed = placed.where("not (start.block = 0 and start.line = 0)")

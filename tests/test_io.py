@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch import cli
 from fleetwatch.config import CPU_MEM_REPORT
+from fleetwatch.functions.timeparse import event_time
 from fleetwatch.operators.alerts import alert_report
 from fleetwatch.plans import reports, wide
 from fleetwatch.sources.sinks import write_landed_csv, write_report_csv
@@ -98,6 +99,23 @@ def test_many_tasks_read_one_csv_file_with_line_breaks(spark, split_bytes):
     assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect())) == sorted(map(str, map(tuple_row, rows)))
 
 
+def test_lines_of_csv_files_are_parsed_once_and_not_shuffled(spark):
+    """However the rows are filtered later, and with no small table taken for one."""
+    path = os.path.join(tempfile.mkdtemp(prefix="lines-"), "cpu")
+    write_landed_csv(spark.createDataFrame([("13:40:00", "server_1", 1.5), ("soon", "server_1", 2.5)], LANDED_SCHEMAS["cpu_landed"]), path)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        timed = read_landed_csv(spark, path, "cpu_landed").where(event_time("ts").isNotNull() & F.col("server_id").isNotNull())
+        plans = timed._jdf.queryExecution()
+        assert plans.optimizedPlan().toString().count("from_csv(") == 1
+        assert "SortMergeJoin" not in plans.executedPlan().toString()
+        assert timed.collect() == [("13:40:00", "server_1", 1.5)]
+    finally:
+        spark.conf.set(name, usual)
+
+
 def tuple_row(row):
     return Row(ts=row[0], server_id=row[1], cpu_pct=row[2])
 
