@@ -18,7 +18,7 @@ from fleetwatch.plans import streams
 from fleetwatch.sources.streams import broker_options, message_stream, replay_files
 from fleetwatch.sources.tables import read_landed_csv
 from fleetwatch.streaming import continuous
-from fleetwatch.streaming.common import run_to_end
+from fleetwatch.streaming.common import read_batches, run_to_end
 from fleetwatch.streaming.landing import land_families, land_family_csv, read_landed, read_ledger, unbalanced_batches
 from fleetwatch.streaming.refresh import read_stored_report, refresh_report
 from tests import brute
@@ -256,3 +256,22 @@ def test_counts_and_windows_keep_no_message_text(spark, sf0001, monkeypatch, job
     monkeypatch.setattr(continuous, "held", lambda df, name: kept.append(df.columns) or held(df, name))
     assert getattr(streams, job)(spark, sf0001).count() > 0
     assert kept and not any({"value", "key"} & set(columns) for columns in kept)
+
+
+def test_cpu_mem_join_reads_its_state_only_for_new_messages(spark):
+    """A run has one batch, and a partner that comes in a later run is still found."""
+    work = tempfile.mkdtemp(prefix="join-")
+    src, out, progress = (os.path.join(work, name) for name in ("messages", "out", "progress"))
+
+    def joined(*messages: tuple[str, int, str]) -> tuple[list, list]:
+        # Messages made up for this test.
+        rows = [(f"topic-{family}", offset, f'{{"ts": "{ts}", "server_id": "server_1", "{family}_pct": {offset}}}') for family, offset, ts in messages]
+        spark.createDataFrame(rows, "topic string, offset long, value string").selectExpr(
+            "topic", "0 as partition", "offset", "timestamp'2026-03-09 14:00:00' + make_interval(0, 0, 0, 0, 0, 0, offset) as msg_time",
+            "cast(null as string) as key", "value").coalesce(1).write.mode("append").parquet(src)
+        run_to_end(continuous.cpu_mem_join(message_stream(spark, src, topics=("topic-cpu", "topic-mem")), out, progress))
+        batches = sorted(name for name in os.listdir(os.path.join(progress, "commits")) if name.isdigit())
+        return batches, sorted((r.cpu_offset, r.mem_offset) for r in read_batches(spark, out, continuous.JOIN_SCHEMA).collect())
+
+    assert joined(("cpu", 1, "14:00:00"), ("mem", 2, "14:00:00"), ("cpu", 3, "14:00:05")) == (["0"], [(1, 2)])
+    assert joined(("mem", 4, "14:00:05")) == (["0", "1"], [(1, 2), (3, 4)])
